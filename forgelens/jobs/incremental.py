@@ -61,6 +61,16 @@ def stage_load(staged: DayTable, load: DataFrame, run: Run) -> list[date]:
     return touched
 
 
+def has_state(warehouse: Warehouse, settings: MartSettings = BOTH_MARTS) -> bool:
+    """Tell whether a first load has been applied, so that later ones can leave out the history."""
+    kept = [warehouse.staged]
+    if REPOS in settings.marts:
+        kept += [warehouse.table(DAILY_COUNTS), warehouse.repo_mart]
+    if CONTRIBUTORS in settings.marts:
+        kept.append(warehouse.contributor_mart)
+    return all(table.days() for table in kept)
+
+
 def update_marts(
     warehouse: Warehouse, load: DataFrame, run: Run, settings: MartSettings = BOTH_MARTS
 ) -> None:

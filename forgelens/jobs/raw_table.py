@@ -75,6 +75,8 @@ def reprocess(raw: DayTable, lake: Lake, days: DayRange, loaded_at: datetime) ->
     Late events lie in the folders of later shards, so all folders are searched. Parquet statistics
     skip the row groups that hold none of the days.
     """
+    if not lake.exists():
+        raise FileNotFoundError(f"there is no lake at {lake.root} to reload from")
     raw.replace_days(_as_loaded(within_days(lake.scan(), days), loaded_at), list(days))
 
 

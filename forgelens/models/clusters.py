@@ -28,7 +28,8 @@ def assign_clusters(points: DataFrame, k: int, starts: int = 1, seed: int = 0) -
     points, counts = materialize_measured(points, points=F.count("*"))
     if not counts["points"]:
         return points.drop("features").withColumn("cluster", F.lit(0))
-    kmeans = KMeans(k=k, maxIter=40, tol=1e-3, predictionCol="cluster")
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=k, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster")
     models = (kmeans.fit(points, {kmeans.seed: seed + start}) for start in range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

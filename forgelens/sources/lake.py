@@ -25,6 +25,10 @@ class Lake:
     root: str
     file_format: str = "parquet"
 
+    def exists(self) -> bool:
+        """Tell whether the lake has ever been written to."""
+        return folders.exists(self.spark, self.root)
+
     def write(self, flat_events: DataFrame) -> None:
         """Store events under their `shard_date`, replacing those days and no others."""
         rows = flat_events.withColumnRenamed("shard_date", "date").select(schemas.LAKE_EVENT.names)
@@ -32,7 +36,7 @@ class Lake:
 
     def scan(self, days: Iterable[date] | None = None) -> DataFrame:
         """Query the folders of `days`, or all, in place. `date` comes from the folder name."""
-        if folders.exists(self.spark, self.root):
+        if self.exists():
             rows = folders.read_days(
                 self.spark, self.root, schemas.LAKE_EVENT, "date", days, self.file_format
             )
