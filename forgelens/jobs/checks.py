@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.functions.accounts import CONTRIBUTOR_TYPES
 from forgelens.plans.audits import quality_report
 from forgelens.plans.contributor_activity import REACH_COUNTS, TYPE_COUNTS
@@ -71,10 +73,11 @@ def _check(table: DayTable, rules: Mapping[str, Column]) -> list[Finding]:
 
 def check_marts(warehouse: Warehouse, rules: RankingRules = RANKING) -> list[Finding]:
     """Test both stored marts, log a warning for each broken rule, and return the findings."""
-    findings = [
-        *_check(warehouse.repo_mart, _repo_mart_rules(rules)),
-        *_check(warehouse.contributor_mart, _contributor_mart_rules()),
+    checks = [
+        partial(_check, warehouse.repo_mart, _repo_mart_rules(rules)),
+        partial(_check, warehouse.contributor_mart, _contributor_mart_rules()),
     ]
+    findings = [finding for found in side_by_side(warehouse.spark, checks) for finding in found]
     for finding in findings:
         log.warning("%s fails '%s' (%d rows)", finding.table, finding.rule, finding.rows)
     return findings

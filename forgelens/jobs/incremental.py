@@ -7,16 +7,17 @@ recomputed even if the load brought nothing new, which lets a second attempt fin
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens import schemas
-from forgelens.jobs.raw_table import event_days
+from forgelens.concurrency import side_by_side
+from forgelens.jobs.new_events import add_unseen_events
 from forgelens.jobs.refresh import BOTH_MARTS, CONTRIBUTORS, REPOS, MartSettings
-from forgelens.operators.joins import unseen_rows
 from forgelens.plans.contributor_activity import human_vs_bot_activity
 from forgelens.plans.repo_activity import daily_repo_counts, top_repos_per_day
 from forgelens.plans.staging import (
@@ -34,21 +35,6 @@ from forgelens.sources.warehouse import Warehouse
 DAILY_COUNTS = TableSpec("daily_repo_counts", schemas.DAILY_REPO_COUNTS, "metric_date")
 
 
-def add_unseen_events(
-    table: DayTable,
-    events: DataFrame,
-    complete: Callable[[DataFrame], DataFrame] = with_event_date,
-) -> list[date]:
-    """Append the standardized events that `table` lacks, and return all the events' days.
-
-    `complete` adds the table's other columns to the new events.
-    """
-    touched = event_days(events)
-    if touched:
-        table.append(complete(unseen_rows(events, table.read(touched))))
-    return touched
-
-
 def stage_load(staged: DayTable, load: DataFrame, run: Run) -> list[date]:
     """Bring the staged table up to date with a load of raw rows, and return the days it touches."""
 
@@ -80,10 +66,11 @@ def update_marts(
     the run's cutoff may only move forward.
     """
     touched = stage_load(warehouse.staged, load, run)
-    if REPOS in settings.marts:
-        _update_repo_mart(warehouse, touched, run, settings)
-    if CONTRIBUTORS in settings.marts:
-        _update_contributor_mart(warehouse, touched, run, settings)
+    updates = {REPOS: _update_repo_mart, CONTRIBUTORS: _update_contributor_mart}
+    side_by_side(
+        warehouse.spark,
+        (partial(updates[mart], warehouse, touched, run, settings) for mart in set(settings.marts)),
+    )
 
 
 def _update_contributor_mart(

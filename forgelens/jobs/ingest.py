@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.days import DayRange, utc_now
 from forgelens.functions.events import TRACKED_TYPES
 from forgelens.jobs.raw_table import LOAD_MODES
@@ -123,10 +125,12 @@ class Ingest:
         """Copy the shards of `days`, or all, without testing them first and without a report."""
         events = tracked_events(self.archive.scan(days), self.types, self.clean)
         events = cap_per_day(events, self.limit)
+        writes = []
         if self.lake:
-            self.lake.write(events)
+            writes.append(partial(self.lake.write, events))
         if self.raw:
-            LOAD_MODES[self.mode](self.raw, events, self.loaded_at)
+            writes.append(partial(LOAD_MODES[self.mode], self.raw, events, self.loaded_at))
+        side_by_side(self.archive.spark, writes)
 
     def _step(self, days: DayRange) -> list[DayOutcome]:
         counts = self._count_readable(list(days))
@@ -174,10 +178,11 @@ def ingest_lines(lines: DataFrame, lake: Lake, quarantine_root: str) -> DataFram
     validated, counts = materialize_measured(
         validate_lines(lines), **{name: F.count_if(status == name) for name in STATUSES}
     )
-    lake.write(validated.where(status == ACCEPTED))
-    bad = validated.where(status.isin(*QUARANTINED))
-    folders.write_days(
-        bad.select("line_id", "status", "line", "shard_date"), quarantine_root, "shard_date"
-    )
+    bad = validated.where(status.isin(*QUARANTINED)).select("line_id", status, "line", "shard_date")
+    writes = [
+        partial(lake.write, validated.where(status == ACCEPTED)),
+        partial(folders.write_days, bad, quarantine_root, "shard_date"),
+    ]
+    side_by_side(lake.spark, writes)
     log.info("ingest of JSON lines: %s", counts)
     return validated.drop("line")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from forgelens import schemas
 from forgelens.days import DayRange
-from forgelens.functions.times import utc_day
-from forgelens.operators.joins import unseen_rows
+from forgelens.jobs.new_events import unseen_events
 from forgelens.plans.staging import (
     as_raw_rows,
     audit_stamp,
@@ -35,11 +34,6 @@ COLD = TableSpec(
 )
 
 
-def event_days(events: DataFrame) -> list[date | None]:
-    """Return the days on which the events happened, with None for events without a time."""
-    return [row.day for row in events.select(utc_day().alias("day")).distinct().collect()]
-
-
 def import_log(raw: DayTable, rows: DataFrame) -> None:
     """Add the rows of an existing raw log, keeping their load times."""
     raw.append(with_event_date(rows))
@@ -61,8 +55,8 @@ def replace(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
 
 def merge(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
     """Add, once each, the events that the table lacks. Only the events' own days are read."""
-    held = raw.read(event_days(flat_events))
-    new = unseen_rows(standardize_events(flat_events), standardize_events(held))
+    events = standardize_events(flat_events)
+    new, _ = unseen_events(events, lambda days: standardize_events(raw.read(days)))
     append(raw, as_raw_rows(new), loaded_at)
 
 

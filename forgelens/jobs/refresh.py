@@ -7,13 +7,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from forgelens.concurrency import side_by_side
 from forgelens.days import DayRange
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.jobs.checks import Finding, check_marts
 from forgelens.jobs.ingest import Ingest, IngestReport
-from forgelens.plans.contributor_activity import human_vs_bot_activity
+from forgelens.plans.contributor_activity import (
+    contributor_events,
+    counts_with_reach,
+    daily_contributor_counts,
+    daily_distinct_reach,
+)
 from forgelens.plans.repo_activity import RANKING, RankingRules, most_active_repos
 from forgelens.plans.staging import Run, audit_stamp, stage_events
+from forgelens.scratch import materialize_if_large
 from forgelens.sources.archive import Archive
 from forgelens.sources.lake import Lake
 from forgelens.sources.warehouse import Warehouse
@@ -52,13 +59,23 @@ def rebuild_marts(
 ) -> None:
     """Replace the stored marts in full from a raw log, so that expired dates disappear."""
     staged = stage_events(raw, run)
-    if REPOS in settings.marts:
-        ranked = most_active_repos(staged, settings.ranking)
+    # Removing repeats is the costliest step, so two marts share one stored result of it.
+    distinct = materialize_if_large(staged.drop("event_id")) if len(settings.marts) > 1 else staged
+
+    def rebuild_repo_mart() -> None:
+        ranked = most_active_repos(distinct, settings.ranking)
         warehouse.repo_mart.replace(audit_stamp(ranked, "computed_at", run.started_at))
-    if CONTRIBUTORS in settings.marts:
-        counted = human_vs_bot_activity(staged, settings.bot_rule)
+
+    def rebuild_contributor_mart() -> None:
+        counted = counts_with_reach(
+            daily_contributor_counts(contributor_events(distinct, settings.bot_rule)),
+            daily_distinct_reach(contributor_events(staged, settings.bot_rule)),
+        )
         warehouse.contributor_mart.replace(audit_stamp(counted, "computed_at", run.started_at))
 
+    rebuilds = {REPOS: rebuild_repo_mart, CONTRIBUTORS: rebuild_contributor_mart}
+    side_by_side(warehouse.spark, (rebuilds[mart] for mart in set(settings.marts)))
+
 
 def refresh(
     archive: Archive,

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.functions.events import MIN_ACTIVITY, TRACKED_TYPES
 from forgelens.functions.measures import histogram, peak_position, shares
@@ -30,7 +33,8 @@ def assign_clusters(points: DataFrame, k: int, starts: int = 1, seed: int = 0) -
         return points.drop("features").withColumn("cluster", F.lit(0))
     # The block solver fails when there are fewer distinct points than clusters.
     kmeans = KMeans(k=k, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster")
-    models = (kmeans.fit(points, {kmeans.seed: seed + start}) for start in range(starts))
+    fits = (partial(kmeans.fit, points, {kmeans.seed: seed + start}) for start in range(starts))
+    models = side_by_side(points.sparkSession, fits)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 

@@ -22,7 +22,7 @@ from forgelens.functions.measures import leader
 from forgelens.functions.repos import clean_topics
 from forgelens.operators.joins import skew_join
 from forgelens.operators.neighbors import nearest_by_overlap
-from forgelens.operators.ranking import running_total, top_k
+from forgelens.operators.ranking import row_numbers, top_k
 from forgelens.plans.network import human_work
 from forgelens.plans.staging import distinct_events, having
 from forgelens.scratch import materialize
@@ -72,7 +72,11 @@ def recommend_repos(
 
 
 def _active_repos(raw: DataFrame, min_activity: int) -> DataFrame:
-    """Return the ids that have more than `min_activity` events, each with its latest name."""
+    """Return the ids that have more than `min_activity` events, each with its latest name.
+
+    A name that several of them end on belongs to the one that was seen last.
+    """
+    last_seen = F.col("last_seen")
     return (
         distinct_events(raw.where(F.col("repo_name") != ""), "repo_id")
         .groupBy("repo_id", "repo_name")
@@ -80,10 +84,12 @@ def _active_repos(raw: DataFrame, min_activity: int) -> DataFrame:
         .groupBy("repo_id")
         .agg(
             F.sum("events").alias("events"),
-            leader("repo_name", by=F.col("last_seen")).alias("repo_name"),
+            leader("repo_name", by=last_seen).alias("repo_name"),
+            F.max(last_seen).alias("last_seen"),
         )
         .where(F.col("events") > min_activity)
-        .drop("events")
+        .groupBy("repo_name")
+        .agg(leader("repo_id", by=last_seen).alias("repo_id"))
     )
 
 
@@ -117,10 +123,7 @@ def _topic_model(
     # One more than the true count, so that a repository that only bots work on has a place too.
     crowds = touched.groupBy("repo_id").agg((F.count("*") + 1).alias("crowd"))
     entries = by_topic(active.select("repo_id").join(crowds, "repo_id", "left").fillna(1))
-    band = F.struct((-F.col("crowd")).alias("behind"), F.shiftright("repo_id", 24).alias("ids"))
-    placed = materialize(
-        running_total(entries, ["topic"], [F.desc("crowd"), "repo_id"], band, F.lit(1), "place")
-    )
+    placed = row_numbers(entries, ["topic"], [F.desc("crowd"), "repo_id"], "place")
     volumes = placed.groupBy("topic").agg(F.sum("crowd").alias("volume"))
     standings = skew_join(placed, volumes, "topic").select(
         "topic", "place", "repo_id", (F.col("crowd") / F.col("volume")).alias("standing")

@@ -24,32 +24,28 @@ def top_k(
     return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))
 
 
-def running_total(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    band: Column,
-    amount: Column,
-    name: str,
+def row_numbers(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Add the cumulative sum of `amount` within each group, without sorting a group in one task.
+    """Number all rows of each group from 1, without sorting a whole group in one task.
 
-    `band` cuts a group into stretches and must never fall along `order`. Each stretch is summed
-    on its own and then shifted by the totals of those before it. The columns of `group` and the
-    band must not be null.
+    A range-partitioned sort gives every task an even stretch of the rows to number. Each stretch
+    is then shifted by the sizes of those before it. The columns of `group` must not be null.
     """
-    banded = materialize(rows.withColumn("_band", band))
-    stretch = [*group, "_band"]
-    earlier = Window.partitionBy(*group).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        banded.groupBy(*stretch)
-        .agg(F.sum(amount).alias("_size"))
-        .select(*stretch, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    placed = materialize(
+        rows.orderBy(*group, *order).withColumns(
+            {"_task": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        )
     )
-    so_far = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return banded.join(offsets, stretch).select(
-        *rows.columns, (F.col("_offset") + F.sum(amount).over(so_far)).alias(name)
+    stretch = [*group, "_task"]
+    so_far = Window.partitionBy(*group).orderBy("_task")
+    shifts = (
+        placed.groupBy(stretch)
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+        .select(*stretch, (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
     )
+    number = F.col("_place") + F.col("_shift")
+    return placed.join(shifts, stretch).select(*rows.columns, number.alias(name))
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

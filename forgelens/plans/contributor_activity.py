@@ -1,14 +1,20 @@
-"""How much of the activity is automated: events and reach per day, human against bot."""
+"""How much of the activity is automated: events and reach per day, human against bot.
+
+Event counts and distinct counts are separate aggregations. Repeats cannot change a distinct count,
+so Catalyst drops the deduplication beneath it. It then runs on the rows as they lie in the files,
+where a day's rows are together and most values merge before the shuffle. That shuffle is on the
+counted value, so it spreads over the cluster although a day has only two groups.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.functions.events import CREATE, FORK, ISSUE, PULL, PUSH, count_type
 from forgelens.functions.times import utc_day, utc_month, utc_week
-from forgelens.plans.staging import distinct_events, valid_actor_events
+from forgelens.plans.staging import dedup_events, usable_rows, valid_actor_events
 
 TYPE_COUNTS = {
     "push_events": PUSH,
@@ -29,56 +35,58 @@ def classify_contributors(events: DataFrame, rule: BotRule = NAME_RULE) -> DataF
     return events.withColumn("contributor_type", rule.contributor_type())
 
 
-def _per_day(classified: DataFrame) -> GroupedData:
-    return classified.groupBy(utc_day().alias("activity_date"), "contributor_type")
-
-
-def _type_counts() -> list[Column]:
-    return [count_type(kind).alias(name) for name, kind in TYPE_COUNTS.items()]
+def contributor_events(staged: DataFrame, rule: BotRule = NAME_RULE) -> DataFrame:
+    """Return the staged events that count toward a contributor, classified."""
+    return classify_contributors(valid_actor_events(staged), rule)
 
 
-def _reach_counts() -> list[Column]:
-    return [F.count_distinct(column).alias(name) for name, column in REACH_COUNTS.items()]
+def _per_day(classified: DataFrame) -> GroupedData:
+    return classified.groupBy(utc_day().alias("activity_date"), "contributor_type")
 
 
 def daily_contributor_counts(classified: DataFrame) -> DataFrame:
     """Count events per day and contributor type. These figures add up over days."""
-    return _per_day(classified).agg(F.count("*").alias("total_events"), *_type_counts())
+    by_type = [count_type(kind).alias(name) for name, kind in TYPE_COUNTS.items()]
+    return _per_day(classified).agg(F.count("*").alias("total_events"), *by_type)
 
 
 def daily_distinct_reach(classified: DataFrame) -> DataFrame:
     """Count distinct logins, accounts and repositories exactly. These do not add up over days."""
-    return _per_day(classified).agg(*_reach_counts())
+    return _per_day(classified).agg(
+        *[F.count_distinct(column).alias(name) for name, column in REACH_COUNTS.items()]
+    )
 
 
-def human_vs_bot_activity(staged: DataFrame, rule: BotRule = NAME_RULE) -> DataFrame:
-    """Compute the contributor mart from staged events.
+def counts_with_reach(counts: DataFrame, reach: DataFrame) -> DataFrame:
+    """Put the daily event counts and the daily distinct counts together into mart rows."""
+    key = ["activity_date", "contributor_type"]
+    # Both have the same keys, but only an outer join is pruned when no distinct count is read.
+    return counts.join(reach, key, "left").select(*key, "total_events", *REACH_COUNTS, *TYPE_COUNTS)
 
-    There are only two groups a day, but distinct counts shuffle on the counted value as well, so
-    the work spreads over the cluster.
-    """
-    classified = classify_contributors(valid_actor_events(staged), rule)
-    return _per_day(classified).agg(
-        F.count("*").alias("total_events"), *_reach_counts(), *_type_counts()
-    )
+
+def human_vs_bot_activity(staged: DataFrame, rule: BotRule = NAME_RULE) -> DataFrame:
+    """Compute the contributor mart from staged events."""
+    classified = contributor_events(staged, rule)
+    return counts_with_reach(daily_contributor_counts(classified), daily_distinct_reach(classified))
 
 
 def period_activity(raw: DataFrame, rule: BotRule = NAME_RULE) -> DataFrame:
     """Count events, logins and repositories per week and per month, human against bot."""
-    # One summary serves both grains: a week that spans two months has a row in each.
-    summary = (
-        distinct_events(raw, "repo_name", "actor_login")
-        .groupBy(utc_week().alias("week"), utc_month().alias("month"), "actor_login", "repo_name")
-        .agg(F.count("*").alias("events"))
-    )
-    kept = ["contributor_type", "actor_login", "repo_name", "events"]
-    return (
-        classify_contributors(summary, rule)
-        .unpivot(kept, ["week", "month"], "grain", "period_start")
-        .groupBy("grain", "period_start", "contributor_type")
-        .agg(
-            F.sum("events").alias("total_events"),
-            F.count_distinct("actor_login").alias("unique_contributors"),
-            F.count_distinct("repo_name").alias("repos_affected"),
+    key = ["grain", "period_start", "contributor_type"]
+
+    def per_period(events: DataFrame) -> GroupedData:
+        kept = ["contributor_type", "actor_login", "repo_name"]
+        return (
+            classify_contributors(events, rule)
+            .withColumns({"week": utc_week(), "month": utc_month()})
+            .unpivot(kept, ["week", "month"], "grain", "period_start")
+            .groupBy(key)
         )
+
+    rows = usable_rows(raw, "repo_name", "actor_login")
+    counts = per_period(dedup_events(rows)).agg(F.count("*").alias("total_events"))
+    reach = per_period(rows).agg(
+        F.count_distinct("actor_login").alias("unique_contributors"),
+        F.count_distinct("repo_name").alias("repos_affected"),
     )
+    return counts.join(reach, key)

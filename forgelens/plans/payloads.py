@@ -71,7 +71,7 @@ def issue_pull_turnaround(archive: DataFrame) -> DataFrame:
     """
     tracker = ["repo_id", "event_type"]
     ticket = [*tracker, "number"]
-    actions = materialize(ticket_actions(archive))
+    actions = materialize(ticket_actions(archive).distinct())
     openings = (
         actions.where(F.col("action") == "opened")
         .groupBy(ticket)

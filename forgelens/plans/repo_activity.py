@@ -1,8 +1,8 @@
 """Which repositories are the most active: daily counts, rolling sums, scores and ranks.
 
 Events are counted per day before any window runs, so the busiest repository is down to one row
-per day and id by the time its rows meet in one task. The optional `within` columns keep several
-independent rankings apart in one pass.
+per day and id by then. The optional `within` columns keep several independent rankings apart in
+one pass.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.events import (
@@ -24,11 +24,14 @@ from forgelens.functions.events import (
     count_type,
 )
 from forgelens.functions.times import utc_day
-from forgelens.operators.ranking import running_total, top_k
+from forgelens.operators.ranking import row_numbers, top_k
+from forgelens.operators.windows import calendar_sums, trailing_sums
 from forgelens.plans.staging import valid_repo_events
+from forgelens.scratch import materialize_if_large
 
 REPO_DAY = ("metric_date", "repo_name", "repo_id")
 SCORED_TYPES = {"forks": FORK, "issues": ISSUE, "pushes": PUSH, "pulls": PULL}
+_ROLLING_SUMS = {f"{name}_7d": f"daily_{name}" for name in (*SCORED_TYPES, "total_activities")}
 
 
 @dataclass(frozen=True)
@@ -56,9 +59,9 @@ def daily_repo_counts(events: DataFrame, within: Sequence[str] = ()) -> DataFram
     )
 
 
-def _moving_sums(frame: WindowSpec) -> list[Column]:
-    names = (*SCORED_TYPES, "total_activities")
-    return [F.sum(f"daily_{name}").over(frame).alias(f"{name}_7d") for name in names]
+def counts_to_rank(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Return the daily counts in a form that the rolling sums can cheaply read twice."""
+    return materialize_if_large(daily_repo_counts(events, within))
 
 
 def rolling_activity(
@@ -69,22 +72,16 @@ def rolling_activity(
     Idle days have no row, so the sums may reach back weeks. A rename restarts them, and a reused
     name inherits them.
     """
-    frame = (
-        Window.partitionBy(*within, "repo_name")
-        .orderBy("metric_date", "repo_id")
-        .rowsBetween(1 - window_size, 0)
+    summed = trailing_sums(
+        daily, [*within, "repo_name"], ["metric_date", "repo_id"], window_size, _ROLLING_SUMS
     )
-    return daily.select(*within, *REPO_DAY, *_moving_sums(frame))
+    return summed.select(*within, *REPO_DAY, *_ROLLING_SUMS)
 
 
 def rolling_calendar_activity(daily: DataFrame, days: int = RANKING.window_size) -> DataFrame:
     """Sum each name's counts, under any id, over its latest `days` calendar days."""
-    frame = (
-        Window.partitionBy("repo_name")
-        .orderBy(F.unix_date("metric_date"))
-        .rangeBetween(1 - days, 0)
-    )
-    return daily.select(*REPO_DAY, *_moving_sums(frame))
+    summed = calendar_sums(daily, ["repo_name"], "metric_date", days, _ROLLING_SUMS)
+    return summed.select(*REPO_DAY, *_ROLLING_SUMS)
 
 
 def min_activity_filter(rolling: DataFrame, min_activity: int = MIN_ACTIVITY) -> DataFrame:
@@ -123,12 +120,7 @@ def _best_first() -> list[Column]:
 
 def rank_repos(scored: DataFrame) -> DataFrame:
     """Number all of each day's rows from 1, without sorting a whole day in one task."""
-    # Very many small repositories tie on score, so the start of the name splits a tie further.
-    band = F.struct(
-        (-F.col("weighted_activity_score")).alias("behind"),
-        F.substring("repo_name", 1, 1).alias("initial"),
-    )
-    return running_total(scored, ["metric_date"], _best_first(), band, F.lit(1), "activity_rank")
+    return row_numbers(scored, ["metric_date"], _best_first(), "activity_rank")
 
 
 def top_repos_per_day(
@@ -141,4 +133,4 @@ def top_repos_per_day(
 
 def most_active_repos(staged: DataFrame, rules: RankingRules = RANKING) -> DataFrame:
     """Compute the repository mart from staged events."""
-    return top_repos_per_day(daily_repo_counts(valid_repo_events(staged)), rules)
+    return top_repos_per_day(counts_to_rank(valid_repo_events(staged)), rules)

@@ -18,11 +18,11 @@ from forgelens.plans.repo_activity import (
     RANKING,
     REPO_DAY,
     RankingRules,
-    daily_repo_counts,
+    counts_to_rank,
     top_repos_per_day,
 )
-from forgelens.plans.staging import distinct_events, usable_rows, valid_repo_events
-from forgelens.scratch import materialize
+from forgelens.plans.staging import dedup_events, distinct_events, usable_rows, valid_repo_events
+from forgelens.scratch import is_small, materialize
 
 
 def weekly_scores(raw: DataFrame, repo: str, weights: Weights = WEIGHTS) -> DataFrame:
@@ -59,12 +59,13 @@ def emerging_repos(
         F.col("created_at").alias("repo_created_at"),
     )
     age = micros_between("repo_created_at", "created_at")
-    # Few events are early, so repeats are removed after the join and not before it.
-    early = (
-        skew_join(usable_rows(raw, "repo_id"), listing, "repo_id")
-        .where((age >= 0) & (age < micros(youth)))
-        .distinct()
-    )
+    is_early = (age >= 0) & (age < micros(youth))
+    rows = usable_rows(raw, "repo_id")
+    if is_small(listing):
+        # Few events are early, so this way only those are shuffled.
+        early = rows.join(F.broadcast(listing), "repo_id").where(is_early).distinct()
+    else:
+        early = skew_join(dedup_events(rows), listing, "repo_id").where(is_early)
     return (
         early.groupBy("repo_id", F.col("listed_name").alias("repo_name"), "repo_created_at")
         .agg(
@@ -86,7 +87,7 @@ def human_only_leaderboard(
     lists = F.when(~bot_rule.matches(), F.lit([False, True])).otherwise(F.lit([False]))
     entries = valid_repo_events(staged).withColumn("humans_only", F.explode(lists))
     within = ["humans_only"]
-    ranked = top_repos_per_day(daily_repo_counts(entries, within), rules, within)
+    ranked = top_repos_per_day(counts_to_rank(entries, within), rules, within)
     humans_only, rank = F.col("humans_only"), F.col("activity_rank")
     return (
         ranked.groupBy(*REPO_DAY)

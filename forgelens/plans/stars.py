@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.operators.joins import skew_join
 from forgelens.operators.ranking import top_k
 from forgelens.plans.repo_activity import REPO_DAY
 
@@ -60,7 +61,7 @@ def underrated_discovery(scored: DataFrame, stars: DataFrame, k: int = 10) -> Da
     day, replaced_on = F.col("metric_date"), F.col("replaced_on")
     in_force = (F.col("fetched_on") <= day) & (replaced_on.isNull() | (day < replaced_on))
     rated = (
-        scored.join(star_history(stars), "repo_name")
+        skew_join(scored, star_history(stars), "repo_name")
         .where(in_force & (F.col("stars") > 0))
         .select(*REPO_DAY, "stars", _underrated_score())
     )

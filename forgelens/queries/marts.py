@@ -40,9 +40,13 @@ def daily_repo_counts(spark: SparkSession, folder: str, run: Run = RUN) -> DataF
 DAILY_REPO_COUNTS_SQL = with_common("FROM daily")
 
 
+def _counts_to_rank(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    return repo_activity.counts_to_rank(valid_repo_events(spark, folder, run))
+
+
 def rolling_activity(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Sum each repository's counts over its latest seven active days."""
-    return repo_activity.rolling_activity(daily_repo_counts(spark, folder, run))
+    return repo_activity.rolling_activity(_counts_to_rank(spark, folder, run))
 
 
 ROLLING_ACTIVITY_SQL = with_common("FROM rolling")
@@ -74,7 +78,7 @@ NORMALIZED_SCORE_SQL = with_common("SELECT * EXCLUDE weighted_activity_score FRO
 
 def repo_activity_scores(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Score and rank every sufficiently active repository on each day."""
-    return repo_activity.rank_repos(repo_activity.score_repos(daily_repo_counts(spark, folder, run)))
+    return repo_activity.rank_repos(repo_activity.score_repos(_counts_to_rank(spark, folder, run)))
 
 
 REPO_ACTIVITY_SCORES_SQL = with_common("FROM ranked")
@@ -82,7 +86,7 @@ REPO_ACTIVITY_SCORES_SQL = with_common("FROM ranked")
 
 def top_repos_per_day(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Compute each day's ten most active repositories without storing them."""
-    return repo_activity.top_repos_per_day(daily_repo_counts(spark, folder, run))
+    return repo_activity.top_repos_per_day(_counts_to_rank(spark, folder, run))
 
 
 TOP_REPOS_PER_DAY_SQL = with_common("FROM repo_mart")
@@ -90,7 +94,7 @@ TOP_REPOS_PER_DAY_SQL = with_common("FROM repo_mart")
 
 def rolling_calendar_activity(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Sum and score each repository's events over seven calendar days."""
-    daily = daily_repo_counts(spark, folder, run)
+    daily = _counts_to_rank(spark, folder, run)
     return repo_activity.weighted_score(repo_activity.rolling_calendar_activity(daily))
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.plans import landscape, payloads, repo_trends, stars
-from forgelens.plans.repo_activity import score_repos
+from forgelens.plans.repo_activity import counts_to_rank, score_repos
 from forgelens.plans.staging import Run
 from forgelens.queries.common_sql import with_common
 from forgelens.queries.defaults import RUN
-from forgelens.queries.marts import daily_repo_counts, top_repos_per_day
-from forgelens.queries.staging import staged_events
+from forgelens.queries.marts import top_repos_per_day
+from forgelens.queries.staging import staged_events, valid_repo_events
 from forgelens.queries.stores import star_exports
 from forgelens.sources.dataset import Dataset
 
@@ -30,7 +30,7 @@ UNDERRATED_REPOS_SQL = with_common("""
 
 def underrated_discovery(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Find each day's ten most underrated repositories, by the stars known on that day."""
-    scored = score_repos(daily_repo_counts(spark, folder, run))
+    scored = score_repos(counts_to_rank(valid_repo_events(spark, folder, run)))
     return stars.underrated_discovery(scored, Dataset(spark, folder).repo_stars())
 
 

@@ -8,15 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forgelens.session import runs_on_one_machine
-from forgelens.sources import folders
+from forgelens.sources.folders import TemporaryFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,13 +33,39 @@ def shared_root(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in this application's working folder."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = shared_root(spark)
     key = (spark.conf.get("spark.app.id"), root)
     if key not in _application_folders:
-        _application_folders[key] = folders.make_temporary_folder(spark, root)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+        _application_folders[key] = TemporaryFolder(spark, root)
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Return an unused path in the working folder."""
+    folder = _scoped_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a working folder that ends with it, so that a long-running job piles none up."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether Spark's estimate of `rows` is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Such rows fit one task, so no precaution against skew is worth a job. An unknown size is large.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,6 +80,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize `rows` unless computing them again costs less than the job that stores them."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows`, and evaluate the named aggregates over them in the same pass."""
     observation = Observation()

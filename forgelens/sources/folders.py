@@ -49,12 +49,19 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder in `parent` that lasts as long as the application."""
-    file_system, location = _locate(spark, f"{parent}/forgelens-{uuid.uuid4().hex}")
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return file_system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder in `parent` that lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._file_system, self._location = _locate(spark, f"{parent}/forgelens-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+        self.path: str = self._file_system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def list_days(spark: SparkSession, root: str, day_column: str) -> list[date]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgelens.days import widen
 from forgelens.functions.events import FORK, PULL, is_type
 from forgelens.functions.times import DAY, micros, micros_between
-from forgelens.jobs.incremental import add_unseen_events
+from forgelens.jobs.new_events import add_unseen_events
 from forgelens.operators.sequences import with_next_time
 from forgelens.plans.flatten import filter_event_types
 from forgelens.plans.staging import usable_rows

@@ -19,6 +19,20 @@ _COUNTS = struct(hour_start=TIMESTAMP, contributor_type=STRING, events=BIGINT, l
 _LATE_ROW = struct(schemas.EVENT, loaded_at=TIMESTAMP)
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on in the batch that first brings it. This needs update mode.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them first.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class HourlyActivity(StreamJob):
     """Counts each event that is loaded within `allowance` once, and sets later rows aside.
 
@@ -48,17 +62,16 @@ class HourlyActivity(StreamJob):
         deadline = F.greatest(
             F.unix_micros("created_at") + micros(self.allowance), F.lit(micros(HOUR))
         )
-        on_time = (
+        on_time = _first_sightings(
             rows.where(F.col("loaded_at").isNull() | ~is_late)
             .select(*schemas.EVENT.names, F.timestamp_micros(deadline).alias("deadline"))
             .withWatermark("deadline", "1 second")
-            .dropDuplicates()
         )
         # Spark goes by the lower of the two watermarks. This one keeps an event that is stamped
         # ahead of its load from expiring the others early.
         late = rows.withWatermark("loaded_at", "1 second").where(is_late)
         both = on_time.drop("deadline").unionByName(late, allowMissingColumns=True)
-        return both.writeStream.foreachBatch(self._store)
+        return both.writeStream.outputMode("update").foreachBatch(self._store)
 
     def read(self) -> DataFrame:
         return (

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from forgelens import schemas
 from forgelens.schemas import DATE, struct
+from forgelens.scratch import short_lived_scratch
 from forgelens.sources.tables import TableSpec
 
 
@@ -81,7 +82,11 @@ class BatchwiseJob(StreamJob):
         """Take in raw rows. Spark repeats a batch after a failure, so this must be idempotent."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
+        def take(batch: DataFrame, _batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                self.apply(batch)
+
+        return stream.writeStream.foreachBatch(take)
 
 
 def deliveries(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forgelens.days import midnight
 from forgelens.functions.events import PUSH, count_type
 from forgelens.functions.times import DAY, micros, time_slot, utc_day
-from forgelens.jobs.incremental import add_unseen_events
+from forgelens.jobs.new_events import add_unseen_events
 from forgelens.operators.sequences import merge_spans
 from forgelens.plans.staging import usable_rows
 from forgelens.schemas import BIGINT, BOOLEAN, DATE, STRING, TIMESTAMP, struct

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgelens.days import widen
 from forgelens.functions.events import MIN_ACTIVITY, WEIGHTS, Weights
 from forgelens.functions.times import DAY, slot_start, utc_day
-from forgelens.jobs.incremental import add_unseen_events
+from forgelens.jobs.new_events import add_unseen_events
 from forgelens.plans.staging import usable_rows
 from forgelens.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct
 from forgelens.sources.tables import TableSpec
