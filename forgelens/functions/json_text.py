@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from forgelens.schemas import BOOLEAN, STRING, struct
+from forgelens.schemas import BIGINT, STRING, struct
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -20,17 +20,19 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
     On its own, `from_json` ignores whatever follows the first value and turns an ill-typed field
     into a null. So the text is parsed inside an envelope, which has a place for the parser's
-    complaint and is only read to its end if the text is a single complete value.
+    complaint. The envelope ends with a hash of the text, which is only reached if the text is a
+    single complete value, and which the text cannot supply itself.
     """
+    seal = F.xxhash64(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), text, F.lit(',null],"_closed":true}')),
-        struct(_values=ArrayType(schema), _closed=BOOLEAN, _error=STRING),
+        F.concat(F.lit('{"_values":['), text, F.lit(',null],"_seal":'), seal, F.lit("}")),
+        struct(_values=ArrayType(schema), _seal=BIGINT, _error=STRING),
         _STANDARD_JSON,
     )
 
     def content(parsed: Column) -> Column:
-        intact = parsed["_error"].isNull() & parsed["_closed"] & (F.size(parsed["_values"]) == 2)
-        return F.when(intact, parsed["_values"][0])
+        intact = parsed["_error"].isNull() & (parsed["_seal"] == seal)
+        return F.when(intact & (F.size(parsed["_values"]) == 2), parsed["_values"][0])
 
     return F.transform(F.array(envelope), content)[0]
 

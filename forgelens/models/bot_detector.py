@@ -60,7 +60,8 @@ def behavior_features(raw: DataFrame, min_activity: int = MIN_ACTIVITY) -> DataF
             *[F.sum(name).alias(name) for name in ("events", *signals)],
         )
         .where(events > min_activity)
-        .select("actor_id", features.alias("behavior"))
+        # Rounding hides the order in which the sums were taken.
+        .select("actor_id", F.transform(features, lambda x: F.round(x, 6)).alias("behavior"))
     )
 
 
@@ -84,7 +85,10 @@ def bot_probabilities(
     if labels["bots"] and labels["humans"]:
         accounts = accounts.withColumn("features", array_to_vector(F.col("behavior")))
         training = accounts.where(in_training).withColumn("label", is_bot.cast("double"))
-        forest = RandomForestClassifier(numTrees=40, maxDepth=6, minInstancesPerNode=3, seed=seed)
+        # The trees differ by their features alone, as resampling would depend on the row order.
+        forest = RandomForestClassifier(
+            numTrees=40, maxDepth=6, minInstancesPerNode=3, bootstrap=False, seed=seed
+        )
         # A copy leaves out the training summary, which holds the session and cannot be shipped.
         accounts = forest.fit(training).copy().transform(accounts)
         probability = vector_to_array(F.col("probability"))[1]

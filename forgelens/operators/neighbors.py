@@ -58,7 +58,8 @@ def nearest_by_overlap(
 def _pair_up(links: DataFrame, min_shared: int, hub_reach: int) -> tuple[DataFrame, DataFrame | None]:
     """Return the pairs that share a member which is no hub, and the hubs if there are any.
 
-    Pairs come in both directions, and their `shared` counts hubs as well.
+    Pairs come in both directions, and their `shared` counts hubs as well. Each item is also paired
+    with itself, once, which is how the items of one class find each other.
     """
     reach = F.col("reach")
     members = links.groupBy("member").agg(F.count("*").alias("reach"))
@@ -80,10 +81,8 @@ def _pair_up(links: DataFrame, min_shared: int, hub_reach: int) -> tuple[DataFra
         pairs = _count_hubs_in(pairs, hub_links)
         hubs = hub_links.select("member").distinct()
 
-    both_ways = F.array(
-        F.struct(*_PAIR),
-        F.struct(*[F.col(a).alias(b) for a, b in zip(_PAIR[2:] + _PAIR[:2], _PAIR, strict=True)]),
-    )
+    swapped = [F.col(a).alias(b) for a, b in zip(_PAIR[2:] + _PAIR[:2], _PAIR, strict=True)]
+    both_ways = F.array_distinct(F.array(F.struct(*_PAIR), F.struct(*swapped)))
     return pairs.where(F.col("shared") >= min_shared).select(F.inline(both_ways), "shared"), hubs
 
 
