@@ -188,7 +188,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a dataset folder, and print or store its result."""
-    rows = QUERIES[args.name].run(spark, args.data)
+    rows = QUERIES[args.name].run_as_of(spark, args.data, args.today)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -312,6 +312,6 @@ def _parser() -> ArgumentParser:
 
     sub = add("query", _query)
     sub.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
-    sub.add_argument("--data", required=True, help="folder of the input tables")
+    sub.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
     sub.add_argument("--output", help="new folder for the result, as Parquet")
     return parser

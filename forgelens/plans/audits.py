@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens import schemas
@@ -10,7 +10,7 @@ from forgelens.functions.events import TRACKED_TYPES
 from forgelens.functions.measures import total, varies
 from forgelens.functions.times import utc_day
 from forgelens.operators.joins import presence
-from forgelens.plans.staging import standardize_events, with_event_date
+from forgelens.plans.staging import distinct_events, standardize_events, with_event_date
 
 # A day is normally loaded on the next morning.
 USUAL_DELAY_DAYS = 1
@@ -30,6 +30,12 @@ def count_copies(events: DataFrame, *measures: Column) -> DataFrame:
     return events.groupBy(schemas.EVENT.names).agg(F.count("*").alias("copies"), *measures)
 
 
+def with_load_delay(events: DataFrame) -> DataFrame:
+    """Return each distinct standardized event with the `delay`, in days, until its first load."""
+    delay = F.datediff(utc_day(F.min("loaded_at")), utc_day())
+    return count_copies(events, delay.alias("delay"))
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """Count repeated rows and rows with missing or unexpected values, in one row.
 
@@ -89,10 +95,10 @@ def raw_day_coverage(raw: DataFrame) -> DataFrame:
         .groupBy("event_date")
         .agg(F.count("*").alias("row_count"), F.count_distinct("loaded_at").alias("loads"))
     )
-    delay = F.datediff(utc_day("first_loaded_at"), "event_date")
+    delay = F.col("delay")
     delays = (
         standardize_events(dated, "loaded_at")
-        .transform(count_copies, F.min("loaded_at").alias("first_loaded_at"))
+        .transform(with_load_delay)
         .transform(with_event_date)
         .groupBy("event_date")
         .agg(
@@ -101,13 +107,44 @@ def raw_day_coverage(raw: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_days"),
         )
     )
-    every_day = F.sequence(utc_day(F.min("created_at")), utc_day(F.max("created_at")))
-    calendar = dated.agg(every_day.alias("days")).select(F.explode("days").alias("event_date"))
-    return calendar.join(loads.join(delays, "event_date"), "event_date", "left").fillna(
-        0, ["row_count", "loads", "events", "late_events"]
+    return (
+        _calendar(raw)
+        .join(loads.join(delays, "event_date"), "event_date", "left")
+        .fillna(0, ["row_count", "loads", "events", "late_events"])
+    )
+
+
+def volume_anomalies(raw: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Compare each day's events with the median of the same weekday in the `weeks` before.
+
+    A day that is off by more than `factor` is a 'drop' or a 'spike', which most often means a
+    broken load. Until there are that many earlier weeks, the verdict is 'unknown'.
+    """
+    earlier = Window.partitionBy(F.weekday("event_date")).orderBy("event_date").rowsBetween(-weeks, -1)
+    events, expected = F.col("events"), F.col("expected_events")
+    usual = F.when(F.count("*").over(earlier) == weeks, F.percentile(events, 0.5).over(earlier))
+    verdict = (
+        F.when(expected.isNull(), "unknown")
+        .when(events * factor < expected, "drop")
+        .when(events > expected * factor, "spike")
+        .otherwise("normal")
+    )
+    daily = with_event_date(distinct_events(raw)).groupBy("event_date").count()
+    return (
+        _calendar(raw)
+        .join(daily, "event_date", "left")
+        .select("event_date", F.coalesce("count", F.lit(0)).alias("events"))
+        .withColumn("expected_events", usual)
+        .withColumn("verdict", verdict)
     )
 
 
+def _calendar(raw: DataFrame) -> DataFrame:
+    """List every `event_date` from the log's first day to its last."""
+    every_day = F.sequence(utc_day(F.min("created_at")), utc_day(F.max("created_at")))
+    return raw.agg(every_day.alias("days")).select(F.explode("days").alias("event_date"))
+
+
 def store_volumes(lake: DataFrame, raw: DataFrame) -> DataFrame:
     """Count, per day, the rows of the lake, the rows of the raw table and its distinct events."""
     in_lake = lake.select("created_at", F.lit(1).alias("lake_row"))

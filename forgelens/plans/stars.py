@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.functions.events import WEIGHTS, Weights
+from forgelens.functions.measures import total
+from forgelens.functions.times import utc_day
 from forgelens.operators.joins import skew_join
 from forgelens.operators.ranking import top_k
 from forgelens.plans.repo_activity import REPO_DAY
+from forgelens.plans.staging import distinct_events
 
 
 def rejection_reason() -> Column:
@@ -34,13 +38,14 @@ def current_stars(stars: DataFrame) -> DataFrame:
 
 
 def star_history(stars: DataFrame) -> DataFrame:
-    """Return each name's count per fetch date, with the date on which the next one replaced it."""
+    """Return each name's count per fetch date, with the next count and the date of that."""
     in_order = Window.partitionBy("repo_name").orderBy("fetched_on")
     return (
         stars.where(rejection_reason().isNull())
         .groupBy("repo_name", "fetched_on")
         .agg(F.max("stars").alias("stars"))
         .withColumn("replaced_on", F.lead("fetched_on").over(in_order))
+        .withColumn("next_stars", F.lead("stars").over(in_order))
     )
 
 
@@ -67,3 +72,21 @@ def underrated_discovery(scored: DataFrame, stars: DataFrame, k: int = 10) -> Da
     )
     order = [F.desc("underrated_score"), "repo_name", "repo_id"]
     return top_k(rated, ["metric_date"], order, k, "underrated_rank")
+
+
+def star_growth(raw: DataFrame, stars: DataFrame, weights: Weights = WEIGHTS) -> DataFrame:
+    """Set the stars that each name gained between two fetches beside its activity in that time."""
+    daily = (
+        distinct_events(raw, "repo_name")
+        .groupBy("repo_name", utc_day().alias("day"))
+        .agg(F.count("*").alias("events"), F.sum(weights.of_event()).alias("score"))
+    )
+    between = (F.col("fetched_on") <= F.col("day")) & (F.col("day") < F.col("replaced_on"))
+    return (
+        star_history(stars)
+        .where(F.col("replaced_on").isNotNull())
+        .withColumn("stars_gained", F.col("next_stars") - F.col("stars"))
+        .join(daily, "repo_name", "left")
+        .groupBy("repo_name", "fetched_on", "replaced_on", "stars", "stars_gained")
+        .agg(*[total(name, where=between).alias(name) for name in ("events", "score")])
+    )

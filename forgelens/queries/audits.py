@@ -89,6 +89,27 @@ RAW_DAY_COVERAGE_SQL = with_common("""
 """)
 
 
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the days that have far fewer or far more events than their weekday usually has."""
+    return audits.volume_anomalies(Dataset(spark, folder).raw_events())
+
+
+VOLUME_ANOMALIES_SQL = with_common("""
+    WITH days AS (
+        SELECT event_date::DATE AS event_date, count(day) AS events
+        FROM (SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE,
+                                            INTERVAL 1 DAY)) AS event_date FROM raw)
+        LEFT JOIN history ON day = event_date GROUP BY 1)
+    SELECT d.event_date, d.events,
+           if(count(p.events) = 4, median(p.events), NULL) AS expected_events,
+           CASE WHEN d.events < expected_events / 2 THEN 'drop'
+                WHEN d.events > expected_events * 2 THEN 'spike'
+                WHEN expected_events IS NOT NULL THEN 'normal' ELSE 'unknown' END AS verdict
+    FROM (SELECT *, event_date - unnest([7, 14, 21, 28]) AS earlier FROM days) d
+    LEFT JOIN days p ON p.event_date = earlier GROUP BY 1, 2
+""")
+
+
 def raw_preview(spark: SparkSession, folder: str, since: date = date(2024, 1, 30)) -> DataFrame:
     """Look at the ten earliest raw rows on or after a date."""
     return browse.raw_preview(Dataset(spark, folder).raw_events(), since)

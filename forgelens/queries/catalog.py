@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.days import DayRange
+from forgelens.plans.dashboard import View
+from forgelens.plans.staging import Run
 from forgelens.queries import (
     audits,
     contributors,
@@ -22,6 +26,7 @@ from forgelens.queries import (
     streams,
     upkeep,
 )
+from forgelens.queries.defaults import TODAY
 
 _MODULES = (
     ingestion,
@@ -51,6 +56,25 @@ class Query:
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
+    def run_as_of(self, spark: SparkSession, folder: str, today: date) -> DataFrame:
+        """Run the query with all its default dates moved so that they count back from `today`."""
+        parameters = list(inspect.signature(self.run).parameters.values())[2:]
+        moved = {parameter.name: _moved(parameter.default, today - TODAY) for parameter in parameters}
+        return self.run(spark, folder, **moved)
+
+
+def _moved(value: object, shift: timedelta) -> object:
+    match value:
+        case date():
+            return value + shift
+        case DayRange():
+            return DayRange(value.first + shift, value.last + shift)
+        case Run():
+            return Run(value.today + shift, value.lookback_days)
+        case View():
+            return replace(value, today=value.today + shift)
+    return value
+
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.plans import landscape, payloads, repo_trends, stars
+from forgelens.plans import health, landscape, payloads, repo_trends, stars
 from forgelens.plans.repo_activity import counts_to_rank, score_repos
 from forgelens.plans.staging import Run
 from forgelens.queries.common_sql import with_common
-from forgelens.queries.defaults import RUN
+from forgelens.queries.defaults import RUN, TODAY
 from forgelens.queries.marts import top_repos_per_day
 from forgelens.queries.staging import staged_events, valid_repo_events
 from forgelens.queries.stores import star_exports
@@ -47,6 +49,22 @@ UNDERRATED_DISCOVERY_SQL = with_common("""
 """)
 
 
+def star_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Show whether activity earns recognition: stars gained and work done between two fetches."""
+    data = Dataset(spark, folder)
+    return stars.star_growth(data.raw_events(), data.repo_stars())
+
+
+STAR_GROWTH_SQL = with_common("""
+    WITH known AS (SELECT repo_name, fetched_on, max(stars) AS stars FROM good_stars GROUP BY ALL)
+    SELECT a.*, b.fetched_on AS replaced_on, b.stars - a.stars AS stars_gained,
+           count(points) AS events, coalesce(sum(points), 0)::BIGINT AS score
+    FROM known a ASOF JOIN known b ON a.repo_name = b.repo_name AND a.fetched_on < b.fetched_on
+    LEFT JOIN named e ON e.repo_name = a.repo_name AND day >= a.fetched_on AND day < b.fetched_on
+    GROUP BY ALL
+""")
+
+
 def commit_weighted_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score each repository's week, with pushes counting as their commits."""
     return payloads.commit_weighted_scores(Dataset(spark, folder).archive().scan())
@@ -114,6 +132,30 @@ HUMAN_ONLY_LEADERBOARD_SQL = f"""
 """
 
 
+def leaderboard_revisions(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
+    """Show how far a fresh top ten can be trusted: the ranks that late events have changed."""
+    return repo_trends.leaderboard_revisions(Dataset(spark, folder).raw_events(), run.cutoff)
+
+
+_ON_TIME_MART_SQL = with_common(
+    "FROM repo_mart",
+    raw_log="""(
+        FROM raw_events
+        QUALIFY (min((loaded_at AT TIME ZONE 'UTC')::DATE) OVER (
+                     PARTITION BY id::BIGINT, type, actor_login, actor_id, repo_name, repo_id,
+                                  created_at)
+                 > (created_at AT TIME ZONE 'UTC')::DATE + 1) IS NOT TRUE)
+    """,
+)
+LEADERBOARD_REVISIONS_SQL = f"""
+    SELECT metric_date, repo_name, repo_id, max(activity_rank) FILTER (on_time) AS on_time_rank,
+           max(activity_rank) FILTER (NOT on_time) AS final_rank
+    FROM (SELECT *, true AS on_time FROM ({_ON_TIME_MART_SQL})
+          UNION ALL SELECT *, false FROM ({with_common("FROM repo_mart")}))
+    GROUP BY ALL HAVING on_time_rank IS DISTINCT FROM final_rank
+"""
+
+
 def trending_repos(spark: SparkSession, folder: str) -> DataFrame:
     """Find each week's ten largest rises in score."""
     return repo_trends.trending_repos(Dataset(spark, folder).raw_events())
@@ -201,6 +243,38 @@ WEEKLY_RHYTHM_SQL = with_common("""
 """)
 
 
+def contributor_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure on how few people the code of each repository depends."""
+    return health.contributor_concentration(Dataset(spark, folder).raw_events())
+
+
+CONTRIBUTOR_CONCENTRATION_SQL = with_common("""
+    SELECT repo_name, sum(own)::BIGINT AS code_events, count(*) AS contributors,
+           max(own) / sum(own) AS top_share, min(place) FILTER (2 * so_far > whole) AS bus_factor
+    FROM (SELECT repo_name, count(*) AS own, row_number() OVER busiest AS place,
+                 sum(own) OVER busiest AS so_far, sum(own) OVER (PARTITION BY repo_name) AS whole
+          FROM signed WHERE NOT bot AND event_type IN ('PushEvent', 'PullRequestEvent')
+          GROUP BY repo_name, actor_login
+          WINDOW busiest AS (PARTITION BY repo_name ORDER BY count(*) DESC, actor_login))
+    GROUP BY 1
+""")
+
+
+def dormant_repos(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
+    """Find the once active repositories that people have left for 30 days, whatever bots do."""
+    return health.dormant_repos(Dataset(spark, folder).raw_events(), today)
+
+
+DORMANT_REPOS_SQL = with_common("""
+    SELECT *, (SELECT count(*) FROM history e
+               WHERE bot AND e.repo_id = r.repo_id AND day > last_human_day) AS bot_events_since
+    FROM (SELECT repo_id, max(day) AS last_human_day, count(*) AS human_events,
+                 (DATE '2024-04-01' - last_human_day)::INT AS quiet_days
+          FROM history WHERE NOT bot AND repo_id IS NOT NULL GROUP BY 1) r
+    WHERE human_events > 10 AND quiet_days >= 30
+""")
+
+
 def owner_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Roll each month's activity up from repositories to their owners."""
     return landscape.owner_activity(Dataset(spark, folder).raw_events())

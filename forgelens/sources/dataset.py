@@ -1,4 +1,7 @@
-"""A folder that holds the input tables, each as `<name>.parquet`."""
+"""A folder that holds the input tables as Parquet, each under `<name>.parquet` or `<name>`.
+
+The folder of a warehouse qualifies, for the queries that need nothing but the raw log.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from forgelens import schemas
 from forgelens.session import apply_defaults
+from forgelens.sources import folders
 from forgelens.sources.archive import Archive
 
 
@@ -17,12 +21,16 @@ class Dataset:
         self.spark = apply_defaults(spark)
         self.folder = folder
 
+    def _path(self, table: str) -> str:
+        plain = f"{self.folder}/{table}"
+        return f"{plain}.parquet" if folders.exists(self.spark, f"{plain}.parquet") else plain
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
     def archive(self) -> Archive:
         """The nested day shards."""
-        return Archive(self.spark, f"{self.folder}/archive_events.parquet")
+        return Archive(self.spark, self._path("archive_events"))
 
     def archive_lines(self) -> DataFrame:
         """Shards delivered as numbered lines of JSON text."""
