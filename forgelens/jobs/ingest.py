@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow
 from py4j.protocol import Py4JJavaError
@@ -18,10 +18,10 @@ from forgelens.concurrency import side_by_side
 from forgelens.days import DayRange, utc_now
 from forgelens.functions.events import TRACKED_TYPES
 from forgelens.jobs.raw_table import LOAD_MODES
-from forgelens.plans.flatten import cap_per_day, flatten_events, is_kept, tracked_events
+from forgelens.plans.flatten import cap_per_day, flatten_events, is_kept
 from forgelens.plans.json_lines import ACCEPTED, QUARANTINED, STATUSES, validate_lines
 from forgelens.schemas import BIGINT, DATE, FLAT_EVENT, STRING, struct
-from forgelens.scratch import materialize_measured
+from forgelens.scratch import materialize, materialize_measured, short_lived_scratch
 from forgelens.sources import folders
 from forgelens.sources.archive import Archive
 from forgelens.sources.lake import Lake, day_folder
@@ -123,40 +123,51 @@ class Ingest:
 
     def load(self, days: Sequence[date] | None = None) -> None:
         """Copy the shards of `days`, or all, without testing them first and without a report."""
-        events = tracked_events(self.archive.scan(days), self.types, self.clean)
-        events = cap_per_day(events, self.limit)
-        writes = []
-        if self.lake:
-            writes.append(partial(self.lake.write, events))
-        if self.raw:
-            writes.append(partial(LOAD_MODES[self.mode], self.raw, events, self.loaded_at))
-        side_by_side(self.archive.spark, writes)
+        with short_lived_scratch(self.archive.spark):
+            self._store(self._flat_records(days))
 
     def _step(self, days: DayRange) -> list[DayOutcome]:
-        counts = self._count_readable(list(days))
-        if processed := [day for day in days if counts.get(day)]:
-            self.load(processed)
+        with short_lived_scratch(self.archive.spark):
+            parts = list(self._readable_parts(list(days)))
+            counts = {day: kept for _, found in parts for day, kept in found.items()}
+            if any(counts.values()):
+                self._store(reduce(DataFrame.unionByName, [records for records, _ in parts]))
         return [self._outcome(day, counts.get(day)) for day in days]
 
-    def _count_readable(self, days: list[date]) -> dict[date, int]:
-        """Count the kept rows of each shard. If that fails, halve the days to find the damage."""
+    def _flat_records(self, days: Sequence[date] | None) -> DataFrame:
+        """Return the shards' records, flattened, each with whether it is `kept`."""
         shards = self.archive.scan(days).withColumn("kept", is_kept(self.types, self.clean))
-        # Hashing the rows reads every needed column, so damage shows before anything is written.
-        counts = (
-            flatten_events(shards, "kept")
-            .groupBy("shard_date")
-            .agg(F.count_if("kept").alias("kept"), F.max(F.hash(*FLAT_EVENT.names)))
-        )
+        records = flatten_events(shards, "kept")
+        # A few Parquet columns are cheap to read again. Text, payloads and all, is parsed once.
+        return records if self.archive.file_format == "parquet" else materialize(records)
+
+    def _readable_parts(self, days: list[date]) -> Iterator[tuple[DataFrame, dict[date, int]]]:
+        """Yield records with each shard's count of kept ones, halving the days to find any damage."""
         try:
-            return {row.shard_date: row.kept for row in counts.collect()}
+            records = self._flat_records(days)
+            # Hashing reads every needed column, so damage shows before anything is written.
+            measures = F.count_if("kept").alias("kept"), F.max(F.hash(*FLAT_EVENT.names))
+            counts = records.groupBy("shard_date").agg(*measures).collect()
         except (Py4JJavaError, PySparkException) as error:
             if "FAILED_READ_FILE" not in str(error):
                 raise
             if len(days) == 1:
                 log.error("the shard of %s cannot be read: %s", days[0], error)
-                return {}
-        middle = len(days) // 2
-        return self._count_readable(days[:middle]) | self._count_readable(days[middle:])
+                return
+            middle = len(days) // 2
+            yield from self._readable_parts(days[:middle])
+            yield from self._readable_parts(days[middle:])
+        else:
+            yield records, {row.shard_date: row.kept for row in counts}
+
+    def _store(self, records: DataFrame) -> None:
+        events = cap_per_day(records.where("kept").drop("kept"), self.limit)
+        writes = []
+        if self.lake:
+            writes.append(partial(self.lake.write, events))
+        if self.raw:
+            writes.append(partial(LOAD_MODES[self.mode], self.raw, events, self.loaded_at))
+        side_by_side(self.archive.spark, writes)
 
     def _outcome(self, day: date, kept: int | None) -> DayOutcome:
         if kept is None:

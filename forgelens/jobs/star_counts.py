@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens import schemas
+from forgelens.concurrency import side_by_side
 from forgelens.plans.stars import current_stars, rejection_reason
 from forgelens.schemas import STRING, struct
 from forgelens.sources.star_files import StarFiles
@@ -27,8 +29,11 @@ def merge_export(warehouse: Warehouse, files: StarFiles, fetched_on: date) -> No
     """
     export = files.scan([fetched_on])
     rejected = export.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    warehouse.table(REJECTED_STARS).replace_days(rejected, [fetched_on])
-    warehouse.table(STAR_COUNTS).consolidate(current_stars, extra_rows=export)
+    writes = [
+        partial(warehouse.table(REJECTED_STARS).replace_days, rejected, [fetched_on]),
+        partial(warehouse.table(STAR_COUNTS).consolidate, current_stars, extra_rows=export),
+    ]
+    side_by_side(warehouse.spark, writes)
 
 
 def stored_stars(warehouse: Warehouse) -> DataFrame:

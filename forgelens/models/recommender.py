@@ -1,21 +1,24 @@
 """Repository recommendations from who works where, and on which topics.
 
-A repository's score for a person has two parts:
+A repository's score for a person is the greater of two estimates of the chance that they go there:
 
-* co-work: how close it is to the person's repositories, by their nearest neighbours in shared
-  contributors;
+* co-work: the share of the people on each of their repositories who also work on this one, averaged
+  over their repositories. Each repository votes for its nearest neighbours.
 * interest: the best product, over its topics, of the topic's share in the person's work and the
   repository's share in the topic's contributors. A catch-all topic holds every repository.
 
-The top of that score is found exactly without scoring every pair. A repository with no co-work can
-only make the list by interest, and then it is among the first untouched ones of some topic.
+The best scores are found without scoring every pair. A repository can only make the list as a
+neighbour, or as one of the first untouched repositories of some topic.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.functions.events import MIN_ACTIVITY
 from forgelens.functions.measures import leader
@@ -25,10 +28,12 @@ from forgelens.operators.neighbors import nearest_by_overlap
 from forgelens.operators.ranking import row_numbers, top_k
 from forgelens.plans.network import human_work
 from forgelens.plans.staging import distinct_events, having
-from forgelens.scratch import materialize
+from forgelens.scratch import materialize, materialize_all
 
 NEIGHBORS = 20
-CO_WORK_WEIGHT = 0.1
+# Shares of co-workers are taken as if this many more people had stayed away, which damps those
+# that rest on very few people.
+CO_WORK_DAMPING = 5
 # No cleaned topic is empty, so this cannot clash with a real one.
 _CATCH_ALL = ""
 
@@ -43,29 +48,25 @@ def recommend_repos(
     rule: BotRule = NAME_RULE,
 ) -> DataFrame:
     """Offer every human contributor the `k` best active repositories that they have not touched."""
-    active = materialize(_active_repos(raw, min_activity))
-    touched = materialize(_touched(raw, active, rule))
-    interests, standings = _topic_model(touched, active, metadata)
-
-    by_co_work = _co_work(touched, active)
-    # Going one place deeper for each of a person's own repositories leaves k untouched ones.
-    by_interest = (
-        interests.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("own_repos") + k)))
-        .join(standings, ["topic", "place"])
-        .select(*_PAIR, F.lit(0.0).alias("co_work"))
+    active, visits = materialize_all(
+        _active_repos(raw, min_activity),
+        human_work(raw, rule).select(*_PAIR, "repo_name").distinct(),
     )
-    candidates = (
-        by_co_work.unionByName(by_interest)
-        .groupBy(_PAIR)
-        .agg(F.sum("co_work").alias("co_work"))
-        .join(touched, _PAIR, "anti")
+    touched = materialize(_touched(visits, active))
+    crowds = touched.groupBy("repo_id").agg(F.count("*").alias("crowd"))
+    by_co_work, by_interest = side_by_side(
+        raw.sparkSession,
+        [
+            partial(_co_work_scores, touched, crowds, active),
+            partial(_interest_scores, touched, crowds, active, metadata, k),
+        ],
     )
-    score = F.max(F.col("interest") * F.col("standing") + CO_WORK_WEIGHT * F.col("co_work"))
     scored = (
-        candidates.join(standings, "repo_id")
-        .join(interests, ["actor_login", "topic"])
+        by_co_work.unionByName(by_interest)
+        .unionByName(touched.select(_PAIR), allowMissingColumns=True)
         .groupBy(_PAIR)
-        .agg(score.alias("score"))
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("untouched"))
+        .where("untouched")
     )
     best = top_k(scored, ["actor_login"], [F.desc("score"), "repo_id"], k, "recommendation_rank")
     return best.join(active, "repo_id").select(*_PAIR, "repo_name", "score", "recommendation_rank")
@@ -93,17 +94,37 @@ def _active_repos(raw: DataFrame, min_activity: int) -> DataFrame:
     )
 
 
-def _touched(raw: DataFrame, active: DataFrame, rule: BotRule) -> DataFrame:
-    """Pair people with the repositories they acted on, by id or, as ids can be missing, by name."""
-    visits = materialize(human_work(raw, rule).select(*_PAIR, "repo_name").distinct())
+def _touched(visits: DataFrame, active: DataFrame) -> DataFrame:
+    """Pair people with the repositories they acted on, by id or, as ids can be missing, by name.
+
+    `breadth` is the person's number of repositories.
+    """
     by_name = visits.drop("repo_id").join(active, "repo_name")
-    return having(visits, "repo_id").unionByName(by_name).select(_PAIR).distinct()
+    pairs = having(visits, "repo_id").unionByName(by_name).select(_PAIR).distinct()
+    breadths = pairs.groupBy("actor_login").agg(F.count("*").alias("breadth"))
+    return skew_join(pairs, breadths, "actor_login")
+
+
+def _co_work_scores(touched: DataFrame, crowds: DataFrame, active: DataFrame) -> DataFrame:
+    """Score, for each person, the active neighbours of their repositories."""
+    share = F.col("shared") / (F.col("crowd") + CO_WORK_DAMPING)
+    neighbors = (
+        nearest_by_overlap(touched.select(_PAIR).toDF("member", "item"), NEIGHBORS)
+        .join(crowds.withColumnRenamed("repo_id", "item"), "item")
+        .select("item", F.col("other").alias("repo_id"), share.alias("share"))
+        .join(active, "repo_id", "semi")
+    )
+    return (
+        skew_join(touched.withColumnRenamed("repo_id", "item"), neighbors, "item")
+        .groupBy(_PAIR)
+        .agg(F.sum(F.col("share") / F.col("breadth")).alias("score"))
+    )
 
 
-def _topic_model(
-    touched: DataFrame, active: DataFrame, metadata: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Return each person's `interest` in each topic, and each repository's `standing` in it."""
+def _interest_scores(
+    touched: DataFrame, crowds: DataFrame, active: DataFrame, metadata: DataFrame, k: int
+) -> DataFrame:
+    """Score, for each topic of each person, enough of its leaders to leave `k` untouched ones."""
     listing = metadata.select("repo_id", clean_topics().alias("topics"))
 
     def by_topic(rows: DataFrame) -> DataFrame:
@@ -111,31 +132,22 @@ def _topic_model(
         tagged = rows.join(listing, "repo_id", "left")
         return tagged.select(*rows.columns, F.explode(topics).alias("topic"))
 
-    breadth = touched.groupBy("actor_login").agg(F.count("*").alias("breadth"))
-    interests = (
-        by_topic(touched)
-        .groupBy("actor_login", "topic")
-        .agg(F.count("*").alias("own_repos"))
-        .transform(skew_join, breadth, "actor_login")
-        .withColumn("interest", F.col("own_repos") / F.col("breadth"))
-    )
-
     # One more than the true count, so that a repository that only bots work on has a place too.
-    crowds = touched.groupBy("repo_id").agg((F.count("*") + 1).alias("crowd"))
-    entries = by_topic(active.select("repo_id").join(crowds, "repo_id", "left").fillna(1))
-    placed = row_numbers(entries, ["topic"], [F.desc("crowd"), "repo_id"], "place")
-    volumes = placed.groupBy("topic").agg(F.sum("crowd").alias("volume"))
-    standings = skew_join(placed, volumes, "topic").select(
-        "topic", "place", "repo_id", (F.col("crowd") / F.col("volume")).alias("standing")
+    entries = active.join(crowds, "repo_id", "left").select(
+        "repo_id", (F.coalesce("crowd", F.lit(0)) + 1).alias("crowd")
     )
-    return materialize(interests), materialize(standings)
-
+    placed = row_numbers(by_topic(entries), ["topic"], [F.desc("crowd"), "repo_id"], "place")
+    volumes = placed.groupBy("topic").agg(F.sum("crowd").alias("volume"))
+    standings = skew_join(placed, volumes, "topic").withColumn("page", F.ceil(F.col("place") / k))
 
-def _co_work(touched: DataFrame, active: DataFrame) -> DataFrame:
-    """List, for each of a person's repositories, its active neighbours and their similarity."""
-    neighbors = (
-        nearest_by_overlap(touched.toDF("member", "item"), NEIGHBORS)
-        .select("item", F.col("other").alias("repo_id"), F.col("similarity").alias("co_work"))
-        .join(active, "repo_id", "semi")
+    depth = F.col("own_repos") + k
+    score = (F.col("own_repos") / F.col("breadth")) * (F.col("crowd") / F.col("volume"))
+    return (
+        by_topic(touched)
+        .groupBy("actor_login", "breadth", "topic")
+        .agg(F.count("*").alias("own_repos"))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / k))))
+        .transform(skew_join, standings, ["topic", "page"])
+        .where(F.col("place") <= depth)
+        .select(*_PAIR, score.alias("score"))
     )
-    return skew_join(touched.toDF("actor_login", "item"), neighbors, "item").select(*_PAIR, "co_work")

@@ -15,9 +15,11 @@ def skew_join(
 
     Adaptive execution broadcasts the lookup if it measures it as small, and otherwise splits the
     hot partitions of `facts`. It can only split a join that reads both sides straight from a
-    shuffle, which a lookup that was just grouped by the key would skip. Rebalancing prevents that.
+    shuffle, which a lookup that was just grouped by the key would skip. So the lookup is first
+    partitioned in another way, by a hash, which a retried task repeats exactly.
     """
-    return facts.join(lookup.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return facts.join(lookup.repartition(F.xxhash64(*keys)), on, how)
 
 
 def presence(columns: Sequence[str], **sides: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from forgelens.concurrency import side_by_side
 from forgelens.session import runs_on_one_machine
 from forgelens.sources.folders import TemporaryFolder
 
@@ -80,6 +82,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several independent DataFrames at the same time."""
+    return side_by_side(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Materialize `rows` unless computing them again costs less than the job that stores them."""
     return rows if is_small(rows) else materialize(rows)

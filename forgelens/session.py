@@ -13,11 +13,16 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trim each group before the shuffle for large top-k limits too.
     "spark.sql.optimizer.windowGroupLimitThreshold": str(2**31 - 1),
-    # Keep streaming state off the heap, and upload only its changes.
+    # Most aggregations have far too many groups for the small first-level map to pay.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # No job emits rows when time passes, so expired state can wait for the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Keep streaming state off the heap, upload only its changes, and skip a lookup per write.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 SINGLE_MACHINE_DEFAULTS = {

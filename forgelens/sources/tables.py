@@ -53,7 +53,10 @@ class DayTable:
         self.spec = spec
         self.name = f"{database}.{spec.name}"
         self.location = f"{root}/{spec.name}"
-        if not spark.catalog.tableExists(self.name):
+        if spark.catalog.tableExists(self.name):
+            # A job may have stopped after it wrote a new day and before it told the catalog.
+            spark.catalog.recoverPartitions(self.name)
+        else:
             self._declare()
 
     def _declare(self) -> None:

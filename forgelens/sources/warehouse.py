@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -41,32 +40,35 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.database):
             raise ValueError(f"{self.database!r} is not a plain database name")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.root)}")
+        self._opened: dict[str, DayTable] = {}
 
     def table(self, spec: TableSpec) -> DayTable:
         """Open a table, declaring it first if it is absent."""
-        return DayTable(self.spark, self.database, self.root, spec)
+        if spec.name not in self._opened:
+            self._opened[spec.name] = DayTable(self.spark, self.database, self.root, spec)
+        return self._opened[spec.name]
 
     def declare(self) -> None:
         """Declare the four core tables. Those that exist stay as they are."""
         for spec in (RAW, STAGED, REPO_MART, CONTRIBUTOR_MART):
-            self.table(spec)
+            self._opened[spec.name] = DayTable(self.spark, self.database, self.root, spec)
 
-    @cached_property
+    @property
     def raw(self) -> DayTable:
         """The flat event log, which may hold repeats."""
         return self.table(RAW)
 
-    @cached_property
+    @property
     def staged(self) -> DayTable:
         """Distinct, typed and flagged events."""
         return self.table(STAGED)
 
-    @cached_property
+    @property
     def repo_mart(self) -> DayTable:
         """Each day's most active repositories."""
         return self.table(REPO_MART)
 
-    @cached_property
+    @property
     def contributor_mart(self) -> DayTable:
         """Each day's human and bot activity."""
         return self.table(CONTRIBUTOR_MART)

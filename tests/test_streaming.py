@@ -95,15 +95,16 @@ def test_hourly_counts_forget_an_event_only_after_its_deadline(spark, tmp_path):
         "2024-03-03 00:00": [first],
         "2024-03-04 10:00": [first],
         "2024-03-09 00:00": [first, first, ahead],
+        "2024-03-10 00:00": [ahead],
     }
-    held = []
+    forgotten = []
     for when, rows in loads.items():
         load = frame(spark, [row | {"loaded_at": at(when)} for row in rows])
         load.write.mode("append").parquet(f"{tmp_path}/landing")
         query = job.start(f"{tmp_path}/landing", f"{tmp_path}/checkpoint")
         query.awaitTermination()
-        held.append(query.lastProgress.stateOperators[0].numRowsTotal)
-    assert held == [2, 2, 2, 1]
+        forgotten.append(query.lastProgress.stateOperators[0].numRowsRemoved)
+    assert forgotten == [0, 0, 0, 0, 1]
     assert values(job.read(), "events", "late_rows") == [(1, 0), (1, 2)]
     assert values(job.late_rows(), "event_id") == [int(first["id"])] * 2
 

@@ -80,6 +80,11 @@ def test_declaring_again_changes_nothing(spark, warehouse):
     assert spark.table(warehouse.raw.name).count() == 1
 
 
+def test_a_day_that_the_catalog_never_heard_of_is_found_on_opening(spark, warehouse):
+    rows(spark, (1, 10)).write.partitionBy("day").parquet(warehouse.table(NUMBERS).location, "append")
+    assert Warehouse(spark, warehouse.root).table(NUMBERS).days() == [march(1)]
+
+
 def test_a_folder_name_may_hold_spaces_and_quotes(spark, tmp_path):
     table = Warehouse(spark, str(tmp_path / "ada's data")).table(NUMBERS)
     table.append(rows(spark, (1, 10)))
