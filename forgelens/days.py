@@ -32,7 +32,9 @@ def midnight(day: date) -> datetime:
 
 def widen(days: Iterable[date], before: int = 0, after: int = 0) -> list[date]:
     """Return `days` together with the given number of days before and after each, in order."""
-    return sorted({day + timedelta(shift) for day in days for shift in range(-before, after + 1)})
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    # A placeholder such as 9999-12-31 has no neighbours beyond the end of the calendar.
+    return [date.fromordinal(n) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
 
 
 @dataclass(frozen=True)

@@ -14,38 +14,43 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import utc_day
 from forgelens.operators.joins import unseen_rows
-from forgelens.plans.staging import with_event_date
+from forgelens.plans.staging import standardize_events, with_event_date
 from forgelens.scratch import is_small
 from forgelens.sources.tables import DayTable
 
 # The most 8-byte fingerprints of incoming events that are sent to every executor.
-MAX_BROADCAST_EVENTS = 4_000_000
+MAX_BROADCAST_EVENTS = 2_000_000
 
 
 def unseen_events(
-    events: DataFrame,
-    read_days: Callable[[Collection[date | None]], DataFrame],
-    max_broadcast: int = MAX_BROADCAST_EVENTS,
+    events: DataFrame, table: DayTable, max_broadcast: int = MAX_BROADCAST_EVENTS
 ) -> tuple[DataFrame, list[date | None]]:
-    """Return, once each, the standardized events that are not stored, and all the events' days.
+    """Return, once each, the standardized events that `table` lacks, and all the events' days.
 
-    `read_days` gives the stored events of some days, with None for those that have no time.
+    The table may hold raw rows or standardized events. Events without a time have the day None.
 
     A few late events touch many full days. So the days with the fewest incoming events, up to
     `max_broadcast` of those in all, are only searched for possible copies and not shuffled whole.
     """
     counts = dict(events.groupBy(utc_day()).count().collect())
-    touched = sorted(counts, key=counts.get)
-    stored = read_days(touched)
+    stored = _stored_events(table, counts)
     if not is_small(stored):
-        dated = [day for day in touched if day]
-        totals = accumulate(counts[day] for day in dated)
-        sparse = [day for day, total in zip(dated, totals, strict=True) if total <= max_broadcast]
+        known = sorted(counts.keys() & table.days(), key=counts.get)
+        totals = accumulate(map(counts.get, known))
+        sparse = [day for day, total in zip(known, totals, strict=True) if total <= max_broadcast]
         fingerprint = F.xxhash64("event_id", "created_at")
         wanted = events.where(utc_day().isin(sparse)).select(fingerprint.alias("_wanted"))
-        found = read_days(sparse).join(F.broadcast(wanted), fingerprint == F.col("_wanted"), "semi")
-        stored = found.unionByName(read_days(set(touched).difference(sparse)))
-    return unseen_rows(events, stored), touched
+        stored = (
+            _stored_events(table, sparse)
+            .join(F.broadcast(wanted), fingerprint == F.col("_wanted"), "semi")
+            .unionByName(_stored_events(table, counts.keys() - sparse))
+        )
+    return unseen_rows(events, stored), list(counts)
+
+
+def _stored_events(table: DayTable, days: Collection[date | None]) -> DataFrame:
+    rows = table.read(days)
+    return rows if "event_id" in rows.columns else standardize_events(rows)
 
 
 def add_unseen_events(
@@ -57,7 +62,7 @@ def add_unseen_events(
 
     `complete` adds the table's other columns to the new events.
     """
-    new, touched = unseen_events(events, table.read)
+    new, touched = unseen_events(events, table)
     if touched:
         table.append(complete(new))
     return touched

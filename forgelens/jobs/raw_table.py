@@ -55,8 +55,7 @@ def replace(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
 
 def merge(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
     """Add, once each, the events that the table lacks. Only the events' own days are read."""
-    events = standardize_events(flat_events)
-    new, _ = unseen_events(events, lambda days: standardize_events(raw.read(days)))
+    new, _ = unseen_events(standardize_events(flat_events), raw)
     append(raw, as_raw_rows(new), loaded_at)
 
 

@@ -10,7 +10,8 @@ from forgelens.functions.events import TRACKED_TYPES
 from forgelens.functions.measures import total, varies
 from forgelens.functions.times import utc_day
 from forgelens.operators.joins import presence
-from forgelens.plans.staging import distinct_events, standardize_events, with_event_date
+from forgelens.plans.staging import distinct_events, having, standardize_events, with_event_date
+from forgelens.scratch import materialize
 
 # A day is normally loaded on the next morning.
 USUAL_DELAY_DAYS = 1
@@ -61,8 +62,11 @@ def event_id_conflicts(raw: DataFrame) -> DataFrame:
         return F.when(varies(F.col(name)) | sometimes_null, name)
 
     content = [name for name in schemas.FLAT_EVENT.names if name != "id"]
+    versions = count_copies(standardize_events(having(raw, "id")))
+    # Conflicts are rare, so they are found by id alone before any content is compared.
+    conflicted = versions.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
     return (
-        count_copies(standardize_events(raw.where(F.col("id").isNotNull())))
+        versions.join(materialize(conflicted), "event_id", "semi")
         .withColumnRenamed("event_type", "type")
         .groupBy("event_id")
         .agg(
@@ -70,7 +74,6 @@ def event_id_conflicts(raw: DataFrame) -> DataFrame:
             F.sum("copies").alias("row_count"),
             F.concat_ws(",", *map(name_if_it_differs, content)).alias("differing_columns"),
         )
-        .where(F.col("versions") > 1)
     )
 
 
@@ -89,7 +92,7 @@ def lake_raw_reconciliation(lake: DataFrame, raw: DataFrame) -> DataFrame:
 
 def raw_day_coverage(raw: DataFrame) -> DataFrame:
     """Show for every day from the first to the last how often and how late it was loaded."""
-    dated = raw.where(F.col("created_at").isNotNull())
+    dated = having(raw, "created_at")
     loads = (
         with_event_date(dated)
         .groupBy("event_date")

@@ -117,7 +117,7 @@ class DayTable:
             unfinished = saved.read().select(self.spec.day_column).distinct().collect()
             days = {*days, *(day for (day,) in unfinished)}
         rows = self.read(days) if extra_rows is None else self.read(days).unionByName(extra_rows)
-        saved.append(merge(rows).withColumn("saved_on", F.current_date()))
+        saved._insert(f"INTO {saved.name}", merge(rows).withColumn("saved_on", F.current_date()))
 
         result = saved.read().drop("saved_on")
         written = self._overwrite(merge(result) if resuming else result)

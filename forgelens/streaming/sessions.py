@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.days import midnight
+from forgelens.days import widen
 from forgelens.functions.events import PUSH, count_type
 from forgelens.functions.times import DAY, micros, time_slot, utc_day
 from forgelens.jobs.new_events import add_unseen_events
@@ -23,21 +23,21 @@ _SESSION = struct(
 )
 _AMOUNTS = ("events", "pushes")
 
-# Sessions cut at midnight. Those that end so late that they may go on are sorted together.
+# Sessions cut at midnight. Those near enough to it to be part of a longer one are sorted together.
 DAY_PIECES = TableSpec(
     "session_pieces",
-    struct(_SESSION, may_continue=BOOLEAN, event_date=DATE),
+    struct(_SESSION, near_midnight=BOOLEAN, event_date=DATE),
     "event_date",
-    ("may_continue",),
+    ("near_midnight",),
 )
-SESSIONS = TableSpec("contributor_sessions", struct(_SESSION, end_date=DATE), "end_date")
+MIDNIGHT_SESSIONS = TableSpec("midnight_sessions", struct(_SESSION, end_date=DATE), "end_date")
 
 
 class ContributorSessions(BatchwiseJob):
     """Stores each login's runs of events that lie at most `gap` apart.
 
-    A batch recomputes the pieces of the days it touches, and the pieces are then joined across
-    midnight. A session of any length is thus revised without reading its old events.
+    A batch recomputes the pieces of the days it touches. Most of them are whole sessions. The few
+    near midnight are then joined up, so a session of any length is revised without its old events.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
@@ -46,7 +46,7 @@ class ContributorSessions(BatchwiseJob):
         super().__init__(warehouse.spark)
         self.events = warehouse.table(seen_events("session_events"))
         self.pieces = warehouse.table(DAY_PIECES)
-        self.sessions = warehouse.table(SESSIONS)
+        self.joined = warehouse.table(MIDNIGHT_SESSIONS)
         self.gap = gap
 
     def apply(self, batch: DataFrame) -> None:
@@ -54,13 +54,16 @@ class ContributorSessions(BatchwiseJob):
         if not touched:
             return
         self.pieces.replace_days(self._cut_at_midnight(self.events.read(touched)), touched)
+        loose_ends = self.pieces.read().where("near_midnight")
+        joined = merge_spans(loose_ends, ["actor_login"], self.gap, _AMOUNTS)
         # A session that had ended on the eve of a touched day may now end later.
-        since = min(touched) - DAY
+        since = widen(touched, before=1)[0]
         end_days = [day for day in self.pieces.days() if day >= since]
-        self.sessions.replace_days(self._sessions_ending_from(since), end_days)
+        self.joined.replace_days(joined.withColumn("end_date", utc_day("last_at")), end_days)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop("end_date")
+        whole = self.pieces.read().where("NOT near_midnight").select(_SESSION.names)
+        return whole.unionByName(self.joined.read().drop("end_date"))
 
     def _cut_at_midnight(self, events: DataFrame) -> DataFrame:
         # Events within one gap-long slot always share a session, so each slot is totalled first.
@@ -70,11 +73,7 @@ class ContributorSessions(BatchwiseJob):
             F.count("*").alias("events"),
             count_type(PUSH).alias("pushes"),
         )
+        open_from = F.timestamp_micros(F.unix_micros("first_at") - micros(self.gap))
         open_until = F.timestamp_micros(F.unix_micros("last_at") + micros(self.gap))
         pieces = merge_spans(slots, ["actor_login", "event_date"], self.gap, _AMOUNTS)
-        return pieces.withColumn("may_continue", utc_day(open_until) > F.col("event_date"))
-
-    def _sessions_ending_from(self, since: date) -> DataFrame:
-        needed = (F.col("last_at") >= midnight(since)) | F.col("may_continue")
-        sessions = merge_spans(self.pieces.read().where(needed), ["actor_login"], self.gap, _AMOUNTS)
-        return sessions.withColumn("end_date", utc_day("last_at"))
+        return pieces.withColumn("near_midnight", utc_day(open_from) != utc_day(open_until))

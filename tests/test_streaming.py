@@ -20,7 +20,7 @@ from forgelens.streaming.ingest import LineIngest
 from forgelens.streaming.marts import LiveMarts
 from forgelens.streaming.sessions import ContributorSessions
 from forgelens.streaming.velocity import RepoVelocity
-from tests.builders import at, event, frame, march, stopping_at, values
+from tests.builders import at, event, events, frame, march, stopping_at, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -87,6 +87,20 @@ def test_a_pull_request_converts_forks_that_arrive_after_it(spark, warehouse):
     assert [(fork, pulled_at.day) for fork, pulled_at in found] == [(0, 5), (1, 5), (2, 10)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "rows_per_date"), [(RepoVelocity, 4), (ContributorSessions, 1), (ForkConversions, 1)]
+)
+def test_placeholder_dates_at_the_ends_of_the_calendar(spark, warehouse, kind, rows_per_date):
+    rows = [
+        row
+        for day in ("0001-01-01", "9999-12-31")
+        for row in (event(f"{day} 23:40", type=FORK), *events(10, f"{day} 23:50", type=PULL))
+    ]
+    job = kind(warehouse)
+    job.apply(frame(spark, rows))
+    assert job.read().count() == 2 * rows_per_date
+
+
 def test_hourly_counts_forget_an_event_only_after_its_deadline(spark, tmp_path):
     job = HourlyActivity(spark, str(tmp_path / "hourly"))
     first, ahead = event("2024-03-01 10:00"), event("2024-03-25 10:00")

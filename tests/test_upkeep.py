@@ -33,16 +33,13 @@ def test_merge_inserts_each_new_event_once_and_keeps_old_repeats(spark, warehous
     assert values(raw.read(), "repo_name") == ["acme/app"] * 3 + ["acme/new"]
 
 
-@pytest.mark.parametrize("max_broadcast", [0, 2, 100])
-def test_the_broadcast_budget_does_not_change_what_is_new(spark, warehouse, as_if_large, max_broadcast):
+@pytest.mark.parametrize("budget", [0, 3, 100])
+def test_the_broadcast_budget_does_not_change_what_is_new(spark, warehouse, as_if_large, budget):
     old = [event(march(1)), *events(3, march(2)), event(None), event(march(1), id=None)]
     new = [old[0] | {"actor_id": 2}, event(march(2)), event(None), event(march(3))]
     raw = filled(spark, warehouse, old)
-    found, days = unseen_events(
-        standardize_events(frame(spark, old + new + new[1:2])),
-        lambda days: standardize_events(raw.read(days)),
-        max_broadcast,
-    )
+    incoming = standardize_events(frame(spark, old + new + new[1:2]))
+    found, days = unseen_events(incoming, raw, budget)
     assert values(found, "event_id") == sorted(int(row["id"]) for row in new)
     assert set(days) == {march(1), march(2), march(3), None}
 
@@ -80,7 +77,7 @@ def test_stopped_retention_neither_loses_nor_doubles_a_row(spark, warehouse, ste
     assert values(raw.read(), "event_date") == [None, march(2)]
 
 
-@pytest.mark.parametrize(("step", "call"), [("append", 1), ("_overwrite", 1), ("drop_days", 2)])
+@pytest.mark.parametrize(("step", "call"), [("_insert", 1), ("_insert", 2), ("drop_days", 2)])
 def test_stopped_compaction_can_be_finished(spark, warehouse, step, call):
     copies = [event(id="7", loaded_at=NOW), event(id="07", loaded_at=at("2024-03-02")), event(id="7")]
     raw = filled(spark, warehouse, copies + [event(None, id=None)] * 2)
