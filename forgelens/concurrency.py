@@ -21,8 +21,7 @@ def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) ->
     steps = list(steps)
     if len(steps) < 2:
         return [step() for step in steps]
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

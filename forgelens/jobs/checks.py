@@ -65,7 +65,8 @@ def _contributor_mart_rules() -> dict[str, Column]:
 def _check(table: DayTable, rules: Mapping[str, Column]) -> list[Finding]:
     """Test all rules in one pass. A rule that comes out null counts as broken."""
     broken = table.read().select(*[(~rule.eqNullSafe(True)).alias(n) for n, rule in rules.items()])
-    counts = broken.agg(F.count("*").alias("rows"), *[F.count_if(n).alias(n) for n in rules]).first()
+    breaches = [F.count_if(name).alias(name) for name in rules]
+    counts = broken.agg(F.count("*").alias("rows"), *breaches).first()
     if counts["rows"] == 0:
         return [Finding(table.spec.name, "the mart has rows", 0)]
     return [Finding(table.spec.name, name, counts[name]) for name in rules if counts[name]]

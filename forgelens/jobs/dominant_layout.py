@@ -1,4 +1,4 @@
-"""A copy of the raw log in which the few huge repositories can be read, or skipped, on their own."""
+"""A copy of the raw log in which the few huge repositories can be read alone, or skipped."""
 
 from __future__ import annotations
 

@@ -99,8 +99,9 @@ def _update_repo_mart(
         return
     since = run.cutoff if expired else min(touched)
     current = counts.read().where(F.col("metric_date") >= run.cutoff)
-    ranked = audit_stamp(top_repos_per_day(current, settings.ranking), "computed_at", run.started_at)
-    mart.replace_days(ranked, [day for day in counts.days() if day >= since])
+    ranked = top_repos_per_day(current, settings.ranking)
+    revised = [day for day in counts.days() if day >= since]
+    mart.replace_days(audit_stamp(ranked, "computed_at", run.started_at), revised)
     mart.drop_days(mart.days_before(run.cutoff))
     # These go last: while they are there, a second attempt knows that it must rank all days.
     counts.drop_days(expired)

@@ -61,7 +61,9 @@ class IngestReport:
     def status(self) -> str:
         """'success' if no day failed, 'failed' if all did, else 'partial'."""
         failures = len(self.days(FAILED))
-        return "success" if not failures else FAILED if failures == len(self.outcomes) else "partial"
+        if not failures:
+            return "success"
+        return FAILED if failures == len(self.outcomes) else "partial"
 
     def summary(self) -> dict[str, object]:
         """Return the run's totals, ready to log or print as JSON."""
@@ -142,7 +144,7 @@ class Ingest:
         return records if self.archive.file_format == "parquet" else materialize(records)
 
     def _readable_parts(self, days: list[date]) -> Iterator[tuple[DataFrame, dict[date, int]]]:
-        """Yield records with each shard's count of kept ones, halving the days to find any damage."""
+        """Yield records with each shard's count of kept ones, halving the days to find damage."""
         try:
             records = self._flat_records(days)
             # Hashing reads every needed column, so damage shows before anything is written.

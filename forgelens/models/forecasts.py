@@ -102,7 +102,8 @@ def daily_volume_forecast(raw: DataFrame, origin: date, rule: BotRule = NAME_RUL
         .groupBy(utc_day().alias("day"), rule.contributor_type().alias("contributor_type"))
         .agg(F.count("*").alias("events"))
         .where(F.col("day") < origin + timedelta(7))
-        .withColumns({"weekday": F.pmod(F.datediff("day", F.lit(origin)), F.lit(7)), "past": is_past})
+        .withColumn("weekday", F.pmod(F.datediff("day", F.lit(origin)), F.lit(7)))
+        .withColumn("past", is_past)
     )
     figures = (
         top_k(daily, [*slot, "past"], [F.desc("day")], SEASONAL_DAYS, "recency")

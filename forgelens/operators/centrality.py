@@ -53,7 +53,9 @@ def _salts(edges_per_task: int) -> Column:
     return F.ceil(F.col("degree") / edges_per_task).cast("int")
 
 
-def _partitioned_edges(edges: DataFrame, source: str, target: str, edges_per_task: int) -> DataFrame:
+def _partitioned_edges(
+    edges: DataFrame, source: str, target: str, edges_per_task: int
+) -> DataFrame:
     directed = edges.select(F.col(source).alias("node"), F.col(target).alias("target"))
     return (
         skew_join(directed, _degrees(edges, source), "node")

@@ -51,9 +51,8 @@ def modular_communities(links: DataFrame, min_gain: float = 0.02, sweeps: int =
 def _best_labels(links: DataFrame, side: str, other_labels: DataFrame, size: int) -> DataFrame:
     """With the other side's labels fixed, all of `side` can pick their best community at once."""
     other = "member" if side == "node" else "node"
-    votes = materialize(
-        skew_join(links, other_labels, other).groupBy(side, "label").agg(F.count("*").alias("votes"))
-    )
+    labelled = skew_join(links, other_labels, other)
+    votes = materialize(labelled.groupBy(side, "label").agg(F.count("*").alias("votes")))
     degrees = votes.groupBy(side).agg(F.sum("votes").alias("degree"))
     volumes = votes.groupBy("label").agg((F.sum("votes") / size).alias("volume"))
     gain = F.col("votes") - F.col("degree") * F.col("volume")

@@ -55,7 +55,9 @@ def nearest_by_overlap(
     return top_k(scored, ["item"], [F.desc("similarity"), "other"], k, "rank")
 
 
-def _pair_up(links: DataFrame, min_shared: int, hub_reach: int) -> tuple[DataFrame, DataFrame | None]:
+def _pair_up(
+    links: DataFrame, min_shared: int, hub_reach: int
+) -> tuple[DataFrame, DataFrame | None]:
     """Return the pairs that share a member which is no hub, and the hubs if there are any.
 
     Pairs come in both directions, and their `shared` counts hubs as well. Each item is also paired

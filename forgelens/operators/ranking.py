@@ -20,7 +20,8 @@ def top_k(
 
     Every task cuts its share of a group to `k` rows before the shuffle.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    numbered = rows.withColumn(rank, F.row_number().over(in_order))
     return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("bigint"))
 
 

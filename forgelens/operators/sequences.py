@@ -1,7 +1,7 @@
 """Order-dependent operators over each key's timeline.
 
 A window over a key would put all rows of a hot key into one task. These operators first work
-within short slots of time, and then across one summary row per slot.
+within slots, stretches of a timeline that fit a task, and then across one summary row per slot.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import micros, micros_between, time_slot
-from forgelens.scratch import materialize
-
-SLOT = timedelta(minutes=15)
+from forgelens.functions.times import micros, micros_between
+from forgelens.scratch import is_small, materialize, materialize_if_large
 
 
 def streak_key(key: str, day: str) -> Column:
@@ -59,9 +57,10 @@ def with_next_time(
     This is a forward as-of join that never pairs rows with marks. Keys must not be null.
     """
     slot = [*keys, "_slot"]
-    timeline = rows.unionByName(
-        marks.select(*keys, time, F.col(time).alias("_mark")), allowMissingColumns=True
-    ).withColumn("_slot", time_slot(time, SLOT))
+    instants = marks.select(*keys, time).distinct().withColumn("_mark", F.col(time))
+    # Marks go before the rows of the same instant, so later slots hold only later marks.
+    order = [*keys, time, F.asc_nulls_last("_mark"), F.hash(*rows.columns)]
+    timeline = _in_slots(rows.unionByName(instants, allowMissingColumns=True), order)
 
     later_in_slot = (
         Window.partitionBy(*slot)
@@ -92,7 +91,7 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tie: str) -> Da
     Returns the key, `run` (from 1), the value, `starts_at`, `next_at` (the start of the next run,
     else null) and `length`. None of the named columns may be null.
     """
-    pieces = materialize(_runs_within_slots(rows, key, value, time, tie))
+    pieces = materialize_if_large(_runs_within_slots(rows, key, value, time, tie))
     by_slot = Window.partitionBy(key).orderBy("_slot")
     carried_over = F.col("_opens_with").eqNullSafe(F.lag("_closes_with").over(by_slot))
     slots = (
@@ -122,12 +121,19 @@ def value_runs(rows: DataFrame, key: str, value: str, time: str, tie: str) -> Da
     )
 
 
+def _in_slots(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows into even ranges of `order`, numbered in `_slot`, however they cluster."""
+    if is_small(rows):
+        return rows.withColumn("_slot", F.lit(0))
+    return materialize(rows.repartitionByRange(*order).withColumn("_slot", F.spark_partition_id()))
+
+
 def _runs_within_slots(rows: DataFrame, key: str, value: str, time: str, tie: str) -> DataFrame:
     """Keep the first row of each run within a slot, with the run's number and length there."""
     slot = Window.partitionBy(key, "_slot")
     in_order = slot.orderBy(time, tie, value)
     first_rows = (
-        rows.select(key, value, time, tie, time_slot(time, SLOT).alias("_slot"))
+        _in_slots(rows.select(key, value, time, tie), [key, time, tie, value])
         .withColumns(
             {
                 "_position": F.row_number().over(in_order),

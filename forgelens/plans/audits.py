@@ -123,7 +123,8 @@ def volume_anomalies(raw: DataFrame, weeks: int = 4, factor: float = 2.0) -> Dat
     A day that is off by more than `factor` is a 'drop' or a 'spike', which most often means a
     broken load. Until there are that many earlier weeks, the verdict is 'unknown'.
     """
-    earlier = Window.partitionBy(F.weekday("event_date")).orderBy("event_date").rowsBetween(-weeks, -1)
+    same_weekday = Window.partitionBy(F.weekday("event_date"))
+    earlier = same_weekday.orderBy("event_date").rowsBetween(-weeks, -1)
     events, expected = F.col("events"), F.col("expected_events")
     usual = F.when(F.count("*").over(earlier) == weeks, F.percentile(events, 0.5).over(earlier))
     verdict = (

@@ -175,8 +175,8 @@ def automation_by_license(
     raw: DataFrame, metadata: DataFrame, today: date, rule: BotRule = NAME_RULE
 ) -> DataFrame:
     """Give each license's mean bot percentage, and its correlation with repository age."""
-    listing = metadata.select("repo_id", "license", F.datediff(F.lit(today), utc_day()).alias("age"))
-    age = F.col("age")
+    listing = metadata.select("repo_id", "license", "created_at")
+    age = F.datediff(F.lit(today), utc_day())
     pct = F.when(age.isNotNull(), F.col("bot_pct"))
     # The built-in correlation fails on a constant column instead of giving null.
     correlation = F.try_divide(F.covar_pop(age, pct), F.stddev_pop(age) * F.stddev_pop(pct))

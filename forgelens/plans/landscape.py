@@ -76,7 +76,8 @@ def fork_family_activity(raw: DataFrame, metadata: DataFrame) -> DataFrame:
 
     A repository whose parents lead into a cycle has no root and no family.
     """
-    own_events = distinct_events(raw, "repo_id").groupBy("repo_id").agg(F.count("*").alias("events"))
+    events = distinct_events(raw, "repo_id")
+    own_events = events.groupBy("repo_id").agg(F.count("*").alias("events"))
     members = materialize(
         trace_roots(metadata, "repo_id", "parent_repo_id")
         .withColumnRenamed("root", "root_id")

@@ -68,7 +68,8 @@ def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     repos = materialize(
         links.select("repo_name").distinct().withColumn("node", F.monotonically_increasing_id())
     )
-    return repos, links.join(repos, "repo_name").select("node", F.col("actor_login").alias("member"))
+    visits = links.join(repos, "repo_name").select("node", F.col("actor_login").alias("member"))
+    return repos, visits
 
 
 def _name_groups(repos: DataFrame, labels: DataFrame, group: str) -> DataFrame:

@@ -58,8 +58,8 @@ class Query:
 
     def run_as_of(self, spark: SparkSession, folder: str, today: date) -> DataFrame:
         """Run the query with all its default dates moved so that they count back from `today`."""
-        parameters = list(inspect.signature(self.run).parameters.values())[2:]
-        moved = {parameter.name: _moved(parameter.default, today - TODAY) for parameter in parameters}
+        options = list(inspect.signature(self.run).parameters.values())[2:]
+        moved = {option.name: _moved(option.default, today - TODAY) for option in options}
         return self.run(spark, folder, **moved)
 
 

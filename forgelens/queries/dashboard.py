@@ -121,7 +121,8 @@ def contributor_totals(spark: SparkSession, folder: str, view: View = VIEW) -> D
 
 
 CONTRIBUTOR_TOTALS_SQL = f"""
-    SELECT coalesce(sum(human), 0)::BIGINT AS human_total, coalesce(sum(bot), 0)::BIGINT AS bot_total
+    SELECT coalesce(sum(human), 0)::BIGINT AS human_total,
+           coalesce(sum(bot), 0)::BIGINT AS bot_total
     FROM ({ACTIVITY_PIVOT_SQL})
 """
 

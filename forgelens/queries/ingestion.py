@@ -200,5 +200,6 @@ INGEST_JSON_LINES_SQL = r"""
                doc ->> '$.repo.name' AS repo_name, (doc ->> '$.repo.id')::BIGINT AS repo_id,
                stamp::TIMESTAMPTZ AT TIME ZONE 'UTC' AS created_at
         FROM checked WHERE status = 'accepted')
-    SELECT * FROM (SELECT line_id, shard_date, status FROM checked) LEFT JOIN accepted USING (line_id)
+    SELECT * FROM (SELECT line_id, shard_date, status FROM checked)
+    LEFT JOIN accepted USING (line_id)
 """

@@ -45,7 +45,8 @@ REPO_HUB_RANK_SQL = with_common(f"""
                      unnest(['a' || actor_login, 'r' || repo_name]) AS target
               FROM ({_LINKS_SQL}))),
     scores AS (
-        SELECT DISTINCT 0 AS step, source AS node, degree AS neighbors, 1::DOUBLE AS score FROM edges
+        SELECT DISTINCT 0 AS step, source AS node, degree AS neighbors, 1::DOUBLE AS score
+        FROM edges
         UNION ALL
         SELECT step + 1, target, count(*), 0.15 + 0.85 * sum(score / degree)
         FROM scores JOIN edges ON source = node WHERE step < 20 GROUP BY step, target)

@@ -38,7 +38,8 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest JSON lines continuously and exactly once, and return the lake."""
     lines = Dataset(spark, folder).archive_lines()
     job = LineIngest(spark, scratch_path(spark, "lake"))
-    return job.replay(deliveries(lines, F.col("line_id"), DELIVERIES), scratch_path(spark, "stream"))
+    in_line_order = deliveries(lines, F.col("line_id"), DELIVERIES)
+    return job.replay(in_line_order, scratch_path(spark, "stream"))
 
 
 STREAM_INGEST_SQL = (

@@ -64,7 +64,9 @@ def raw_replace(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.raw.read().select("event_date", *schemas.FLAT_EVENT.names)
 
 
-RAW_REPLACE_SQL = with_common("SELECT created_at::DATE AS event_date, * EXCLUDE shard_date FROM flat")
+RAW_REPLACE_SQL = with_common(
+    "SELECT created_at::DATE AS event_date, * EXCLUDE shard_date FROM flat"
+)
 
 
 def raw_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,6 @@ import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelens.days import widen
 from forgelens.functions.events import FORK, PULL, is_type

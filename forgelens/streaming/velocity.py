@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.days import widen
 from forgelens.functions.events import MIN_ACTIVITY, WEIGHTS, Weights
-from forgelens.functions.times import DAY, slot_start, utc_day
+from forgelens.functions.times import DAY, micros, slot_start, utc_day
 from forgelens.jobs.new_events import add_unseen_events
 from forgelens.plans.staging import usable_rows
 from forgelens.schemas import BIGINT, DATE, STRING, TIMESTAMP, struct
@@ -58,7 +58,7 @@ class RepoVelocity(BatchwiseJob):
 
     def _busy_windows(self, events: DataFrame) -> DataFrame:
         """Total each slide first, so that only totals are copied into overlapping windows."""
-        length, slide = (f"{span.total_seconds():.0f} seconds" for span in (self.length, self.slide))
+        length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
         return (
             events.groupBy(slot_start("created_at", self.slide).alias("slot"), "repo_name")
             .agg(F.count("*").alias("events"), F.sum(self.weights.of_event()).alias("score"))

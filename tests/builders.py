@@ -53,7 +53,9 @@ def events(count: int, when: str | date = "2024-03-01 12:00", **changes: object)
 
 
 def frame(
-    spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructType | str = schemas.RAW_EVENT
+    spark: SparkSession,
+    rows: Iterable[Mapping | tuple],
+    schema: StructType | str = schemas.RAW_EVENT,
 ) -> DataFrame:
     """Make a DataFrame from dictionaries or tuples, without starting a Python worker."""
     if isinstance(schema, str):

@@ -45,8 +45,8 @@ def _canonical(rows: DataFrame | pyarrow.Table) -> pyarrow.Table:
     """Order the columns by name and the rows by value, with all times as plain UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = {
-        field.name: pyarrow.timestamp("us") if pyarrow.types.is_timestamp(field.type) else field.type
-        for field in sorted(table.schema, key=lambda field: field.name)
+        name: pyarrow.timestamp("us") if pyarrow.types.is_timestamp(kind) else kind
+        for name, kind in sorted(zip(table.schema.names, table.schema.types, strict=True))
     }
     table = table.select(list(kinds)).cast(pyarrow.schema(kinds))
     exact_first = sorted(kinds, key=lambda name: pyarrow.types.is_floating(kinds[name]))

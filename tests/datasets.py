@@ -25,8 +25,9 @@ TABLES = {
     "repo_watchlists": schemas.REPO_WATCHLIST,
 }
 
-LOGINS = ["ada", "Ada", "", " ", "Abbott", "RENOVATE-x", "my-renovate", "circleci-x[bot]", "circleci"]
-LOGINS += ["dependabot[bot]", "github-actions", "zoë", "李", *(f"user{n}" for n in range(8))]
+LOGINS = ["ada", "Ada", "", " ", "Abbott", "RENOVATE-x", "my-renovate", "circleci-x[bot]"]
+LOGINS += ["circleci", "dependabot[bot]", "github-actions", "zoë", "李"]
+LOGINS += [f"user{n}" for n in range(8)]
 NAMES = ["quorvane/monorepo", "owner/app", "app", "my-owner/app", "", "/x", " a/b ", "A/b", "a/b"]
 NAMES += ['q"uo,te/x', "line\nbreak/x", "cr\r\nlf/x", "back\\slash", "#hash/x", "null", "￮/x"]
 NAMES += ["🚀" * 25 + "/a", "🚀" * 25 + "/b"]
@@ -84,8 +85,9 @@ class _Draw(random.Random):
     def event(self) -> dict[str, object]:
         actor_login, actor_id = self.identity(LOGINS)
         repo_name, repo_id = self.identity(NAMES)
+        number = self.choice([self.randrange(9000), 2**63 - 1 - self.randrange(99)])
         return {
-            "id": self.maybe(str(self.choice([self.randrange(9000), 2**63 - 1 - self.randrange(99)]))),
+            "id": self.maybe(str(number)),
             "type": self.maybe(self.choice(TYPES)),
             "actor_login": actor_login,
             "actor_id": actor_id,

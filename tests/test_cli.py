@@ -98,8 +98,9 @@ def test_upkeep_of_the_raw_table(run, source, store, warehouse, lake):
 def test_lines_are_ingested(run, spark, tmp_path, lake):
     lines = [(1, march(1), '{"type": "PushEvent"}'), (2, march(1), None)]
     frame(spark, lines, schemas.ARCHIVE_LINE).write.parquet(f"{tmp_path}/lines")
-    shown = run(f"ingest-lines --lines {tmp_path}/lines --lake {lake.root} --quarantine {tmp_path}/q")
-    assert "malformed" in shown and lake.scan().count() == 1
+    stores = f"--lake {lake.root} --quarantine {tmp_path}/bad"
+    assert "malformed" in run(f"ingest-lines --lines {tmp_path}/lines {stores}")
+    assert lake.scan().count() == 1
 
 
 def test_star_exports_are_merged(run, store, warehouse, tmp_path):

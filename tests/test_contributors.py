@@ -25,7 +25,8 @@ def test_the_name_rule(spark):
 def test_the_name_rule_is_a_parameter(spark):
     rule = BotRule(markers=("[bot]",), prefixes=("circleci",))
     classified = classify_contributors(by_logins(spark, ["Abbott", "circleci", "x[bot]"]), rule)
-    assert values(classified.where("contributor_type = 'bot'"), "actor_login") == ["circleci", "x[bot]"]
+    bots = classified.where("contributor_type = 'bot'")
+    assert values(bots, "actor_login") == ["circleci", "x[bot]"]
 
 
 def test_only_bots_have_a_category(spark):

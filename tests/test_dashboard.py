@@ -11,10 +11,8 @@ VIEW = View(march(11), trend_days_back=7)
 
 
 def repo_mart(spark, scores, day=march(10)):
-    rows = [
-        {"metric_date": day, "repo_name": name, "weighted_activity_score": score, "activity_rank": n}
-        for n, (name, score) in enumerate(scores.items(), 1)
-    ]
+    columns = ("metric_date", "activity_rank", "repo_name", "weighted_activity_score")
+    rows = [dict(zip(columns, (day, n, *entry))) for n, entry in enumerate(scores.items(), 1)]
     return frame(spark, rows, schemas.REPO_MART)
 
 

@@ -16,7 +16,8 @@ def folder(request):
 
 
 def exact(statement, folder):
-    return sorted(tuple(row.values()) for row in run_sql(with_common(statement), folder).to_pylist())
+    rows = run_sql(with_common(statement), folder).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def assert_counts_are_close(found, expected, exact_columns):
@@ -31,17 +32,20 @@ def test_monthly_volume(spark, folder):
                count(DISTINCT actor_login), count(DISTINCT repo_name)
         FROM typed WHERE created_at IS NOT NULL GROUP BY 1
     """
-    assert_counts_are_close(estimates.approx_monthly_volume(spark, folder), exact(statement, folder), 2)
+    found = estimates.approx_monthly_volume(spark, folder)
+    assert_counts_are_close(found, exact(statement, folder), 2)
 
 
 def test_rolling_reach(spark, folder):
     statement = """
         SELECT day + age, contributor_type,
-               count(DISTINCT actor_login) FILTER (age < 7), count(DISTINCT repo_name) FILTER (age < 7),
+               count(DISTINCT actor_login) FILTER (age < 7),
+               count(DISTINCT repo_name) FILTER (age < 7),
                count(DISTINCT actor_login), count(DISTINCT repo_name)
         FROM (SELECT *, unnest(range(30))::INT AS age FROM signed) GROUP BY 1, 2 HAVING min(age) = 0
     """
-    assert_counts_are_close(estimates.approx_rolling_reach(spark, folder), exact(statement, folder), 2)
+    found = estimates.approx_rolling_reach(spark, folder)
+    assert_counts_are_close(found, exact(statement, folder), 2)
 
 
 def test_one_day_can_be_sketched_again(spark, warehouse):
@@ -62,7 +66,8 @@ def test_heavy_hitters(spark, folder):
     """
     truth = {(kind, name): rows for kind, name, rows in exact(statement, folder)}
     ((all_rows,),) = exact("SELECT count(*) FROM raw", folder)
-    found = {(kind, name): n for kind, name, n in estimates.approx_heavy_hitters(spark, folder).collect()}
+    reported = estimates.approx_heavy_hitters(spark, folder).collect()
+    found = {(kind, name): rows for kind, name, rows in reported}
     assert found.keys() >= {key for key, rows in truth.items() if rows >= 0.005 * all_rows} != set()
     for key, rows in found.items():
         assert truth[key] >= 0.004 * all_rows

@@ -34,7 +34,7 @@ CASES = {
         line(created_at="2024-02-29T23:59:59Z"),
         line(_error="an unknown field", _seal=0),
     ],
-    "skipped": ["{}", line(type="pushevent"), line(type=5), line(type="WatchEvent", id="x", repo=1)],
+    "skipped": ["{}", line(type="pushevent"), line(type=5), line(type="Other", id="x", repo=1)],
     "invalid": [
         *[line(id=bad) for bad in ("", " 7", "+7", "7\n", -7, 7.0, "٧", 2**63, True, [7])],
         *[line(actor=bad) for bad in ("ada", "", 1, [], {"id": "1"}, {"id": ""}, {"id": 1.0})],

@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 
 import numpy
-import pandas
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,7 +59,7 @@ def clustered_vectors(spark, name, folder):
     cells = exact(CLUSTERINGS[name][2], folder).to_pandas()
     key, dimension, value = cells.columns
     vectors = cells.pivot(index=key, columns=dimension, values=value).fillna(0).sort_index()
-    labels = getattr(learning, name)(spark, folder).toPandas().set_index(key)["cluster"].sort_index()
+    labels = getattr(learning, name)(spark, folder).toPandas().set_index(key).cluster.sort_index()
     assert list(labels.index) == list(vectors.index)
     assert set(labels) <= set(range(CLUSTERINGS[name][0]))
     return vectors, labels
@@ -70,7 +69,7 @@ def clustered_vectors(spark, name, folder):
 def test_clusters_are_tight(spark, large, name):
     vectors, labels = clustered_vectors(spark, name, large)
     means = vectors.groupby(labels).mean()
-    distances = pandas.DataFrame({n: ((vectors - mean) ** 2).sum(axis=1) for n, mean in means.iterrows()})
+    distances = means.apply(lambda mean: ((vectors - mean) ** 2).sum(axis=1), axis=1).T
     within = ((vectors - means.loc[labels].to_numpy()) ** 2).to_numpy().sum()
     assert (distances.idxmin(axis=1) == labels).mean() >= 0.95
     assert within <= CLUSTERINGS[name][1] * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
@@ -133,7 +132,7 @@ def test_the_repository_forecast_covers_every_active_name_of_a_messy_log(spark,
 
 
 def test_the_daily_forecast_beats_the_long_run_mean(spark, large):
-    statement = "SELECT day::VARCHAR AS day, contributor_type, count(*) AS n FROM signed GROUP BY ALL"
+    statement = "SELECT day::TEXT AS day, contributor_type, count(*) AS n FROM signed GROUP BY ALL"
     daily = exact(statement, large).to_pandas()
     means = daily[daily.day < str(ORIGIN)].groupby("contributor_type").n.mean()
     rows = learning.daily_volume_forecast(spark, large).toPandas()

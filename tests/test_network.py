@@ -18,7 +18,7 @@ LINKS = "repo_name string, actor_login string"
 
 
 def skewed_links(seed, repos=70, people=60):
-    """Return links in which a few people work nearly everywhere, and a few repositories draw all."""
+    """Return links in which a few people and a few repositories have a large share."""
     draw = random.Random(seed)
     return {
         (f"r{repo}", f"p{person}")

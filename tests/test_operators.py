@@ -94,8 +94,8 @@ def test_with_next_time(spark, rows):
         return min((time for time in marks if time > row["time"]), default=None)
 
     found = with_next_time(rows, rows.where("name = 'b'"), ["key"], "time", "next")
-    expected = frame(spark, [(row["id"], next_mark(row)) for row in ROWS], "id long, next timestamp")
-    assert_same_rows(found.select("id", "next"), expected)
+    expected = [row | {"next": next_mark(row)} for row in ROWS]
+    assert_same_rows(found, frame(spark, expected, found.schema))
 
 
 def test_spans_merge_up_to_exactly_the_gap(spark):

@@ -22,14 +22,15 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 @pytest.fixture(scope="module")
 def answers(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
-    """Start the queries of the selected tests a few at a time, since one alone leaves cores idle."""
+    """Start the queries of the selected tests a few at a time, as one leaves cores idle."""
     remote = spark.newSession()
     remote.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     remote.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     folders = {name: request.getfixturevalue(name) for name in ("medium", "messy", "empty")}
 
     def answer(name: str, dataset: str) -> pyarrow.Table:
-        return QUERIES[name].run(remote if dataset == "messy" else spark, folders[dataset]).toArrow()
+        session = remote if dataset == "messy" else spark
+        return QUERIES[name].run(session, folders[dataset]).toArrow()
 
     chosen = [item.callspec.params for item in request.session.items if item.path == request.path]
     pool = ThreadPoolExecutor(4)

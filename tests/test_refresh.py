@@ -64,7 +64,8 @@ def test_unknown_marts_are_refused():
 
 def test_broken_marts_only_warn(spark, warehouse, caplog):
     ranked = most_active_repos(stage_events(frame(spark, HISTORY), FIRST_RUN))
-    warehouse.repo_mart.replace(ranked.withColumns({"activity_rank": F.lit(2), "computed_at": F.now()}))
+    misranked = ranked.withColumns({"activity_rank": F.lit(2), "computed_at": F.now()})
+    warehouse.repo_mart.replace(misranked)
     found = [(finding.rule, finding.rows) for finding in check_marts(warehouse)]
     assert found == [("ranks count from 1 without gaps", 3), ("the mart has rows", 0)]
     assert [record.levelname for record in caplog.records] == ["WARNING"] * 2
@@ -72,17 +73,18 @@ def test_broken_marts_only_warn(spark, warehouse, caplog):
 
 def test_updates_match_a_full_rebuild_and_leave_other_days_alone(spark, warehouse):
     update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN)
-    untouched = files_of(warehouse.contributor_mart.read(), "activity_date=2024-03-08")
+    mart = warehouse.contributor_mart
+    untouched = files_of(mart.read(), "activity_date=2024-03-08")
     for _ in range(2):
         update_marts(warehouse, frame(spark, NEXT_LOAD), NEXT_RUN)
         assert_like_a_full_rebuild(spark, warehouse, HISTORY + NEXT_LOAD, NEXT_RUN)
-    assert files_of(warehouse.contributor_mart.read(), "activity_date=2024-03-08") == untouched != set()
+    assert files_of(mart.read(), "activity_date=2024-03-08") == untouched != set()
 
 
 def test_an_update_reads_no_events_of_other_days(spark, warehouse, tmp_path):
     update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN)
     # Reading this made-up file would fail the update.
-    (tmp_path / "warehouse/staged_events/event_date=2024-03-08/trap.parquet").write_text("no Parquet")
+    (tmp_path / "warehouse/staged_events/event_date=2024-03-08/trap").write_text("no Parquet")
     update_marts(warehouse, frame(spark, NEXT_LOAD), NEXT_RUN)
     assert_like_a_full_rebuild(spark, warehouse, HISTORY + NEXT_LOAD, NEXT_RUN)
 

@@ -137,9 +137,11 @@ def test_streamed_lines_land_once_and_bad_ones_are_quarantined(spark, tmp_path):
     good = '{"id": "1", "type": "PushEvent"}'
     # The broken lines are made up for the test.
     texts = [good, good[:9], '{"type": "WatchEvent"}', good, good.replace('"1"', '"x"')]
-    lines = frame(spark, [(n, march(1), text) for n, text in enumerate(texts)], schemas.ARCHIVE_LINE)
+    numbered = [(n, march(1), text) for n, text in enumerate(texts)]
+    lines = frame(spark, numbered, schemas.ARCHIVE_LINE)
     job = LineIngest(spark, str(tmp_path / "lines"))
     job.replay([lines.where("line_id < 2"), lines.where("line_id >= 2")], str(tmp_path))
     job.start(f"{tmp_path}/landing", f"{tmp_path}/checkpoint").awaitTermination()
     assert values(job.read(), "line_id") == [0, 3]
-    assert values(job.quarantined(), "status", "line") == [("invalid", texts[4]), ("malformed", texts[1])]
+    quarantined = values(job.quarantined(), "status", "line")
+    assert quarantined == [("invalid", texts[4]), ("malformed", texts[1])]

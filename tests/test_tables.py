@@ -81,7 +81,8 @@ def test_declaring_again_changes_nothing(spark, warehouse):
 
 
 def test_a_day_that_the_catalog_never_heard_of_is_found_on_opening(spark, warehouse):
-    rows(spark, (1, 10)).write.partitionBy("day").parquet(warehouse.table(NUMBERS).location, "append")
+    location = warehouse.table(NUMBERS).location
+    rows(spark, (1, 10)).write.mode("append").partitionBy("day").parquet(location)
     assert Warehouse(spark, warehouse.root).table(NUMBERS).days() == [march(1)]
 
 

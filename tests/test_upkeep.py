@@ -79,7 +79,8 @@ def test_stopped_retention_neither_loses_nor_doubles_a_row(spark, warehouse, ste
 
 @pytest.mark.parametrize(("step", "call"), [("_insert", 1), ("_insert", 2), ("drop_days", 2)])
 def test_stopped_compaction_can_be_finished(spark, warehouse, step, call):
-    copies = [event(id="7", loaded_at=NOW), event(id="07", loaded_at=at("2024-03-02")), event(id="7")]
+    loads = {"7": NOW, "07": at("2024-03-02"), "007": None}
+    copies = [event(id=text, loaded_at=when) for text, when in loads.items()]
     raw = filled(spark, warehouse, copies + [event(None, id=None)] * 2)
     with stopping_at(DayTable, step, call):
         raw_table.compact(raw)
@@ -110,7 +111,8 @@ def test_a_dominant_repository_is_read_from_its_own_folders(spark, tmp_path):
 def test_star_exports_merge_in_any_order(spark, warehouse, tmp_path, months):
     january = [("a", 50), (" b,\n", 1), ("c", 5), (None, 3)]
     february = [("a", 7), ("a", 9), ("A", 0), ("c", -1), ("", 2), ("d", None)]
-    rows = [(*row, date(2024, n, 1)) for n, file in enumerate((january, february), 1) for row in file]
+    exports = {date(2024, 1, 1): january, date(2024, 2, 1): february}
+    rows = [(*row, day) for day, export in exports.items() for row in export]
     files = StarFiles(spark, str(tmp_path / "stars"))
     files.write(frame(spark, rows, schemas.REPO_STARS))
     for month in months:
