@@ -72,6 +72,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
             args.days = DayRange(args.start or args.today - timedelta(args.days_back), end)
         elif "start" in args and (args.start or args.end):
             args.days = DayRange(args.start or args.end, args.end or args.start)
+        if "mode" in args and args.mode == "replace" and args.days_per_step:
+            raise ValueError("--mode replace loads in one step and takes no --days-per-step")
         if "lookback_days" in args:
             args.run = Run(args.today, args.lookback_days)
         if "marts" in args:
@@ -125,6 +127,12 @@ def _ingest_lines(spark: SparkSession, args: Namespace) -> None:
     _show("lines", validated.groupBy("shard_date", "status").count().orderBy("shard_date"))
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add an existing raw log, in Parquet, to the raw table."""
+    log = spark.read.schema(schemas.RAW_EVENT).parquet(args.log)
+    raw_table.import_log(_warehouse(spark, args).raw, log)
+
+
 def _build(spark: SparkSession, args: Namespace) -> None:
     """Rebuild marts in full from the raw table, without ingesting."""
     warehouse = _warehouse(spark, args)
@@ -270,6 +278,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--lake", required=True, help="folder of the audit copy")
     sub.add_argument("--quarantine", required=True, help="folder for the bad lines")
 
+    sub = add("import", _import)
+    sub.add_argument("--log", required=True, help="Parquet with the columns of raw_events")
+    _warehouse_options(sub)
+
     _mart_options(add("build", _build))
 
     sub = add("update", _update)

@@ -21,7 +21,7 @@ from forgelens.jobs.raw_table import LOAD_MODES
 from forgelens.plans.flatten import cap_per_day, flatten_events, is_kept
 from forgelens.plans.json_lines import ACCEPTED, QUARANTINED, STATUSES, validate_lines
 from forgelens.schemas import BIGINT, DATE, FLAT_EVENT, STRING, struct
-from forgelens.scratch import materialize, materialize_measured, short_lived_scratch
+from forgelens.scratch import is_small, materialize, materialize_measured, short_lived_scratch
 from forgelens.sources import folders
 from forgelens.sources.archive import Archive
 from forgelens.sources.lake import Lake, day_folder
@@ -187,6 +187,9 @@ def ingest_lines(lines: DataFrame, lake: Lake, quarantine_root: str) -> DataFram
     Accepted events replace their shard's day in the lake. Malformed and invalid lines go, with
     their text, to `shard_date=YYYY-MM-DD` folders under `quarantine_root`.
     """
+    if is_small(lines):
+        # Lines compress so well that a file too small to split can take one task long to parse.
+        lines = lines.repartition(lake.spark.sparkContext.defaultParallelism, "line_id")
     status = F.col("status")
     validated, counts = materialize_measured(
         validate_lines(lines), **{name: F.count_if(status == name) for name in STATUSES}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize
+from forgelens.scratch import materialize, materialize_measured
 
 # A node with more edges than this has them split over several tasks.
 EDGES_PER_TASK = 1_000_000
@@ -30,49 +33,47 @@ def bipartite_pagerank(
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     edges = materialize(edges.select(ranked, other))
-    inward = _partitioned_edges(edges, other, ranked, edges_per_task).persist()
-    outward = _partitioned_edges(edges, ranked, other, edges_per_task).persist()
+    directions = [(other, ranked), (ranked, other)]
+    inward, outward = side_by_side(
+        edges.sparkSession, [partial(_Flow, edges, *ends, edges_per_task) for ends in directions]
+    )
     try:
-        first_sender = other if iterations % 2 else ranked
-        scores = _degrees(edges, first_sender).withColumn("score", F.lit(1.0))
+        scores = (inward if iterations % 2 else outward).degrees.withColumn("score", F.lit(1.0))
         for remaining in reversed(range(iterations)):
-            scores = _step(outward if remaining % 2 else inward, scores, damping, edges_per_task)
+            scores = (outward if remaining % 2 else inward).pass_on(scores, damping)
             if remaining % STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
     finally:
-        inward.unpersist()
-        outward.unpersist()
+        inward.edges.unpersist()
+        outward.edges.unpersist()
     return scores.withColumnRenamed("node", ranked)
 
 
-def _degrees(edges: DataFrame, side: str) -> DataFrame:
-    return edges.groupBy(F.col(side).alias("node")).agg(F.count("*").alias("degree"))
-
-
-def _salts(edges_per_task: int) -> Column:
-    return F.ceil(F.col("degree") / edges_per_task).cast("int")
-
-
-def _partitioned_edges(
-    edges: DataFrame, source: str, target: str, edges_per_task: int
-) -> DataFrame:
-    directed = edges.select(F.col(source).alias("node"), F.col(target).alias("target"))
-    return (
-        skew_join(directed, _degrees(edges, source), "node")
-        .select("node", F.pmod(F.hash("target"), _salts(edges_per_task)).alias("salt"), "target")
-        .repartition("node", "salt")
-        .sortWithinPartitions("node", "salt")
-    )
+class _Flow:
+    """The edges in one direction, cached in the partitioning that every iteration joins on."""
 
+    def __init__(self, edges: DataFrame, source: str, target: str, edges_per_task: int) -> None:
+        directed = edges.select(F.col(source).alias("node"), F.col(target).alias("target"))
+        self.degrees, found = materialize_measured(
+            directed.groupBy("node").agg(F.count("*").alias("degree")),
+            hubs=F.count_if(F.col("degree") > edges_per_task),
+        )
+        self._salts = F.ceil(F.col("degree") / edges_per_task).cast("int")
+        # Salt costs every iteration a second shuffle, so it is only used where there are hubs.
+        self._keys = ["node", "salt"] if found["hubs"] else ["node"]
+        if found["hubs"]:
+            salt = F.pmod(F.hash("target"), self._salts).alias("salt")
+            directed = skew_join(directed, self.degrees, "node").select("node", salt, "target")
+        self.edges = directed.repartition(*self._keys).sortWithinPartitions(*self._keys).persist()
 
-def _step(edges: DataFrame, scores: DataFrame, damping: float, edges_per_task: int) -> DataFrame:
-    offers = scores.select(
-        "node",
-        F.explode(F.sequence(F.lit(0), _salts(edges_per_task) - 1)).alias("salt"),
-        (F.col("score") / F.col("degree")).alias("share"),
-    )
-    return (
-        edges.join(offers, ["node", "salt"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.count("*").alias("degree"), (1 - damping + damping * F.sum("share")).alias("score"))
-    )
+    def pass_on(self, scores: DataFrame, damping: float) -> DataFrame:
+        """Turn the scores of the sources into the next `degree` and `score` of the targets."""
+        offers = scores.withColumn("share", F.col("score") / F.col("degree"))
+        if "salt" in self._keys:
+            offers = offers.withColumn("salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        score = 1 - damping + damping * F.sum("share")
+        return (
+            self.edges.join(offers.hint("merge"), self._keys)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.count("*").alias("degree"), score.alias("score"))
+        )

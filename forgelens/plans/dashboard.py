@@ -187,7 +187,7 @@ def panels(repo_mart: DataFrame, contributor_mart: DataFrame, view: View) -> dic
     board = leaderboard(repo_mart, view)
     trend = activity_trend(contributor_mart, view)
     return {
-        "snapshot": snapshot(board, trend),
+        "snapshot": snapshot(board, trend).orderBy("panel", "shown_date", "activity_rank", "label"),
         "leaderboard_detail": leaderboard_detail(board),
         "score_share": score_share(board).orderBy(F.desc("score"), "label"),
         "activity_detail": activity_detail_pivot(trend).orderBy(F.desc("activity_date")),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,10 @@ class Warehouse:
         if not re.fullmatch(r"\w+", self.database):
             raise ValueError(f"{self.database!r} is not a plain database name")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.root)}")
+        if database:
+            location = unquote(spark.catalog.getDatabase(database).locationUri)
+            if folders.qualify(spark, location) != self.root:
+                raise ValueError(f"the database {database} is at {location}, not at {self.root}")
         self._opened: dict[str, DayTable] = {}
 
     def table(self, spec: TableSpec) -> DayTable:

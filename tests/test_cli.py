@@ -7,7 +7,6 @@ import pytest
 from forgelens import schemas
 from forgelens.cli import main, parse_arguments
 from forgelens.days import DayRange
-from forgelens.jobs.raw_table import import_log
 from forgelens.jobs.star_counts import stored_stars
 from forgelens.queries.catalog import QUERIES
 from forgelens.streaming.sessions import ContributorSessions
@@ -48,6 +47,7 @@ def test_default_ranges_end_today(command, first):
         (f"refresh {PLACES} -s 2024-03-01", "not a real date"),
         (f"refresh {PLACES} -s 20240302 -e 20240301", "after the end"),
         (f"ingest {PLACES} --limit -1", "not a whole number"),
+        (f"ingest {PLACES} --mode replace --days-per-step 2", "one step"),
         ("build --warehouse w --top-k 0", "at least 1"),
         ("dashboard --warehouse w --trend-days-back 91", "7 to 90"),
         ("query nothing --data d", "invalid choice"),
@@ -123,6 +123,7 @@ def test_a_query_stores_its_result(run, spark, small, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["leaderboard", "top_repos_per_day", "raw_preview"])
-def test_a_query_runs_on_a_warehouse_as_of_the_given_day(run, spark, warehouse, name):
-    import_log(warehouse.raw, frame(spark, events(11, "2024-01-01") + events(1, march(2))))
+def test_an_imported_log_is_queried_as_of_today(run, spark, store, warehouse, tmp_path, name):
+    frame(spark, events(11, "2024-01-01") + events(1, march(2))).write.parquet(f"{tmp_path}/log")
+    run(f"import {store} --log {tmp_path}/log")
     assert "acme/app" in run(f"query {name} --data {warehouse.root}")

@@ -95,3 +95,8 @@ def test_a_folder_name_may_hold_spaces_and_quotes(spark, tmp_path):
 def test_a_database_name_must_be_plain(spark, tmp_path):
     with pytest.raises(ValueError, match="plain database name"):
         Warehouse(spark, str(tmp_path), "a; b")
+
+
+def test_a_database_that_lives_elsewhere_is_refused(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="not at"):
+        Warehouse(spark, str(tmp_path / "elsewhere"), warehouse.database)
