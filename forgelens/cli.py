@@ -17,7 +17,7 @@ from forgelens import schemas
 from forgelens.days import DayRange, midnight, parse_day, utc_now
 from forgelens.jobs import raw_table, star_counts
 from forgelens.jobs.checks import check_marts, check_raw
-from forgelens.jobs.incremental import has_state, update_marts
+from forgelens.jobs.incremental import has_state, restage_days, update_marts
 from forgelens.jobs.ingest import FAILED, Ingest, ingest_lines
 from forgelens.jobs.refresh import MARTS, MartSettings, rebuild_marts, refresh
 from forgelens.plans import dashboard
@@ -148,6 +148,14 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     update_marts(warehouse, load, args.run, args.settings)
 
 
+def _restage(spark: SparkSession, args: Namespace) -> None:
+    """Bring marts that are kept by updates in line with a repaired range of the raw table."""
+    warehouse = _warehouse(spark, args)
+    if not has_state(warehouse, args.settings):
+        raise SystemExit("these marts are not kept by updates; use the build command")
+    restage_days(warehouse, args.days, args.run, args.settings)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Test the raw table and the stored marts. Findings are warnings."""
     warehouse = _warehouse(spark, args)
@@ -288,6 +296,10 @@ def _parser() -> ArgumentParser:
     _mart_options(sub)
     sub.add_argument("--loaded-since", type=_day, help="day of the last update; today by default")
 
+    sub = add("restage", _restage)
+    _mart_options(sub)
+    _range_options(sub, required=True)
+
     _mart_options(add("check", _check))
 
     sub = add("dashboard", _dashboard)

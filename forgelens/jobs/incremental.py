@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from forgelens import schemas
 from forgelens.concurrency import side_by_side
+from forgelens.days import DayRange
 from forgelens.jobs.new_events import add_unseen_events
 from forgelens.jobs.refresh import BOTH_MARTS, CONTRIBUTORS, REPOS, MartSettings
 from forgelens.plans.contributor_activity import human_vs_bot_activity
@@ -24,11 +25,13 @@ from forgelens.plans.staging import (
     Run,
     audit_stamp,
     lookback_filter,
+    stage_events,
     standardize_events,
     valid_repo_events,
     validity_flags,
     with_event_date,
 )
+from forgelens.scratch import short_lived_scratch
 from forgelens.sources.tables import DayTable, TableSpec
 from forgelens.sources.warehouse import Warehouse
 
@@ -65,12 +68,26 @@ def update_marts(
     The first load must hold the history so far. From then on the settings must stay the same, and
     the run's cutoff may only move forward.
     """
-    touched = stage_load(warehouse.staged, load, run)
-    updates = {REPOS: _update_repo_mart, CONTRIBUTORS: _update_contributor_mart}
-    side_by_side(
-        warehouse.spark,
-        (partial(updates[mart], warehouse, touched, run, settings) for mart in set(settings.marts)),
-    )
+    _update_days(warehouse, stage_load(warehouse.staged, load, run), run, settings)
+
+
+def restage_days(
+    warehouse: Warehouse, days: DayRange, run: Run, settings: MartSettings = BOTH_MARTS
+) -> None:
+    """Take some days afresh from the raw table. A repair can remove events, which no load does."""
+    current = [day for day in days if day >= run.cutoff]
+    staged = stage_events(warehouse.raw.read(current), run)
+    warehouse.staged.replace_days(with_event_date(staged), current)
+    _update_days(warehouse, current, run, settings)
+
+
+def _update_days(
+    warehouse: Warehouse, touched: Collection[date], run: Run, settings: MartSettings
+) -> None:
+    updates = settings.chosen({REPOS: _update_repo_mart, CONTRIBUTORS: _update_contributor_mart})
+    steps = [partial(update, warehouse, touched, run, settings) for update in updates]
+    with short_lived_scratch(warehouse.spark):
+        side_by_side(warehouse.spark, steps)
 
 
 def _update_contributor_mart(
@@ -100,7 +117,7 @@ def _update_repo_mart(
     since = run.cutoff if expired else min(touched)
     current = counts.read().where(F.col("metric_date") >= run.cutoff)
     ranked = top_repos_per_day(current, settings.ranking)
-    revised = [day for day in counts.days() if day >= since]
+    revised = {day for day in (*counts.days(), *touched) if day >= since}
     mart.replace_days(audit_stamp(ranked, "computed_at", run.started_at), revised)
     mart.drop_days(mart.days_before(run.cutoff))
     # These go last: while they are there, a second attempt knows that it must rank all days.

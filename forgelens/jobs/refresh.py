@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,7 +21,7 @@ from forgelens.plans.contributor_activity import (
 )
 from forgelens.plans.repo_activity import RANKING, RankingRules, most_active_repos
 from forgelens.plans.staging import Run, audit_stamp, stage_events
-from forgelens.scratch import materialize_if_large
+from forgelens.scratch import materialize_if_large, short_lived_scratch
 from forgelens.sources.archive import Archive
 from forgelens.sources.lake import Lake
 from forgelens.sources.warehouse import Warehouse
@@ -42,6 +43,10 @@ class MartSettings:
         if unknown := set(self.marts).difference(MARTS):
             raise ValueError(f"unknown marts: {', '.join(sorted(unknown))}")
 
+    def chosen(self, steps: Mapping[str, Callable]) -> list[Callable]:
+        """From one step per mart, pick those of the marts that are to be built."""
+        return [step for mart, step in steps.items() if mart in self.marts]
+
 
 BOTH_MARTS = MartSettings()
 
@@ -59,22 +64,24 @@ def rebuild_marts(
 ) -> None:
     """Replace the stored marts in full from a raw log, so that expired dates disappear."""
     staged = stage_events(raw, run)
-    # Removing repeats is the costliest step, so two marts share one stored result of it.
-    distinct = materialize_if_large(staged.drop("event_id")) if len(settings.marts) > 1 else staged
 
-    def rebuild_repo_mart() -> None:
+    def rebuild_repo_mart(distinct: DataFrame) -> None:
         ranked = most_active_repos(distinct, settings.ranking)
         warehouse.repo_mart.replace(audit_stamp(ranked, "computed_at", run.started_at))
 
-    def rebuild_contributor_mart() -> None:
+    def rebuild_contributor_mart(distinct: DataFrame) -> None:
         counted = counts_with_reach(
             daily_contributor_counts(contributor_events(distinct, settings.bot_rule)),
+            # Distinct counts are cheapest on the log itself, where a day's rows lie together.
             daily_distinct_reach(contributor_events(staged, settings.bot_rule)),
         )
         warehouse.contributor_mart.replace(audit_stamp(counted, "computed_at", run.started_at))
 
-    rebuilds = {REPOS: rebuild_repo_mart, CONTRIBUTORS: rebuild_contributor_mart}
-    side_by_side(warehouse.spark, (rebuilds[mart] for mart in set(settings.marts)))
+    rebuilds = settings.chosen({REPOS: rebuild_repo_mart, CONTRIBUTORS: rebuild_contributor_mart})
+    with short_lived_scratch(warehouse.spark):
+        # Removing repeats is the costliest step, so two marts share one stored result of it.
+        shared = materialize_if_large(staged.drop("event_id")) if len(rebuilds) > 1 else staged
+        side_by_side(warehouse.spark, [partial(rebuild, shared) for rebuild in rebuilds])
 
 
 def refresh(

@@ -82,6 +82,14 @@ def test_updates_take_in_each_ingest(run, source, store, warehouse):
         run(f"ingest {source} {store} -s {day} -e {day}")
         run(f"update {store}")
     assert values(warehouse.repo_mart.read(), "pushes_7d") == [11, 22]
+    warehouse.raw.drop_days([march(1)])
+    run(f"restage {store} -s 20240301 -e 20240301")
+    assert values(warehouse.repo_mart.read(), "metric_date", "pushes_7d") == [(march(2), 11)]
+
+
+def test_restaging_needs_an_earlier_update(run, store):
+    with pytest.raises(SystemExit, match="build"):
+        run(f"restage {store} -s 20240301 -e 20240301")
 
 
 def test_upkeep_of_the_raw_table(run, source, store, warehouse, lake):

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 from forgelens.queries.catalog import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
+GUIDE = Path(__file__).parent.parent / "docs" / "queries.md"
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
@@ -33,8 +35,9 @@ def answers(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
         return QUERIES[name].run(session, folders[dataset]).toArrow()
 
     chosen = [item.callspec.params for item in request.session.items if item.path == request.path]
+    cases = dict.fromkeys((params["name"], params["dataset"]) for params in chosen)
     pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(answer, **case) for case in chosen}
+    yield {case: pool.submit(answer, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -51,3 +54,10 @@ def test_query_matches_its_sql(request, answers, name, dataset):
 def test_query_without_sql_accepts_empty_tables(answers, name, dataset):
     always = {"daily_volume_forecast": 14}
     assert answers[name, dataset].result().num_rows == always.get(name, 0)
+
+
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_is_documented_with_its_columns(answers, name, dataset):
+    columns = ", ".join(answers[name, dataset].result().column_names)
+    assert f"| `{name}` | {QUERIES[name].purpose} | {columns} |" in GUIDE.read_text()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forgelens.days import DayRange
 from forgelens.jobs.checks import check_marts
-from forgelens.jobs.incremental import update_marts
+from forgelens.jobs.incremental import restage_days, update_marts
+from forgelens.jobs.raw_table import import_log
 from forgelens.jobs.refresh import CONTRIBUTORS, REPOS, MartSettings, rebuild_marts, refresh
 from forgelens.plans.contributor_activity import human_vs_bot_activity
 from forgelens.plans.repo_activity import most_active_repos
@@ -95,6 +96,14 @@ def test_days_expire_even_when_nothing_arrives(spark, warehouse):
     assert_like_a_full_rebuild(spark, warehouse, HISTORY, NEXT_RUN)
 
 
+def test_restaging_takes_out_the_events_that_a_repair_removed(spark, warehouse):
+    update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN)
+    repaired = HISTORY[12:]
+    import_log(warehouse.raw, frame(spark, repaired))
+    restage_days(warehouse, DayRange(march(1), march(3)), FIRST_RUN)
+    assert_like_a_full_rebuild(spark, warehouse, repaired, FIRST_RUN)
+
+
 @pytest.mark.parametrize("write", [1, 2, 3])
 def test_an_update_that_stops_at_any_write_can_be_repeated(spark, warehouse, write):
     settings = MartSettings([REPOS])
