@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,13 @@ from forgelens.streaming.velocity import RepoVelocity
 Command = Callable[[SparkSession, Namespace], int | None]
 
 SHOWN_ROWS = 200
-STREAMS: dict[str, Callable[[Warehouse], StreamJob]] = {
-    "lines": lambda warehouse: LineIngest(warehouse.spark, f"{warehouse.root}/streamed_lines"),
-    "marts": LiveMarts,
-    "hourly": lambda warehouse: HourlyActivity(warehouse.spark, f"{warehouse.root}/hourly"),
-    "velocity": RepoVelocity,
-    "sessions": ContributorSessions,
-    "conversions": ForkConversions,
+STREAMS: dict[str, Callable[[Warehouse, Namespace], StreamJob]] = {
+    "lines": lambda store, _: LineIngest(store.spark, f"{store.root}/streamed_lines"),
+    "marts": lambda store, args: LiveMarts(store, args.clock),
+    "hourly": lambda store, _: HourlyActivity(store.spark, f"{store.root}/hourly"),
+    "velocity": lambda store, _: RepoVelocity(store),
+    "sessions": lambda store, _: ContributorSessions(store),
+    "conversions": lambda store, _: ForkConversions(store),
 }
 
 
@@ -67,6 +68,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
+        if "today" in args:
+            args.clock = partial(Run, args.today) if args.today else Run
+            args.today = args.clock().today
         if "days_back" in args:
             end = args.end or args.today
             args.days = DayRange(args.start or args.today - timedelta(args.days_back), end)
@@ -81,11 +85,26 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
             args.settings = MartSettings(args.marts, rules)
         if "board_days_back" in args:
             args.view = dashboard.View(args.today, args.board_days_back, args.trend_days_back)
+        if "assignments" in args:
+            args.parameters = _assign(QUERIES[args.name].parameters(args.today), args.assignments)
     except ValueError as error:
         parser.error(str(error))
     return args
 
 
+def _assign(parameters: dict[str, object], assignments: Sequence[str]) -> dict[str, object]:
+    """Override parameters from NAME=VALUE texts, reading each value like its default."""
+    readers = {str: str, int: int, float: float, date: parse_day}
+    settable = [name for name, value in parameters.items() if type(value) in readers]
+    changes = {}
+    for assignment in assignments:
+        name, equals, text = assignment.partition("=")
+        if not equals or name not in settable:
+            raise ValueError(f"cannot set {assignment!r}; this query's parameters are {settable}")
+        changes[name] = readers[type(parameters[name])](text)
+    return parameters | changes
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.database)
 
@@ -198,13 +217,13 @@ def _stars(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
-    job = STREAMS[args.job](_warehouse(spark, args))
+    job = STREAMS[args.job](_warehouse(spark, args), args)
     job.start(args.landing, args.checkpoint, args.interval, args.max_batch_bytes).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a dataset folder, and print or store its result."""
-    rows = QUERIES[args.name].run_as_of(spark, args.data, args.today)
+    rows = QUERIES[args.name].run(spark, args.data, **args.parameters)
     if args.output:
         rows.write.parquet(args.output)
     else:
@@ -263,7 +282,7 @@ def _parser() -> ArgumentParser:
     def add(name: str, command: Command) -> ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.add_argument("--master", help="Spark master; leave it out under spark-submit")
-        sub.add_argument("--today", type=_day, default=utc_now().date(), help="YYYYMMDD, in UTC")
+        sub.add_argument("--today", type=_day, help="YYYYMMDD; the current UTC date by default")
         sub.set_defaults(command=command, days=None)
         return sub
 
@@ -337,5 +356,6 @@ def _parser() -> ArgumentParser:
     sub = add("query", _query)
     sub.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     sub.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
+    sub.add_argument("--set", dest="assignments", nargs="+", default=(), metavar="NAME=VALUE")
     sub.add_argument("--output", help="new folder for the result, as Parquet")
     return parser

@@ -56,11 +56,10 @@ class Query:
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
-    def run_as_of(self, spark: SparkSession, folder: str, today: date) -> DataFrame:
-        """Run the query with all its default dates moved so that they count back from `today`."""
+    def parameters(self, today: date) -> dict[str, object]:
+        """Return the default parameters, with all dates moved to count back from `today`."""
         options = list(inspect.signature(self.run).parameters.values())[2:]
-        moved = {option.name: _moved(option.default, today - TODAY) for option in options}
-        return self.run(spark, folder, **moved)
+        return {option.name: _moved(option.default, today - TODAY) for option in options}
 
 
 def _moved(value: object, shift: timedelta) -> object:

@@ -81,7 +81,9 @@ SCORE_SHARE_SQL = f"""
 
 def activity_trend(spark: SparkSession, folder: str, view: View = VIEW) -> DataFrame:
     """Return the recent daily human and bot figures, newest first."""
-    return dashboard.activity_trend(_contributor_mart(spark, folder, Run(view.today)), view)
+    # This mart's days do not depend on each other, so earlier ones need not be read.
+    run = Run(view.today, lookback_days=view.trend_days_back)
+    return dashboard.activity_trend(_contributor_mart(spark, folder, run), view)
 
 
 ACTIVITY_TREND_SQL = with_common(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.concurrency import side_by_side
 from forgelens.days import DayRange
 from forgelens.jobs.ingest import Ingest, ingest_lines
 from forgelens.plans import audits, flatten
@@ -142,9 +144,9 @@ def lake_scan(spark: SparkSession, folder: str, days: DayRange = LAST_WEEK) -> D
         Ingest(archive, lake).load()
         return lake.scan(days).withColumn("file_format", F.lit(file_format))
 
+    as_parquet, as_json = side_by_side(spark, [partial(scan, "parquet"), partial(scan, "json")])
     return (
-        scan("parquet")
-        .unionByName(scan("json"))
+        as_parquet.unionByName(as_json)
         .groupBy("file_format", "date", "type")
         .agg(
             F.count("*").alias("row_count"),

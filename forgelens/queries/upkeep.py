@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens import schemas
+from forgelens.concurrency import side_by_side
 from forgelens.days import DayRange
 from forgelens.functions.events import event_id
 from forgelens.functions.measures import total
@@ -82,8 +85,11 @@ def event_table_layout(spark: SparkSession, folder: str, run: Run = RUN) -> Data
     """Declare the core tables, load both event tables, and describe each of their partitions."""
     log, warehouse = Dataset(spark, folder).raw_events(), empty_warehouse(spark)
     warehouse.declare()
-    raw_table.import_log(warehouse.raw, log)
-    warehouse.staged.replace(with_event_date(stage_events(log, run)))
+    loads = [
+        partial(raw_table.import_log, warehouse.raw, log),
+        partial(warehouse.staged.replace, with_event_date(stage_events(log, run))),
+    ]
+    side_by_side(spark, loads)
     warehouse.declare()
     return (
         _stacked("table_name", raw=warehouse.raw.read(), staged=warehouse.staged.read())

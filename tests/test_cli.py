@@ -9,7 +9,6 @@ from forgelens.cli import main, parse_arguments
 from forgelens.days import DayRange
 from forgelens.jobs.star_counts import stored_stars
 from forgelens.queries.catalog import QUERIES
-from forgelens.streaming.sessions import ContributorSessions
 from tests.builders import events, frame, march, values, write_archive
 
 PLACES = "--archive a --lake l --warehouse w --today 20240310"
@@ -51,6 +50,8 @@ def test_default_ranges_end_today(command, first):
         ("build --warehouse w --top-k 0", "at least 1"),
         ("dashboard --warehouse w --trend-days-back 91", "7 to 90"),
         ("query nothing --data d", "invalid choice"),
+        ("query repo_recent_activity --data d --set owner=acme", "repo_name"),
+        ("query raw_preview --data d --set since=soon", "not a real date"),
     ],
 )
 def test_bad_arguments_are_refused(capsys, line, complaint):
@@ -60,6 +61,12 @@ def test_bad_arguments_are_refused(capsys, line, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_query_parameters_can_be_set():
+    line = "query repo_recent_activity --data d --today 20240310 --set repo_name=a/b days=14"
+    expected = {"repo_name": "a/b", "today": march(10), "days": 14}
+    assert parse_arguments(line.split()).parameters == expected
+
+
 def test_list_names_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -121,8 +128,8 @@ def test_star_exports_are_merged(run, store, warehouse, tmp_path):
 
 def test_a_stream_stops_once_it_has_caught_up(run, spark, store, warehouse, tmp_path):
     frame(spark, events(3)).write.parquet(f"{tmp_path}/landing")
-    run(f"stream sessions {store} --landing {tmp_path}/landing --checkpoint {tmp_path}/progress")
-    assert values(ContributorSessions(warehouse).read(), "events") == [3]
+    run(f"stream marts {store} --landing {tmp_path}/landing --checkpoint {tmp_path}/progress")
+    assert values(warehouse.contributor_mart.read(), "total_events") == [3]
 
 
 def test_a_query_stores_its_result(run, spark, small, tmp_path):
