@@ -8,7 +8,15 @@ from pyspark.sql.types import ArrayType, StructType
 
 from forgelens.schemas import BIGINT, STRING, struct
 
+# By default the parser rejects well-formed text that is very long or deeply nested.
+GENEROUS_LIMITS = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": "1000000",
+    "maxNumLen": "100000",
+}
+
 _STANDARD_JSON = {
+    **GENEROUS_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",

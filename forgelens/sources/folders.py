@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forgelens.functions.json_text import GENEROUS_LIMITS
+
 _CSV_DIALECT = {"header": "true", "escape": '"'}
 
 # A broken JSON record fails the read. By default it would become a row of nulls and go unseen.
 READ_OPTIONS = {
     "parquet": {},
-    "json": {"mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST", **GENEROUS_LIMITS},
     "csv": {**_CSV_DIALECT, "multiLine": "true"},
 }
 
