@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -86,7 +87,7 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever the table holds."""
-        self._insert(f"INTO {self.name}", self._laid_out(rows))
+        self._insert("INTO", self._laid_out(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. If computing them fails, the table stays as it was."""
@@ -117,7 +118,7 @@ class DayTable:
             unfinished = saved.read().select(self.spec.day_column).distinct().collect()
             days = {*days, *(day for (day,) in unfinished)}
         rows = self.read(days) if extra_rows is None else self.read(days).unionByName(extra_rows)
-        saved._insert(f"INTO {saved.name}", merge(rows).withColumn("saved_on", F.current_date()))
+        saved._insert("INTO", merge(rows).withColumn("saved_on", F.current_date()))
 
         result = saved.read().drop("saved_on")
         written = self._overwrite(merge(result) if resuming else result)
@@ -160,13 +161,15 @@ class DayTable:
         """Swap in the days that occur in `rows` once all are written, and return those days."""
         day = F.coalesce(F.col(self.spec.day_column).cast("string"), F.lit(_NULL_PARTITION))
         written = Observation()
-        self._insert(
-            f"OVERWRITE {self.name} WITH (partitionOverwriteMode = 'dynamic')",
-            self._laid_out(rows).observe(written, F.collect_set(day).alias("days")),
-        )
+        watched = self._laid_out(rows).observe(written, F.collect_set(day).alias("days"))
+        self._insert("OVERWRITE", watched)
         return set(map(_read_day, written.get["days"]))
 
-    def _insert(self, target: str, rows: DataFrame) -> None:
+    def _insert(self, mode: str, rows: DataFrame) -> None:
+        # A commit takes in all task output under its attempt id. With the usual id, 0, that would
+        # include whatever a killed job left behind, and a rerun would store those rows twice.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{1 + secrets.randbits(30)}'"
+        target = f"{self.name} WITH (partitionOverwriteMode = 'dynamic', {attempt})"
+        rows.sparkSession.sql(f"INSERT {mode} {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
         # A streaming batch has a session of its own, so ours must be told about the new files.
-        rows.sparkSession.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
         self.spark.catalog.refreshTable(self.name)

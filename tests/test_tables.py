@@ -66,6 +66,14 @@ def test_a_failed_replace_keeps_the_old_content(spark, table):
     assert values(table.read(), "n") == [10, 20, 30, 40]
 
 
+def test_a_write_does_not_adopt_the_output_of_a_killed_job(spark, table):
+    # This is what a job leaves behind if it is killed after a task's commit and before its own.
+    orphaned = f"{table.location}/_temporary/0/task_202403010000_0001_m_000000"
+    rows(spark, (4, 40)).write.partitionBy("day").parquet(orphaned)
+    table.append(rows(spark, (4, 40)))
+    assert values(table.read([march(4)]), "n") == [40]
+
+
 def test_files_are_sorted_by_the_cluster_columns(spark, warehouse, tmp_path):
     warehouse.table(NUMBERS).append(rows(spark, *[(1, n * 7 % 50) for n in range(50)]))
     (file,) = Path(tmp_path).rglob("day=2024-03-01/*.parquet")
