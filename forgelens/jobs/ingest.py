@@ -185,7 +185,8 @@ def ingest_lines(lines: DataFrame, lake: Lake, quarantine_root: str) -> DataFram
     """Load whole shards of JSON lines, and return every line's status and accepted event.
 
     Accepted events replace their shard's day in the lake. Malformed and invalid lines go, with
-    their text, to `shard_date=YYYY-MM-DD` folders under `quarantine_root`.
+    their text, to `shard_date=YYYY-MM-DD` folders under `quarantine_root`. A day's earlier folder
+    stays in either store if the new delivery has nothing to put there.
     """
     if is_small(lines):
         # Lines compress so well that a file too small to split can take one task long to parse.

@@ -37,7 +37,8 @@ CASES = {
     ],
     "skipped": ["{}", line(type="pushevent"), line(type=5), line(type="Other", id="x", repo=1)],
     "invalid": [
-        *[line(id=bad) for bad in ("", " 7", "+7", "7\n", -7, 7.0, "٧", 2**63, 10**1500, True, [7])],
+        *[line(id=bad) for bad in ("", " 7", "+7", "7\n", "٧")],
+        *[line(id=bad) for bad in (-7, 7.0, 2**63, 10**1500, True, [7])],
         *[line(actor=bad) for bad in ("ada", "", 1, [], {"id": "1"}, {"id": ""}, {"id": 1.0})],
         line(repo={"id": 2**63}),
         *[
