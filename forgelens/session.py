@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,14 +31,12 @@ SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Let every core take part in writing many small day folders.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # Loading ICU's case tables takes seconds, which is longer than most local queries.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Tell whether all tasks of the session see the same local disk."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Tell whether all tasks of the session run in one process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -46,12 +45,29 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if runs_on_one_machine(spark):
         defaults |= SINGLE_MACHINE_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    fill_in(spark, defaults)
     return spark
 
 
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session leaves open, and return their keys."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    return open_keys
+
+
+@contextmanager
+def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in open settings for the length of a block."""
+    open_keys = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -51,6 +51,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names directly under a folder, in order. A missing folder has none."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def rename(spark: SparkSession, folder: str, name: str, new_name: str) -> None:
+    """Give an entry of `folder` a name that is not taken yet."""
+    file_system, old = _locate(spark, f"{folder}/{name}")
+    _, new = _locate(spark, f"{folder}/{new_name}")
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot rename {name} to {new_name} in {folder}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder in `parent` that lasts at most as long as the application."""
 
