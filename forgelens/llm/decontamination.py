@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.columns import ascii_lower, let, or_empty, row_key, sliding
+from forgelens.llm.columns import ascii_lower, let, or_empty, row_key, sliding, total
 from forgelens.llm.frames import attach, store, store_measured
 from forgelens.operators.joins import skew_join
 
