@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from itertools import groupby
 from typing import NamedTuple
 
 import zstandard
@@ -40,10 +41,12 @@ CUES = (
     "warrant",
 )
 
+# Words that revoke a wording when they stand just before it.
+_NEGATIONS = frozenset({"never", "not"})
 # Words that make another license, or none, when they are added to a wording or missing from it.
-_NEGATIONS = frozenset({"never", "no", "non", "not"})
-_DECISIVE = _NEGATIONS | frozenset(
-    "affero apache bsd isc lesser mit mozilla nc nd noderivatives noncommercial sa sharealike".split()
+_DECISIVE = _NEGATIONS.union(
+    """affero apache bsd isc lesser mit mozilla nc nd no noderivatives non noncommercial sa
+    sharealike""".split()
 )
 
 _WORD = re.compile(r"[0-9]+(?:\.[0-9]+)*|[^\W\d_]+")
@@ -112,6 +115,7 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[Template], max_changed: float = MAX_CHANGED) -> None:
         self._wordings = [_Wording(template) for template in templates]
+        self._vocabulary = {word for wording in self._wordings for word in wording.words}
         self._max_changed = max_changed
         self._plain = _compressor()
         self._cues = re.compile("|".join(CUES), re.IGNORECASE)
@@ -152,7 +156,9 @@ class LicenseScanner:
                 yield found._replace(start=start, end=end)
 
     def _best_notice(self, words: list[str]) -> Notice | None:
-        block = _as_bytes(words)
+        # No template can save anything on other words or lone ones, which would only add noise.
+        runs = [list(run) for known, run in groupby(words, self._vocabulary.__contains__) if known]
+        block = b"\n".join(_as_bytes(run) for run in runs if len(run) > 1)
         size = len(self._plain.compress(block))
         savings = [
             ((size - wording.size_of(block)) / wording.greatest_saving, wording)
@@ -179,9 +185,11 @@ class LicenseScanner:
             max(len(missing), len(added)) > self._max_changed * len(wording.words)
             or _DECISIVE.intersection(missing + added)
             or any(word[0].isdigit() for word in missing)
-            or _NEGATIONS.intersection(words[max(0, start - 2) : start]) - {"no", "non"}
+            or _NEGATIONS.intersection(words[max(0, start - 2) : start])
         )
-        return None if departs else Notice(wording.license, start, end, min(saving, 1), missing, added)
+        if departs:
+            return None
+        return Notice(wording.license, start, end, min(saving, 1.0), missing, added)
 
 
 def _closest_runs(template: list[str], words: list[str]) -> list[Match]:
@@ -209,17 +217,15 @@ def _normal(word: str) -> str:
 
 
 def _as_bytes(words: list[str]) -> bytes:
-    return f" {' '.join(filter(None, words))} ".encode()
+    return f" {' '.join(words)} ".encode()
 
 
 def _compressor(known: zstandard.ZstdCompressionDict | None = None) -> zstandard.ZstdCompressor:
-    """Return a compressor whose effort does not depend on the size of its dictionary."""
+    """Return a compressor that leaves unmatched bytes as they are, so that only matches save any.
+
+    That is what the fast strategy does once it has a target length.
+    """
     effort = zstandard.ZstdCompressionParameters(
-        window_log=17,
-        chain_log=12,
-        hash_log=12,
-        search_log=4,
-        min_match=6,
-        strategy=zstandard.STRATEGY_LAZY,
+        window_log=17, hash_log=12, min_match=4, target_length=1, strategy=zstandard.STRATEGY_FAST
     )
     return zstandard.ZstdCompressor(dict_data=known, compression_params=effort)
