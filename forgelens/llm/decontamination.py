@@ -92,7 +92,8 @@ def winnow(words: Column, stretch: int) -> Column:
         return F.shiftleft(F.xxhash64(F.lit(stretch), gram_words), _PLACE_BITS).bitwiseOR(place)
 
     def minima(hashes: Column) -> Column:
-        return F.array_distinct(sliding(hashes, stretch - gram + 1, lambda run, _: F.array_min(run)))
+        least = sliding(hashes, stretch - gram + 1, lambda run, _: F.array_min(run))
+        return F.array_distinct(least)
 
     return F.coalesce(let(sliding(words, gram, placed_hash), minima), F.array())
 

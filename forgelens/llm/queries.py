@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.llm.columns import total
 from forgelens.llm.corpus import Corpus
 from forgelens.llm.decontamination import find_contamination
 from forgelens.llm.jaccard_join import jaccard_join
@@ -86,19 +85,18 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Add the CRC-32 of each packed piece's ids."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    place = ["sequence_id", "offset"]
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "source", "ids")
+    own = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pieces.select(*own, "sequence_id", "offset", "source", "ids")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Name the licenses that each document states, and count the words that it changes in them."""
-    changes = F.transform("notices", lambda found: F.size(found["missing"]) + F.size(found["added"]))
+    changes = F.flatten(F.concat("notices.missing", "notices.added"))
     return scan_licenses(Corpus(spark, folder).documents()).select(
         "doc_id",
         F.nullif(F.array_join("licenses", ","), F.lit("")).alias("licenses"),
         F.size("notices").cast("bigint").alias("n_notices"),
-        total(changes).alias("n_changed_words"),
+        F.size(changes).cast("bigint").alias("n_changed_words"),
         F.array_max("notices.saving").alias("best_saving"),
     )
 
@@ -173,6 +171,8 @@ FROM urls LEFT JOIN rules
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+_STOP_WORDS_SQL = str(sorted({*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}))
+
 QUALITY_VERDICTS_SQL = rf"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS body,
@@ -193,7 +193,7 @@ WITH parts AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(8) steps (step) GROUP BY 1
 ), by_word AS (
     SELECT doc_id, avg(coalesce(run[1] = run[2], false)::INT) AS stutter_ratio,
-        avg((run[1] IN {sorted({*STOP_WORDS, *map(str.capitalize, STOP_WORDS)})})::INT) AS stop_ratio
+        avg((run[1] IN {_STOP_WORDS_SQL})::INT) AS stop_ratio
     FROM windows GROUP BY 1
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,

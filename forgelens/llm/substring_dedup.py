@@ -146,7 +146,7 @@ def _refine_in_tasks(pieces: DataFrame, n_pieces: int, depth: int) -> DataFrame:
     """Return the runs of repeated suffixes within the pieces that have no copy."""
 
     def refine(group: pa.Table) -> pa.Table:
-        starts, counts, copies = (group[name].to_numpy() for name in ("start", "suffixes", "copies"))
+        starts, counts, copies = map(np.asarray, group.select(["start", "suffixes", "copies"]))
         _, pointers = sort_suffixes(b"".join(group["bytes"].to_pylist()), depth)
         # Only a piece's own suffixes count. The others run over into the next piece.
         piece = np.repeat(np.arange(len(counts)), counts)

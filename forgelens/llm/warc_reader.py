@@ -22,7 +22,9 @@ from forgelens.llm.warc_format import RECORD_END, Record, as_number, parse_recor
 from forgelens.operators.joins import skew_join
 
 _SEGMENT = "origin string, number bigint, fields map<string, string>, block binary"
-_DECODED = "fields map<string, string>, n_segments int, http_status int, payload binary, status string"
+_DECODED = (
+    "fields map<string, string>, n_segments int, http_status int, payload binary, status string"
+)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,4 +176,5 @@ def _has_digest(payload: bytes, stated: str) -> bool:
     if algorithm not in ("md5", "sha1", "sha256"):
         return True
     digest = hashlib.new(algorithm, payload).digest()
-    return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (digest.hex(), in_base32.rstrip("="))
