@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.scratch import materialize_measured
+from forgelens.scratch import materialize_measured, release
 
 
 def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -23,14 +23,14 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         has_parent.cast("bigint").alias("steps"),
         (~has_parent).alias("at_root"),
     )
-    pending_before = None
-    while True:
-        reached, counts = materialize_measured(reached, pending=F.count_if(~F.col("at_root")))
-        if counts["pending"] in (0, pending_before):
-            break
-        pending_before = counts["pending"]
-        reached = reached.where("at_root").unionByName(_jump(reached))
     at_root = F.col("at_root")
+    pending_before = None
+    reached, counts = materialize_measured(reached, pending=F.count_if(~at_root))
+    while counts["pending"] not in (0, pending_before):
+        finished, pending_before = reached, counts["pending"]
+        further = reached.where(at_root).unionByName(_jump(reached))
+        reached, counts = materialize_measured(further, pending=F.count_if(~at_root))
+        release(finished)
     return reached.select(
         F.col("node").alias(node),
         F.when(at_root, F.col("ancestor")).alias("root"),

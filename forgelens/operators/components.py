@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize, materialize_measured
+from forgelens.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,14 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node that is linked only to itself gets no row.
     """
     contractions: list[DataFrame] = []
-    while True:
-        edges, counts = materialize_measured(_simple(edges), edges=F.count("*"))
-        if not counts["edges"]:
-            break
+    edges, counts = materialize_measured(_simple(edges), edges=F.count("*"))
+    while counts["edges"]:
         # Keeping an order for two passes collapses a star of any size.
         groups = materialize(_first_neighbors(edges, seed=len(contractions) // 2))
         contractions.append(groups)
-        edges = relabel_ends(edges, groups)
+        finished, contracted = edges, _simple(relabel_ends(edges, groups))
+        edges, counts = materialize_measured(contracted, edges=F.count("*"))
+        release(finished)
     return compose_labels(contractions) if contractions else edges.toDF("node", "label")
 
 

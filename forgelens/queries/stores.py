@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+
 from pyspark.sql import SparkSession
 
 from forgelens.jobs.raw_table import import_log
@@ -11,6 +13,8 @@ from forgelens.sources.lake import Lake
 from forgelens.sources.star_files import StarFiles
 from forgelens.sources.warehouse import Warehouse
 
+_scratch_warehouses: list[Warehouse] = []
+
 
 def empty_lake(spark: SparkSession, file_format: str = "parquet") -> Lake:
     """Return a lake that has no days yet."""
@@ -19,7 +23,21 @@ def empty_lake(spark: SparkSession, file_format: str = "parquet") -> Lake:
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """Return a warehouse that has no tables yet."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
+    _scratch_warehouses.append(warehouse)
+    return warehouse
+
+
+@atexit.register
+def drop_scratch_warehouses() -> None:
+    """Take the databases of `empty_warehouse` out of the catalog, which may outlive their folders.
+
+    This happens when Python exits. Call it sooner if you stop a session that has a metastore.
+    """
+    while _scratch_warehouses:
+        warehouse = _scratch_warehouses.pop()
+        if warehouse.spark.sparkContext._jsc is not None:
+            warehouse.spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database} CASCADE")
 
 
 def loaded_warehouse(data: Dataset) -> Warehouse:

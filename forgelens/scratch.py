@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -23,6 +24,7 @@ from forgelens.sources.folders import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,10 +45,14 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
     return _application_folders[key]
 
 
+def _unused_entry(spark: SparkSession, label: str) -> tuple[TemporaryFolder, str]:
+    return _scoped_folder.get() or _application_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in the working folder."""
-    folder = _scoped_folder.get() or _application_folder(spark)
-    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+    folder, name = _unused_entry(spark, label)
+    return f"{folder.path}/{name}"
 
 
 @contextmanager
@@ -77,9 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     only some columns and choose their joins from its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder, name = _unused_entry(spark, "step")
+    rows.write.parquet(f"{folder.path}/{name}")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    _removers[stored] = partial(folder.remove_entry, name)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free copies that `materialize` returned, once nothing will read them again."""
+    for rows in stored:
+        _removers.pop(rows)()
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -6,9 +6,11 @@ import uuid
 from collections.abc import Iterable
 from datetime import date
 
+import pyarrow
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forgelens.functions.json_text import GENEROUS_LIMITS
@@ -20,6 +22,7 @@ READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST", **GENEROUS_LIMITS},
     "csv": {**_CSV_DIALECT, "multiLine": "true"},
+    "text": {"lineSep": "\n"},
 }
 
 # The text formats would otherwise lose microseconds and the spaces at the ends of a name.
@@ -81,6 +84,10 @@ class TemporaryFolder:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove something that was stored in the folder."""
+        self._file_system.delete(self._location.suffix(f"/{name}"), True)
+
 
 def list_days(spark: SparkSession, root: str, day_column: str) -> list[date]:
     """Return the days that have a `day_column=YYYY-MM-DD` folder directly under `root`."""
@@ -131,3 +138,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """Return an empty DataFrame that the optimizer knows to be empty."""
     blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(1).select(*blanks).limit(0)
+
+
+def few_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """Turn a job's bookkeeping into a DataFrame, without starting a Python worker."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(named, to_arrow_schema(schema)), schema)

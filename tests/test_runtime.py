@@ -8,6 +8,7 @@ import pytest
 
 from forgelens import scratch
 from forgelens.concurrency import side_by_side
+from forgelens.queries import stores
 from forgelens.session import apply_defaults
 from tests.builders import Stop
 
@@ -43,6 +44,21 @@ def test_short_lived_scratch_removes_only_what_its_block_stored(spark):
     assert [file.exists() for file in (before, *within)] == [True, False, False]
 
 
+def test_a_released_copy_is_gone_and_others_stay(spark):
+    kept, released = stored_file(spark.range(3)), scratch.materialize(spark.range(3))
+    file = Path(urlparse(released.inputFiles()[0]).path)
+    scratch.release(released)
+    assert (kept.exists(), file.exists()) == (True, False)
+
+
+def test_scratch_databases_leave_the_catalog_and_lasting_ones_stay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stores, "_scratch_warehouses", [])
+    passing = stores.empty_warehouse(spark)
+    stores.drop_scratch_warehouses()
+    assert not spark.catalog.databaseExists(passing.database)
+    assert spark.catalog.databaseExists(warehouse.database)
+
+
 def test_steps_run_at_once_and_keep_their_order(spark):
     meeting = Barrier(2, timeout=30)
     assert side_by_side(spark, [lambda n=n: (meeting.wait(), n)[1] for n in "ab"]) == ["a", "b"]
