@@ -13,54 +13,83 @@ from pyspark.sql import functions as F
 from forgelens.functions.measures import leader
 from forgelens.operators.components import compose_labels, relabel_ends
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize, materialize_measured
+from forgelens.scratch import materialize, materialize_measured, release
 
+# The search has converged when a step adds no more than this to the modularity, which is at most 1.
+TOLERANCE = 0.001
 
-def modular_communities(links: DataFrame, min_gain: float = 0.02, sweeps: int = 2) -> DataFrame:
+
+def modular_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Give a community `label` to each integer `node`, from distinct rows of `node` and `member`.
 
-    Communities are merged, on an ever smaller graph, until all merges in sight would add less
-    than `min_gain` to the modularity. Then, `sweeps` times, every member and every node moves to
-    the community that suits it best.
+    Communities are merged, on an ever smaller graph, until all merges in sight together would add
+    no more than `tolerance` to the modularity. Then members and nodes take turns moving to the
+    community that suits them best, until a sweep adds no more than that either.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     links, counts = materialize_measured(links.select("node", "member"), links=F.count("*"))
     size = max(counts["links"], 1)
+    return _refine(links, _merge(links, size, tolerance), size, tolerance)
+
+
+def _merge(links: DataFrame, size: int, tolerance: float) -> DataFrame:
+    def summed(edges: DataFrame) -> DataFrame:
+        return materialize(edges.groupBy("a", "b").agg(F.sum("links").alias("links")))
+
     alone = links.select("node", F.col("node").alias("label")).distinct()
+    homes, _ = _best_labels(links, "member", alone, size)
     # An edge counts the links from the nodes of community `a` to the members of community `b`.
-    edges = skew_join(links, _best_labels(links, "member", alone, size), "member").select(
-        F.col("node").alias("a"), F.col("label").alias("b"), F.lit(1).alias("links")
-    )
+    ends = F.col("node").alias("a"), F.col("label").alias("b")
+    edges = summed(skew_join(links, homes, "member").select(*ends, F.lit(1).alias("links")))
     contractions: list[DataFrame] = []
     while True:
-        edges = materialize(edges.groupBy("a", "b").agg(F.sum("links").alias("links")))
         merges, outlook = materialize_measured(
             _choose_merges(edges, size, seed=len(contractions)), gain=F.sum("gain_in_sight")
         )
         contractions.append(merges.select("node", "label"))
         # Both partners of a merge report its gain.
-        if (outlook["gain"] or 0) / 2 <= min_gain * size:
-            break
-        edges = relabel_ends(edges, contractions[-1])
+        if (outlook["gain"] or 0) / 2 <= tolerance * size:
+            release(homes, edges)
+            return compose_labels(contractions)
+        finished, edges = edges, summed(relabel_ends(edges, contractions[-1]))
+        release(finished)
 
-    labels = compose_labels(contractions)
-    for _ in range(sweeps):
-        labels = _best_labels(links, "node", _best_labels(links, "member", labels, size), size)
-    return labels
 
-
-def _best_labels(links: DataFrame, side: str, other_labels: DataFrame, size: int) -> DataFrame:
-    """With the other side's labels fixed, all of `side` can pick their best community at once."""
+def _refine(links: DataFrame, labels: DataFrame, size: int, tolerance: float) -> DataFrame:
+    homes, before = _best_labels(links, "member", labels, size)
+    while True:
+        labels, _ = _best_labels(links, "node", homes, size)
+        release(homes)
+        homes, after = _best_labels(links, "member", labels, size)
+        if after - before <= tolerance:
+            release(homes)
+            return labels.select("node", "label")
+        before = after
+        release(labels)
+
+
+def _best_labels(
+    links: DataFrame, side: str, other_labels: DataFrame, size: int
+) -> tuple[DataFrame, float]:
+    """With the other side's labels fixed, all of `side` can pick their best community at once.
+
+    Returns their stored labels and the modularity that these reach.
+    """
     other = "member" if side == "node" else "node"
-    labelled = skew_join(links, other_labels, other)
+    labelled = skew_join(links, other_labels.select(other, "label"), other)
     votes = materialize(labelled.groupBy(side, "label").agg(F.count("*").alias("votes")))
     degrees = votes.groupBy(side).agg(F.sum("votes").alias("degree"))
     volumes = votes.groupBy("label").agg((F.sum("votes") / size).alias("volume"))
     gain = F.col("votes") - F.col("degree") * F.col("volume")
-    return (
+    labels, measured = materialize_measured(
         skew_join(skew_join(votes, volumes, "label"), degrees, side)
         .groupBy(side)
-        .agg(leader("label", by=gain).alias("label"))
+        .agg(leader("label", by=gain).alias("label"), F.max(gain).alias("gain")),
+        gain=F.sum("gain"),
     )
+    release(votes)
+    return labels, (measured["gain"] or 0) / size
 
 
 def _choose_merges(edges: DataFrame, size: int, seed: int) -> DataFrame:

@@ -1,28 +1,33 @@
 """Exact nearest neighbours by Jaccard similarity, without pairing everything that a hub touches.
 
-Items are only ever paired through a member that links few of them. A member that links many, a
-hub, is handled on the next level. There, items with the same hubs form one class, and one item
-stands in for the class, so the hubs link far fewer stand-ins than they did items.
-
-Nothing is lost that way. Of the items that share just the same hubs with a given one, the smallest
-are the most similar, so only the first k + 1 of a class can be anybody's k nearest through them.
+Items are paired outright only through members that link few of them. The other members are hubs,
+and the pairs that share nothing but hubs are found in three steps that lose none of the nearest:
+
+1. Items with the same hubs form a class, for which one item stands in. The smallest items of a
+   class are the most similar to any other, so only its first k + 1 can be anybody's neighbours.
+2. Each class is compared with a few that look alike, which gives every item a k-th best so far.
+3. Other classes are compared with it only if bounds on their overlap let them reach that. A hub's
+   classes are cut into blocks, so a task tests the bounds for two blocks and never a whole hub.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import skew_join
-from forgelens.operators.ranking import top_k
+from forgelens.operators.ranking import row_numbers, top_k
 from forgelens.scratch import materialize, materialize_measured
 
 # A member that links more items than this is a hub. The value changes the cost, never the result.
 HUB_REACH = 256
 
 _PAIR = ("item", "size", "other", "other_size")
+_FACTS = ("size", "hubs", "bits")
+_MINHASHES = 8
+_BITMAPS = 4
 
 
 def nearest_by_overlap(
@@ -33,63 +38,161 @@ def nearest_by_overlap(
     Returns `item`, `other`, `shared`, `similarity` and `rank`, for pairs that share at least
     `min_shared` members. The lesser name wins a tie.
     """
-    links = materialize(links.select("item", "member"))
-    sizes = links.groupBy("item").agg(F.count("*").alias("size"))
-    links = skew_join(links, sizes.where(F.col("size") >= min_shared), "item")
 
-    pairs, hubs = _pair_up(links, min_shared, hub_reach)
-    found = [pairs]
-    while hubs is not None:
-        links = materialize(skew_join(links, hubs, "member", "semi"))
-        pairs, hubs = _pair_up_by_class(links, k, min_shared, hub_reach)
-        found.append(pairs)
-    if len(found) > 1:
-        # A later level no longer sees all members, so the greatest count is the true one.
-        every_level = reduce(DataFrame.unionByName, found)
-        pairs = every_level.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-
-    either = F.col("size") + F.col("other_size") - F.col("shared")
-    scored = pairs.where(F.col("item") != F.col("other")).select(
-        "item", "other", "shared", (F.col("shared") / either).alias("similarity")
-    )
-    return top_k(scored, ["item"], [F.desc("similarity"), "other"], k, "rank")
+    def best(pairs: DataFrame) -> DataFrame:
+        scored = pairs.where((F.col("item") != F.col("other")) & (F.col("shared") >= min_shared))
+        scored = scored.withColumn("similarity", _similarity(F.col("shared")))
+        return top_k(scored, ["item"], [F.desc("similarity"), "other"], k, "rank")
 
+    def improved(known: DataFrame, offers: DataFrame) -> DataFrame:
+        # An offer counts only hubs, so the greatest count of a pair is the true one.
+        both = offers.unionByName(known.select(offers.columns))
+        return best(both.groupBy(*_PAIR).agg(F.max("shared").alias("shared")))
 
-def _pair_up(
-    links: DataFrame, min_shared: int, hub_reach: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Return the pairs that share a member which is no hub, and the hubs if there are any.
-
-    Pairs come in both directions, and their `shared` counts hubs as well. Each item is also paired
-    with itself, once, which is how the items of one class find each other.
-    """
-    reach = F.col("reach")
-    members = links.groupBy("member").agg(F.count("*").alias("reach"))
-    links, extremes = materialize_measured(
-        skew_join(links, members, "member"), least=F.min(reach), most=F.max(reach)
-    )
-    # Where classes did not shrink any hub enough, the smallest hubs have to be paired out.
-    limit = max(hub_reach, 2 * (extremes["least"] or 0))
-    plain = links.where(reach <= limit).select("member", "item", "size")
-    pairs = (
+    links = materialize(links.select("item", "member"))
+    sizes = links.groupBy("item").agg(F.count("*").alias("size"))
+    links = skew_join(links, sizes.where(F.col("size") >= min_shared), "item")
+    is_hub = F.col("reach") > hub_reach
+    links, found = materialize_measured(_with_reach(links), hub_links=F.count_if(is_hub))
+
+    pairs = _plain_pairs(links.where(~is_hub))
+    if found["hub_links"]:
+        classes = HubClasses(links.where(is_hub), k, min_shared, hub_reach)
+        nearest = best(_both_ways(_count_hubs_in(pairs, links.where(is_hub))))
+        nearest = materialize(improved(nearest, classes.offers(classes.alike_pairs())))
+        nearest = improved(nearest, classes.offers(classes.promising_pairs(nearest)))
+    else:
+        nearest = best(_both_ways(pairs))
+    return nearest.drop("size", "other_size")
+
+
+class HubClasses:
+    """The items that have hubs, merged into classes of those that have the same ones."""
+
+    def __init__(self, hub_links: DataFrame, k: int, min_shared: int, block_size: int) -> None:
+        self.k = k
+        self.min_shared = min_shared
+        self.block_size = block_size
+        hashes = [F.xxhash64(F.lit(seed), "member") for seed in range(_MINHASHES)]
+        self.items = materialize(
+            hub_links.groupBy("item", "size")
+            .agg(
+                # A 128-bit fingerprint of the set of hubs, which can be summed up in parts.
+                F.struct(*map(F.bit_xor, hashes[:2])).alias("class"),
+                F.count("*").alias("hubs"),
+                F.array(*map(F.min, hashes)).alias("look"),
+                F.array(*[F.bit_xor(_one_bit(value)) for value in hashes[:_BITMAPS]]).alias("bits"),
+            )
+            .where(F.col("hubs") >= min_shared)
+        )
+        self.smallest = materialize(top_k(self.items, ["class"], ["size", "item"], k + 1, "place"))
+        self.stand_ins = self.smallest.where(F.col("place") == 1).drop("place")
+        own_links = hub_links.select("item", "member").join(self.stand_ins, "item", "semi")
+        self.links = materialize(_with_reach(own_links))
+
+    def alike_pairs(self) -> DataFrame:
+        """Pair each stand-in with itself and the likeliest of its block, in MinHash order."""
+        lined_up = row_numbers(self.stand_ins, [], ["look", "item"], "seat")
+        seated = lined_up.withColumn("block", F.ceil(F.col("seat") / self.block_size))
+        pairs = seated.join(seated.select("block", *_as_other(_FACTS)), "block")
+        order = [F.col("item") != F.col("other"), _similarity(_bitmap_bound()).desc(), "other"]
+        return top_k(pairs, ["item"], order, 2 * self.k + 1, "place")
+
+    def promising_pairs(self, nearest: DataFrame) -> DataFrame:
+        """Pair the stand-ins whose items might get into each other's `nearest` so far.
+
+        With every item's hubs in one order, two items share at most as many as either has left
+        from their first common one (Xiao and others, 2008).
+        """
+        kth_best = nearest.where(F.col("rank") == self.k).select("item", "similarity")
+        floors = (
+            self.items.join(kth_best, "item", "left")
+            .groupBy("class")
+            .agg(F.min(F.coalesce("similarity", F.lit(0.0))).alias("floor"))
+        )
+        blocks = F.ceil(F.col("reach") / self.block_size)
+        entries = materialize(
+            row_numbers(self.links, ["item"], [F.desc("reach"), "member"], "left")
+            .where(F.col("left") >= self.min_shared)
+            .transform(skew_join, self.stand_ins.join(floors, "class"), "item")
+            .drop("class", "look")
+        )
+        own_block = F.pmod(F.xxhash64("item"), blocks)
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        facts = [*_FACTS, "left"]
+        seekers = entries.where(F.col("left") / F.col("size") >= F.col("floor")).select(
+            "member", own_block.alias("row"), every_block.alias("column"), "item", "floor", *facts
+        )
+        sought = entries.select(
+            "member", every_block.alias("row"), own_block.alias("column"), *_as_other(facts)
+        )
+        most = F.least("left", "other_left", _bitmap_bound())
+        return (
+            # A broadcast would leave all blocks to the few tasks that read the small input.
+            seekers.join(sought.hint("merge"), ["member", "row", "column"])
+            .where((most >= self.min_shared) & (_similarity(most) >= F.col("floor")))
+            .select(*_PAIR)
+            .distinct()
+        )
+
+    def offers(self, pairs: DataFrame) -> DataFrame:
+        """Offer each item the best items of the classes that its stand-in is paired with."""
+        names = self.stand_ins.select("item", "class")
+        partners = (
+            _count_hubs_in(pairs.select(*_PAIR, F.lit(0).alias("shared")), self.links)
+            .where(F.col("shared") >= self.min_shared)
+            .join(names, "item")
+            .join(names.toDF("other", "other_class"), "other")
+            .select("class", "other_class", "shared")
+        )
+        offered = self.smallest.select("class", "item", "size")
+        offers = partners.join(offered.toDF("other_class", "other", "other_size"), "other_class")
+        best = top_k(offers, ["class", "shared"], ["other_size", "other"], self.k + 1, "place")
+        return skew_join(self.items, best, "class").select(*_PAIR, "shared")
+
+
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _as_other(facts: Sequence[str]) -> list[Column]:
+    return [F.col("item").alias("other"), *[F.col(name).alias(f"other_{name}") for name in facts]]
+
+
+def _one_bit(value: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), value.bitwiseAND(63).cast("int"))
+
+
+def _bitmap_bound() -> Column:
+    """Each differing bit stands for a hub that only one item has (Sandes and others, 2017)."""
+    own, others = F.col("bits"), F.col("other_bits")
+    differing = [F.bit_count(own[n].bitwiseXOR(others[n])) for n in range(_BITMAPS)]
+    return F.shiftright(F.col("hubs") + F.col("other_hubs") - F.greatest(*differing), 1)
+
+
+def _with_reach(links: DataFrame) -> DataFrame:
+    return skew_join(links, links.groupBy("member").agg(F.count("*").alias("reach")), "member")
+
+
+def _plain_pairs(links: DataFrame) -> DataFrame:
+    """Count the members that two items share, with the smaller item first."""
+    plain = links.select("member", "item", "size")
+    return (
         plain.join(plain.toDF("member", "other", "other_size"), "member")
-        .where(F.struct("size", "item") <= F.struct("other_size", "other"))
+        .where(F.struct("size", "item") < F.struct("other_size", "other"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared"))
     )
-    hubs = None
-    if (extremes["most"] or 0) > limit:
-        hub_links = links.where(reach > limit).select("item", "member")
-        pairs = _count_hubs_in(pairs, hub_links)
-        hubs = hub_links.select("member").distinct()
 
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
     swapped = [F.col(a).alias(b) for a, b in zip(_PAIR[2:] + _PAIR[:2], _PAIR, strict=True)]
-    both_ways = F.array_distinct(F.array(F.struct(*_PAIR), F.struct(*swapped)))
-    return pairs.where(F.col("shared") >= min_shared).select(F.inline(both_ways), "shared"), hubs
+    return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*swapped))), "shared")
 
 
 def _count_hubs_in(pairs: DataFrame, hub_links: DataFrame) -> DataFrame:
-    """Add the shared hubs to each pair, by looking up those of its smaller item in the other."""
+    """Add the shared hubs to each pair, by looking up those of its first item in the other."""
+    hub_links = hub_links.select("item", "member")
     matches = pairs.join(hub_links, "item").join(
         hub_links.toDF("other", "member"), ["other", "member"], "semi"
     )
@@ -98,30 +201,3 @@ def _count_hubs_in(pairs: DataFrame, hub_links: DataFrame) -> DataFrame:
         .groupBy(*_PAIR)
         .agg(F.sum("shared").alias("shared"))
     )
-
-
-def _pair_up_by_class(
-    links: DataFrame, k: int, min_shared: int, hub_reach: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Pair classes of items with equal members, and offer each item the best of every partner."""
-    # A 128-bit fingerprint of the set of members, which can be summed up in parts.
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in (0, 1)])
-    items = materialize(
-        links.groupBy("item", "size")
-        .agg(fingerprint.alias("class"), F.count("*").alias("members"))
-        .where(F.col("members") >= min_shared)
-        .drop("members")
-    )
-    smallest = materialize(top_k(items, ["class"], ["size", "item"], k + 1, "place"))
-    stand_ins = smallest.where(F.col("place") == 1).select("item", "class")
-
-    pairs, hubs = _pair_up(links.join(stand_ins, "item", "semi"), min_shared, hub_reach)
-    partners = (
-        pairs.join(stand_ins, "item")
-        .join(stand_ins.toDF("other", "other_class"), "other")
-        .select("class", "other_class", "shared")
-    )
-    offered = smallest.select("class", "item", "size").toDF("other_class", "other", "other_size")
-    offers = partners.join(offered, "other_class")
-    best = top_k(offers, ["class", "shared"], ["other_size", "other"], k + 1, "place")
-    return skew_join(items, best, "class").select(*_PAIR, "shared"), hubs

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.functions.events import PULL, PUSH
 from forgelens.operators.centrality import bipartite_pagerank
-from forgelens.operators.communities import modular_communities
+from forgelens.operators.communities import TOLERANCE, modular_communities
 from forgelens.operators.components import connected_components
 from forgelens.operators.joins import skew_join
 from forgelens.operators.neighbors import nearest_by_overlap
+from forgelens.operators.ranking import row_numbers
 from forgelens.plans.flatten import filter_event_types
 from forgelens.plans.staging import by_humans, usable_rows
 from forgelens.scratch import materialize
@@ -56,18 +57,17 @@ def collaboration_components(links: DataFrame) -> DataFrame:
     return _name_groups(repos, connected_components(edges), "component")
 
 
-def repo_communities(links: DataFrame) -> DataFrame:
+def repo_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Divide repositories into communities that share more contributors than chance would give."""
     repos, visits = _numbered(links)
-    return _name_groups(repos, modular_communities(visits), "community")
+    return _name_groups(repos, modular_communities(visits, tolerance), "community")
 
 
 def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each repository an integer `node`, and restate the links as `node` and `member`."""
+    """Number the repositories in name order, and restate the links as `node` and `member`."""
     links = materialize(links)
-    repos = materialize(
-        links.select("repo_name").distinct().withColumn("node", F.monotonically_increasing_id())
-    )
+    names = links.select("repo_name").distinct()
+    repos = materialize(row_numbers(names, [], ["repo_name"], "node"))
     visits = links.join(repos, "repo_name").select("node", F.col("actor_login").alias("member"))
     return repos, visits
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.operators.communities import TOLERANCE
 from forgelens.plans import network
 from forgelens.queries.common_sql import with_common
 from forgelens.sources.dataset import Dataset
@@ -60,6 +61,6 @@ def collaboration_components(spark: SparkSession, folder: str) -> DataFrame:
     return network.collaboration_components(network.code_links(Dataset(spark, folder).raw_events()))
 
 
-def repo_communities(spark: SparkSession, folder: str) -> DataFrame:
+def repo_communities(spark: SparkSession, folder: str, tolerance: float = TOLERANCE) -> DataFrame:
     """Divide the ecosystems into communities of repositories that share many contributors."""
-    return network.repo_communities(_links(spark, folder))
+    return network.repo_communities(_links(spark, folder), tolerance)

@@ -1,13 +1,14 @@
 """Graph analyses against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
 from forgelens.operators.ancestry import trace_roots
 from forgelens.operators.centrality import bipartite_pagerank
-from forgelens.operators.neighbors import nearest_by_overlap
+from forgelens.operators.neighbors import HubClasses, nearest_by_overlap
 from forgelens.plans import network
 from forgelens.queries import network as queries
 from forgelens.queries.common_sql import with_common
@@ -61,11 +62,7 @@ def modularity(links, community):
     return gain / len(links)
 
 
-@pytest.mark.parametrize(
-    ("seed", "min_shared", "hub_reach"), [(0, 2, 1000), (1, 2, 12), (2, 1, 6), (3, 3, 3)]
-)
-def test_nearest_neighbours_are_exact_however_hubs_are_drawn(spark, seed, min_shared, hub_reach):
-    links = skewed_links(seed)
+def assert_nearest_are_exact(spark, links, min_shared, hub_reach):
     members = grouped(links)
     expected = []
     for item, own in members.items():
@@ -80,6 +77,29 @@ def test_nearest_neighbours_are_exact_however_hubs_are_drawn(spark, seed, min_sh
     assert values(found, "item", "rank", "other", "shared", "similarity") == sorted(expected)
 
 
+@pytest.mark.parametrize(
+    ("seed", "min_shared", "hub_reach"), [(0, 2, 1000), (1, 2, 12), (2, 1, 6), (3, 3, 3)]
+)
+def test_nearest_neighbours_are_exact_however_hubs_are_drawn(spark, seed, min_shared, hub_reach):
+    assert_nearest_are_exact(spark, skewed_links(seed), min_shared, hub_reach)
+
+
+def test_the_pairs_of_overlapping_hubs_are_pruned_block_by_block(spark, monkeypatch):
+    def watched(*arguments):
+        searches.append(search(*arguments))
+        return searches[-1]
+
+    draw = random.Random(6)
+    links = {(f"r{r}", f"p{p}") for r in range(800) for p in range(20) if draw.random() < 0.5}
+    search, searches = HubClasses.promising_pairs, []
+    monkeypatch.setattr(HubClasses, "promising_pairs", watched)
+    assert_nearest_are_exact(spark, links, min_shared=2, hub_reach=64)
+    (candidates,) = searches
+    assert candidates.count() < 0.1 * 800**2
+    plan = candidates._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[member#\d+, row#\w+, column#\w+\]", plan)
+
+
 @pytest.mark.parametrize(("iterations", "edges_per_task"), [(1, 1000), (5, 4), (6, 1000)])
 def test_pagerank_matches_the_plain_iteration(spark, iterations, edges_per_task):
     links = skewed_links(4)
@@ -125,6 +145,17 @@ def test_planted_communities_are_found_although_strays_connect_them(spark):
     assert values(found, "repo_name", "community", "community_repos") == expected
 
 
+def test_communities_do_not_depend_on_the_partitioning(spark):
+    def communities(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        found = network.repo_communities(frame(session, skewed_links(7), LINKS))
+        return values(found, "repo_name", "community")
+
+    assert communities(2) == communities(7)
+
+
 def test_communities_divide_the_large_component(spark, medium):
     links = human_links(medium)
     community = dict(values(queries.repo_communities(spark, medium), "repo_name", "community"))
