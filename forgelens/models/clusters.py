@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.concurrency import side_by_side
@@ -16,12 +16,12 @@ from forgelens.functions.events import MIN_ACTIVITY, TRACKED_TYPES
 from forgelens.functions.measures import histogram, peak_position, shares
 from forgelens.functions.repos import clean_topics
 from forgelens.functions.times import utc_hour
+from forgelens.operators.joins import skew_join
+from forgelens.operators.ranking import row_numbers
 from forgelens.plans.staging import by_humans, distinct_events
+from forgelens.schemas import struct
 from forgelens.scratch import materialize_measured
 
-# Topics are hashed into this many dimensions, which bounds the model however many tags there are.
-TOPIC_DIMENSIONS = 2**15
-
 
 def assign_clusters(points: DataFrame, k: int, starts: int = 1, seed: int = 0) -> DataFrame:
     """Replace the vector column `features` with a `cluster` from 0 to `k` - 1.
@@ -40,15 +40,37 @@ def assign_clusters(points: DataFrame, k: int, starts: int = 1, seed: int = 0) -
 
 
 def topic_clusters(metadata: DataFrame, k: int = 12, seed: int = 0) -> DataFrame:
-    """Group the repositories that have topics into themes. Each is a unit vector over its tags."""
-    tagged = (
-        metadata.select("repo_id", clean_topics().alias("tags"))
-        .withColumn("topic_count", F.size("tags"))
-        .where(F.col("topic_count") > 0)
+    """Group the repositories that have topics into themes.
+
+    Each is a sparse unit vector, with a place of its own for every topic of the listing.
+    """
+    tags = metadata.select("repo_id", F.explode(clean_topics()).alias("topic"))
+    vocabulary, counts = materialize_measured(
+        row_numbers(tags.select("topic").distinct(), [], ["topic"], "place"), topics=F.count("*")
+    )
+    points = (
+        skew_join(tags, vocabulary, "topic")
+        .groupBy("repo_id")
+        .agg(F.sort_array(F.collect_set(F.col("place") - 1)).alias("places"))
+        .select(
+            "repo_id",
+            F.size("places").alias("topic_count"),
+            _unit_vector(F.col("places"), counts["topics"]).alias("features"),
+        )
+    )
+    return assign_clusters(points, k, 3, seed)
+
+
+def _unit_vector(places: Column, size: int) -> Column:
+    """No built-in function makes a sparse vector, but Spark can read one from its fields."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        places.alias("indices"),
+        F.array_repeat(1 / F.sqrt(F.size(places)), F.size(places)).alias("values"),
     )
-    hashed = HashingTF(inputCol="tags", outputCol="hits", numFeatures=TOPIC_DIMENSIONS)
-    points = Normalizer(inputCol="hits", outputCol="features").transform(hashed.transform(tagged))
-    return assign_clusters(points.select("repo_id", "topic_count", "features"), k, 3, seed)
+    text = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(text, struct(vector=VectorUDT()))["vector"]
 
 
 def timezone_clusters(

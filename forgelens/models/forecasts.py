@@ -6,50 +6,67 @@ from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.accounts import CONTRIBUTOR_TYPES, NAME_RULE, BotRule
 from forgelens.functions.events import MIN_ACTIVITY
-from forgelens.functions.measures import histogram
+from forgelens.functions.measures import total
 from forgelens.functions.times import utc_day
-from forgelens.operators.ranking import top_k
 from forgelens.plans.staging import distinct_events
 from forgelens.scratch import materialize_measured
 
-# How many single weeks the repository model looks back on, and how many past weeks it learns from.
+# The latest weeks are features one by one. All earlier ones enter through the long-run rate.
 LAG_WEEKS = 4
-TRAINING_WEEKS = 4
-MIN_TRAINING_REPOS = 30
-# How many of the latest days with the same weekday make the daily forecast.
-SEASONAL_DAYS = 5
+# The regression is held back as much as this many examples would, were they all at that rate.
+PRIOR_EXAMPLES = 5
+# In the daily forecast, a day weighs this much of the one a week after it.
+WEEKLY_DECAY = 0.75
 
 
-def _weekly_history(raw: DataFrame, origin: date) -> DataFrame:
-    """Count each name's events in `weeks`: the forecast week first, then backwards from it."""
-    weeks_back = F.col("weeks_back")
+def _repo_weeks(raw: DataFrame, origin: date, min_activity: int) -> DataFrame:
+    """Describe each name's weeks by what was known as they began, once the name was active.
+
+    `weeks_back` is 0 for the week from `origin`. `usual` is the long-run rate, on a log scale.
+    """
+    weeks_back, events, before = F.col("weeks_back"), F.col("events"), F.col("before")
+    in_order = Window.partitionBy("repo_name").orderBy(weeks_back.desc())
+    lags = [F.lag(events, lag, 0).over(in_order) for lag in range(1, LAG_WEEKS + 1)]
+    age = F.col("first_week") - weeks_back
+    usual = F.log1p(before / age)
+    latest = [F.col("lags")[lag] for lag in range(LAG_WEEKS)]
+    rates = [*latest, sum(latest) / F.least(age, F.lit(LAG_WEEKS))]
+    features = F.array(*[F.log1p(rate) - usual for rate in rates], usual, F.log1p(age))
     return (
         distinct_events(raw, "repo_name")
-        .withColumn("weeks_back", F.ceil(F.datediff(F.lit(origin), utc_day()) / 7))
+        .groupBy("repo_name", F.ceil(F.datediff(F.lit(origin), utc_day()) / 7).alias("weeks_back"))
+        .agg(F.count("*").alias("events"))
         .groupBy("repo_name")
         .agg(
-            histogram(weeks_back, range(1 + TRAINING_WEEKS + LAG_WEEKS)).alias("weeks"),
-            F.count_if(weeks_back > 0).alias("history_events"),
-            F.max(weeks_back).alias("age_weeks"),
+            F.map_from_entries(F.collect_list(F.struct(weeks_back, events))).alias("by_week"),
+            F.max(weeks_back).alias("first_week"),
+            total(events, where=weeks_back > 0).alias("history"),
+        )
+        .where(F.col("history") > min_activity)
+        .select("repo_name", "first_week", _every_week().alias("weeks_back", "events"))
+        .withColumns({"lags": F.array(*lags), "before": F.sum(events).over(in_order) - events})
+        .where(before > min_activity)
+        .select(
+            "repo_name",
+            weeks_back,
+            events,
+            latest[0].alias("last_week_events"),
+            usual.alias("usual"),
+            features.alias("features"),
         )
     )
 
 
-def _events_before(week: int) -> Column:
-    return F.col("history_events") - sum(F.col("weeks")[later] for later in range(1, week + 1))
-
-
-def _features(week: int) -> Column:
-    """Describe a repository, on a log scale, by what was known when `weeks[week]` began."""
-    lags = [F.col("weeks")[week + lag] for lag in range(1, LAG_WEEKS + 1)]
-    age = F.col("age_weeks") - week
-    known = [*lags, sum(lags) / F.least(age, F.lit(LAG_WEEKS)), _events_before(week) / age, age]
-    return array_to_vector(F.array(*map(F.log1p, known)))
+def _every_week() -> Column:
+    weeks = F.sequence(F.lit(0), "first_week")
+    return F.posexplode(
+        F.transform(weeks, lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0)))
+    )
 
 
 def repo_activity_forecast(
@@ -57,34 +74,26 @@ def repo_activity_forecast(
 ) -> DataFrame:
     """Forecast each active repository's events in the seven days from `origin`.
 
-    One linear model, shared by all repositories, learns from the weeks before `origin` how far a
-    week follows the latest ones and how far it returns to the long-run rate. With too few
-    repositories to learn from, the long-run rate is the forecast.
+    One ridge regression learns, from every earlier week of every active repository, how far a week
+    departs from the long-run rate. Where there is no such week, that rate is the forecast.
     """
-    repos, counts = materialize_measured(
-        _weekly_history(raw, origin).where(F.col("history_events") > min_activity),
-        trainable=F.count_if(_events_before(1) > min_activity),
+    is_past = F.col("weeks_back") > 0
+    weeks, counts = materialize_measured(
+        _repo_weeks(raw, origin, min_activity), examples=F.count_if(is_past)
     )
-    if counts["trainable"] >= MIN_TRAINING_REPOS:
-        examples = [
-            F.when(
-                _events_before(week) > min_activity,
-                F.struct(
-                    _features(week).alias("features"), F.log1p(F.col("weeks")[week]).alias("label")
-                ),
-            )
-            for week in range(1, TRAINING_WEEKS + 1)
-        ]
-        training = repos.select(F.inline(F.array(*examples))).where(F.col("label").isNotNull())
-        model = LinearRegression(solver="normal", regParam=0.001).fit(training)
-        repos = model.transform(repos.withColumn("features", _features(0)))
-        forecast = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    weeks = weeks.withColumn("features", array_to_vector("features"))
+    coming = weeks.where(~is_past)
+    if counts["examples"]:
+        examples = weeks.where(is_past).withColumn("label", F.log1p("events") - F.col("usual"))
+        ridge = LinearRegression(regParam=PRIOR_EXAMPLES / counts["examples"])
+        coming = ridge.fit(examples).transform(coming)
     else:
-        forecast = F.col("history_events") / F.col("age_weeks")
-    return repos.select(
+        coming = coming.withColumn("prediction", F.lit(0.0))
+    forecast = F.greatest(F.expm1(F.col("usual") + F.col("prediction")), F.lit(0.0))
+    return coming.select(
         "repo_name",
-        F.col("weeks")[1].alias("last_week_events"),
-        F.col("weeks")[0].alias("actual_events"),
+        "last_week_events",
+        F.col("events").alias("actual_events"),
         forecast.alias("forecast_events"),
     )
 
@@ -92,8 +101,8 @@ def repo_activity_forecast(
 def daily_volume_forecast(raw: DataFrame, origin: date, rule: BotRule = NAME_RULE) -> DataFrame:
     """Forecast the human and the bot events of each of the seven days from `origin`.
 
-    The forecast is the median of the latest earlier days with the same weekday. That keeps the
-    weekend dip, and a day whose load failed does not drag it down.
+    The forecast is the median of all earlier days with the same weekday, weighted by recency. That
+    keeps the weekend dip, and a day whose load failed does not drag it down.
     """
     slot = ["contributor_type", "weekday"]
     is_past = F.col("day") < origin
@@ -103,14 +112,17 @@ def daily_volume_forecast(raw: DataFrame, origin: date, rule: BotRule = NAME_RUL
         .agg(F.count("*").alias("events"))
         .where(F.col("day") < origin + timedelta(7))
         .withColumn("weekday", F.pmod(F.datediff("day", F.lit(origin)), F.lit(7)))
-        .withColumn("past", is_past)
     )
+    latest = F.max(F.when(is_past, F.col("day"))).over(Window.partitionBy(slot))
+    # The percentile takes whole weights, and rounding up leaves every day some.
+    weight = F.ceil(1e6 * F.pow(F.lit(WEEKLY_DECAY), F.datediff(latest, "day") / 7))
+    past_events = F.when(is_past, F.col("events"))
     figures = (
-        top_k(daily, [*slot, "past"], [F.desc("day")], SEASONAL_DAYS, "recency")
+        daily.withColumn("weight", F.greatest(weight, F.lit(1)))
         .groupBy(slot)
         .agg(
             F.sum(F.when(~is_past, F.col("events"))).alias("actual_events"),
-            F.median(F.when(is_past, F.col("events"))).alias("forecast_events"),
+            F.percentile(past_events, 0.5, F.col("weight")).alias("forecast_events"),
         )
     )
     week = raw.sparkSession.range(7, numPartitions=1).select(

@@ -1,41 +1,33 @@
 """Repository recommendations from who works where, and on which topics.
 
-A repository's score for a person is the greater of two estimates of the chance that they go there:
+A repository belongs to several circles: each of its topics, the community of repositories that
+share their people with it, and one that holds all. Communities are learned from every link between
+a person and a repository, without ever pairing repositories.
 
-* co-work: the share of the people on each of their repositories who also work on this one, averaged
-  over their repositories. Each repository votes for its nearest neighbours.
-* interest: the best product, over its topics, of the topic's share in the person's work and the
-  repository's share in the topic's contributors. A catch-all topic holds every repository.
-
-The best scores are found without scoring every pair. A repository can only make the list as a
-neighbour, or as one of the first untouched repositories of some topic.
+A repository's score for a person is the best product, over its circles, of the circle's share in
+the person's work and the repository's share in the circle's contributors. The best scores are
+found without scoring every pair, since only a circle's first untouched repositories can have one.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.concurrency import side_by_side
 from forgelens.functions.accounts import NAME_RULE, BotRule
 from forgelens.functions.events import MIN_ACTIVITY
 from forgelens.functions.measures import leader
 from forgelens.functions.repos import clean_topics
+from forgelens.operators.communities import modular_communities
 from forgelens.operators.joins import skew_join
-from forgelens.operators.neighbors import nearest_by_overlap
 from forgelens.operators.ranking import row_numbers, top_k
 from forgelens.plans.network import human_work
 from forgelens.plans.staging import distinct_events, having
 from forgelens.scratch import materialize, materialize_all
 
-NEIGHBORS = 20
-# Shares of co-workers are taken as if this many more people had stayed away, which damps those
-# that rest on very few people.
-CO_WORK_DAMPING = 5
-# No cleaned topic is empty, so this cannot clash with a real one.
+# No cleaned topic is empty or starts with a space, so these cannot clash with a real one.
 _CATCH_ALL = ""
+_COMMUNITY = " community "
 
 _PAIR = ["actor_login", "repo_id"]
 
@@ -53,16 +45,8 @@ def recommend_repos(
         human_work(raw, rule).select(*_PAIR, "repo_name").distinct(),
     )
     touched = materialize(_touched(visits, active))
-    crowds = touched.groupBy("repo_id").agg(F.count("*").alias("crowd"))
-    by_co_work, by_interest = side_by_side(
-        raw.sparkSession,
-        [
-            partial(_co_work_scores, touched, crowds, active),
-            partial(_interest_scores, touched, crowds, active, metadata, k),
-        ],
-    )
     scored = (
-        by_co_work.unionByName(by_interest)
+        _circle_scores(touched, active, _circles(touched, metadata), k)
         .unionByName(touched.select(_PAIR), allowMissingColumns=True)
         .groupBy(_PAIR)
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("untouched"))
@@ -105,49 +89,40 @@ def _touched(visits: DataFrame, active: DataFrame) -> DataFrame:
     return skew_join(pairs, breadths, "actor_login")
 
 
-def _co_work_scores(touched: DataFrame, crowds: DataFrame, active: DataFrame) -> DataFrame:
-    """Score, for each person, the active neighbours of their repositories."""
-    share = F.col("shared") / (F.col("crowd") + CO_WORK_DAMPING)
-    neighbors = (
-        nearest_by_overlap(touched.select(_PAIR).toDF("member", "item"), NEIGHBORS)
-        .join(crowds.withColumnRenamed("repo_id", "item"), "item")
-        .select("item", F.col("other").alias("repo_id"), share.alias("share"))
-        .join(active, "repo_id", "semi")
-    )
-    return (
-        skew_join(touched.withColumnRenamed("repo_id", "item"), neighbors, "item")
-        .groupBy(_PAIR)
-        .agg(F.sum(F.col("share") / F.col("breadth")).alias("score"))
+def _circles(touched: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Return each repository's `topics` and the name of its `community`."""
+    communities = modular_communities(touched.select(_PAIR).toDF("member", "node")).select(
+        F.col("node").alias("repo_id"), F.concat(F.lit(_COMMUNITY), "label").alias("community")
     )
+    listing = metadata.select("repo_id", clean_topics().alias("topics"))
+    return materialize(listing.join(communities, "repo_id", "full"))
 
 
-def _interest_scores(
-    touched: DataFrame, crowds: DataFrame, active: DataFrame, metadata: DataFrame, k: int
-) -> DataFrame:
-    """Score, for each topic of each person, enough of its leaders to leave `k` untouched ones."""
-    listing = metadata.select("repo_id", clean_topics().alias("topics"))
+def _circle_scores(touched: DataFrame, active: DataFrame, circles: DataFrame, k: int) -> DataFrame:
+    """Score, for each circle of each person, enough of its leaders to leave `k` untouched ones."""
 
-    def by_topic(rows: DataFrame) -> DataFrame:
-        topics = F.array_append(F.coalesce("topics", F.array()), _CATCH_ALL)
-        tagged = rows.join(listing, "repo_id", "left")
-        return tagged.select(*rows.columns, F.explode(topics).alias("topic"))
+    def by_circle(rows: DataFrame) -> DataFrame:
+        own = F.concat(F.coalesce("topics", F.array()), F.array("community", F.lit(_CATCH_ALL)))
+        tagged = rows.join(circles, "repo_id", "left")
+        return tagged.select(*rows.columns, F.explode(F.array_compact(own)).alias("circle"))
 
+    crowds = touched.groupBy("repo_id").agg(F.count("*").alias("crowd"))
     # One more than the true count, so that a repository that only bots work on has a place too.
     entries = active.join(crowds, "repo_id", "left").select(
         "repo_id", (F.coalesce("crowd", F.lit(0)) + 1).alias("crowd")
     )
-    placed = row_numbers(by_topic(entries), ["topic"], [F.desc("crowd"), "repo_id"], "place")
-    volumes = placed.groupBy("topic").agg(F.sum("crowd").alias("volume"))
-    standings = skew_join(placed, volumes, "topic").withColumn("page", F.ceil(F.col("place") / k))
+    placed = row_numbers(by_circle(entries), ["circle"], [F.desc("crowd"), "repo_id"], "place")
+    volumes = placed.groupBy("circle").agg(F.sum("crowd").alias("volume"))
+    standings = skew_join(placed, volumes, "circle").withColumn("page", F.ceil(F.col("place") / k))
 
     depth = F.col("own_repos") + k
     score = (F.col("own_repos") / F.col("breadth")) * (F.col("crowd") / F.col("volume"))
     return (
-        by_topic(touched)
-        .groupBy("actor_login", "breadth", "topic")
+        by_circle(touched)
+        .groupBy("actor_login", "breadth", "circle")
         .agg(F.count("*").alias("own_repos"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / k))))
-        .transform(skew_join, standings, ["topic", "page"])
+        .transform(skew_join, standings, ["circle", "page"])
         .where(F.col("place") <= depth)
         .select(*_PAIR, score.alias("score"))
     )

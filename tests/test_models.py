@@ -1,6 +1,7 @@
 """Learned analyses, judged on data that they did not learn from."""
 
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import numpy
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelens.days import midnight
 from forgelens.models.bot_detector import bot_probabilities
-from forgelens.models.clusters import contributor_segments
+from forgelens.models.clusters import contributor_segments, topic_clusters
 from forgelens.models.forecasts import daily_volume_forecast, repo_activity_forecast
 from forgelens.models.recommender import recommend_repos
 from forgelens.queries import learning
@@ -86,6 +87,12 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert values(contributor_segments(rows), "cluster") == [0, 0]
 
 
+def test_every_topic_has_a_place_of_its_own(spark):
+    # Feature hashing into 32,768 places would put these two in one.
+    rows = [{"repo_id": 1, "topics": ["audio-framework"]}, {"repo_id": 2, "topics": ["kelp-kit"]}]
+    assert values(topic_clusters(frame(spark, rows, REPO_METADATA)), "cluster") == [0, 1]
+
+
 def test_the_bot_detector_ranks_held_out_bots_above_people(spark, large):
     held_out = learning.bot_behavior_model(spark, large).where("split = 'test'").toPandas()
     bots, people = (held_out.bot_probability[held_out.is_bot == flag] for flag in (True, False))
@@ -131,6 +138,25 @@ def test_the_repository_forecast_covers_every_active_name_of_a_messy_log(spark,
     assert_same_rows(found.drop("forecast_events"), exact(statement, messy))
 
 
+@pytest.mark.parametrize("repos", [3, 29, 30])
+def test_the_repository_forecast_learns_a_decline_at_any_size(spark, repos):
+    rows = [row for n in range(repos) for row in events(24, "2024-01-01", repo_name=f"r{n}")]
+    forecasts = values(repo_activity_forecast(frame(spark, rows), ORIGIN), "forecast_events")
+    # The long-run rate is two events a week.
+    assert len(forecasts) == repos and max(forecasts) < 0.3
+
+
+def test_without_a_past_week_to_learn_from_the_rate_is_the_forecast(spark):
+    found = repo_activity_forecast(frame(spark, events(12, march(20))), ORIGIN)
+    assert values(found, "forecast_events") == [pytest.approx(12)]
+
+
+def test_old_days_weigh_in_on_the_daily_forecast(spark):
+    volumes = [9, 1, 1, 9, 1] + [9] * 10
+    rows = [r for back, n in enumerate(volumes, 1) for r in events(n, ORIGIN - timedelta(7 * back))]
+    assert values(daily_volume_forecast(frame(spark, rows), ORIGIN), "forecast_events")[-1] == 9
+
+
 def test_the_daily_forecast_beats_the_long_run_mean(spark, large):
     statement = "SELECT day::TEXT AS day, contributor_type, count(*) AS n FROM signed GROUP BY ALL"
     daily = exact(statement, large).to_pandas()
@@ -187,6 +213,16 @@ def test_recommendations_are_active_untouched_and_ranked(request, spark, dataset
     assert dataset == "messy" or len(offers) == 10 * len(touched)
 
 
+def test_a_weak_link_counts_however_many_inactive_repositories_are_closer(spark):
+    def work(people, numbers, count=1):
+        repos = [{"repo_name": f"r{n}", "repo_id": n} for n in numbers] * count
+        return [event(actor_login=person, **repo) for person in people for repo in repos]
+
+    rows = work("abc", range(30)) + work("b", [50], 11) + work("stuvwxyz", range(60, 70), 2)
+    offers = recommend_repos(frame(spark, rows), frame(spark, [], REPO_METADATA), k=1)
+    assert values(offers.where("actor_login = 'a'"), "repo_id") == [50]
+
+
 def test_a_reused_name_is_recommended_under_its_latest_id(spark):
     rows = [row for day in (1, 2, 3) for row in events(11, march(day), repo_id=day)]
     rows.append(event(actor_login="tom", repo_name="tom/toy", repo_id=9))
