@@ -34,7 +34,7 @@ def merge_spans(
 
     The spans should already be summaries of slots, so that the calendar bounds their number.
     """
-    in_order = Window.partitionBy(*keys).orderBy("first_at")
+    in_order = Window.partitionBy(*keys).orderBy("first_at", "last_at")
     pause = micros_between(F.lag("last_at").over(in_order), "first_at")
     return (
         spans.withColumn("_breaks", pause > micros(gap))

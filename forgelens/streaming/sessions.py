@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,16 @@ DAY_PIECES = TableSpec(
     "event_date",
     ("near_midnight",),
 )
-MIDNIGHT_SESSIONS = TableSpec("midnight_sessions", struct(_SESSION, end_date=DATE), "end_date")
+# The pieces around the midnight after `eve`, joined up. One that touches `whole_days` goes on.
+NIGHT_SESSIONS = TableSpec("night_sessions", struct(_SESSION, whole_days=BIGINT, eve=DATE), "eve")
 
 
 class ContributorSessions(BatchwiseJob):
     """Stores each login's runs of events that lie at most `gap` apart.
 
     A batch recomputes the pieces of the days it touches. Most of them are whole sessions. The few
-    near midnight are then joined up, so a session of any length is revised without its old events.
+    near midnight are joined to those of the next or previous day, and no other day is read. A
+    session that outlasts a whole day is stored night by night, and chained when it is read.
     """
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
@@ -46,7 +48,7 @@ class ContributorSessions(BatchwiseJob):
         super().__init__(warehouse.spark)
         self.events = warehouse.table(seen_events("session_events"))
         self.pieces = warehouse.table(DAY_PIECES)
-        self.joined = warehouse.table(MIDNIGHT_SESSIONS)
+        self.nights = warehouse.table(NIGHT_SESSIONS)
         self.gap = gap
 
     def apply(self, batch: DataFrame) -> None:
@@ -54,16 +56,25 @@ class ContributorSessions(BatchwiseJob):
         if not touched:
             return
         self.pieces.replace_days(self._cut_at_midnight(self.events.read(touched)), touched)
-        loose_ends = self.pieces.read().where("near_midnight")
-        joined = merge_spans(loose_ends, ["actor_login"], self.gap, _AMOUNTS)
-        # A session that had ended on the eve of a touched day may now end later.
-        since = widen(touched, before=1)[0]
-        end_days = [day for day in self.pieces.days() if day >= since]
-        self.joined.replace_days(joined.withColumn("end_date", utc_day("last_at")), end_days)
+        loose_ends = self.pieces.read(widen(touched, before=1, after=1)).where("near_midnight")
+        self.nights.replace_days(self._join_at_midnight(loose_ends), widen(touched, before=1))
 
     def read(self) -> DataFrame:
-        whole = self.pieces.read().where("NOT near_midnight").select(_SESSION.names)
-        return whole.unionByName(self.joined.read().drop("end_date"))
+        nights, goes_on = self.nights.read(), F.col("whole_days") > 0
+        return (
+            merge_spans(nights.where(goes_on), ["actor_login"], self.gap, _AMOUNTS)
+            .unionByName(nights.where(~goes_on).select(_SESSION.names))
+            .unionByName(self.pieces.read().where("NOT near_midnight").select(_SESSION.names))
+        )
+
+    def _with_reach(self, pieces: DataFrame) -> DataFrame:
+        """Add whether a piece is within the gap of the day before, and of the day after."""
+        open_from = F.timestamp_micros(F.unix_micros("first_at") - micros(self.gap))
+        open_until = F.timestamp_micros(F.unix_micros("last_at") + micros(self.gap))
+        day = F.col("event_date")
+        return pieces.withColumns(
+            {"early": utc_day(open_from) < day, "late": utc_day(open_until) > day}
+        )
 
     def _cut_at_midnight(self, events: DataFrame) -> DataFrame:
         # Events within one gap-long slot always share a session, so each slot is totalled first.
@@ -73,7 +84,17 @@ class ContributorSessions(BatchwiseJob):
             F.count("*").alias("events"),
             count_type(PUSH).alias("pushes"),
         )
-        open_from = F.timestamp_micros(F.unix_micros("first_at") - micros(self.gap))
-        open_until = F.timestamp_micros(F.unix_micros("last_at") + micros(self.gap))
         pieces = merge_spans(slots, ["actor_login", "event_date"], self.gap, _AMOUNTS)
-        return pieces.withColumn("near_midnight", utc_day(open_from) != utc_day(open_until))
+        return self._with_reach(pieces).withColumn("near_midnight", F.col("early") | F.col("late"))
+
+    def _join_at_midnight(self, loose_ends: DataFrame) -> DataFrame:
+        """A piece that fills its day counts in the night before, and leaves a mark in the next."""
+        day, all_day = F.col("event_date"), F.col("early") & F.col("late")
+        calendar_start = F.lit(str(date.min)).cast("date")
+        eve = F.when(F.col("early") & (day > calendar_start), F.date_sub(day, 1)).otherwise(day)
+        pieces = self._with_reach(loose_ends).withColumn("whole_days", all_day.cast("bigint"))
+        marks = pieces.where(all_day).withColumns(
+            {"eve": day, "first_at": F.col("last_at"), **dict.fromkeys(_AMOUNTS, F.lit(0))}
+        )
+        spans = pieces.withColumn("eve", eve).unionByName(marks)
+        return merge_spans(spans, ["actor_login", "eve"], self.gap, [*_AMOUNTS, "whole_days"])

@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, repeats and failures."""
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -76,6 +77,20 @@ def test_a_late_event_joins_two_sessions_across_midnight(spark, warehouse):
     assert values(job.read(), "events") == [3]
 
 
+def test_a_session_of_many_days_grows_without_its_early_pieces(spark, warehouse, tmp_path):
+    job = ContributorSessions(warehouse)
+    beats = [event(at("2024-03-01 12:00") + timedelta(minutes=30 * n)) for n in range(48 * 6)]
+    job.apply(frame(spark, beats[:200] + beats[201:]))
+    assert values(job.read(), "events") == [87, 200]
+    # Reading this made-up file would fail the batch.
+    trap = tmp_path / "warehouse/session_pieces/event_date=2024-03-02/trap"
+    trap.write_text("no Parquet")
+    job.apply(frame(spark, [beats[200]]))
+    trap.unlink()
+    spark.catalog.refreshTable(job.pieces.name)
+    assert values(job.read(), "events") == [288]
+
+
 def test_a_pull_request_converts_forks_that_arrive_after_it(spark, warehouse):
     job = ForkConversions(warehouse)
     job.apply(frame(spark, [event("2024-03-10 12:00", type=PULL)]))
