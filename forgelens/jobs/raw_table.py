@@ -24,14 +24,12 @@ from forgelens.plans.staging import (
 )
 from forgelens.schemas import STRING, struct
 from forgelens.sources.lake import Lake
-from forgelens.sources.tables import DayTable, TableSpec
-from forgelens.sources.warehouse import EVENT_CLUSTERING, RAW
+from forgelens.sources.tables import DayTable
+from forgelens.sources.warehouse import event_table
 
 log = logging.getLogger(__name__)
 
-COLD = TableSpec(
-    "cold_events", struct(RAW.schema, source_file=STRING), "event_date", EVENT_CLUSTERING
-)
+COLD = event_table("cold_events", struct(schemas.RAW_EVENT, source_file=STRING))
 
 
 def import_log(raw: DayTable, rows: DataFrame) -> None:

@@ -6,12 +6,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgelens import schemas
 from forgelens.concurrency import side_by_side
 from forgelens.plans.stars import current_stars, rejection_reason
 from forgelens.schemas import STRING, struct
+from forgelens.scratch import materialize_if_large, short_lived_scratch
 from forgelens.sources.star_files import StarFiles
 from forgelens.sources.tables import TableSpec
 from forgelens.sources.warehouse import Warehouse
@@ -27,13 +27,14 @@ def merge_export(warehouse: Warehouse, files: StarFiles, fetched_on: date) -> No
 
     Exports may be merged in any order and more than once.
     """
-    export = files.scan([fetched_on])
-    rejected = export.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    writes = [
-        partial(warehouse.table(REJECTED_STARS).replace_days, rejected, [fetched_on]),
-        partial(warehouse.table(STAR_COUNTS).consolidate, current_stars, extra_rows=export),
-    ]
-    side_by_side(warehouse.spark, writes)
+    with short_lived_scratch(warehouse.spark):
+        export = materialize_if_large(files.scan([fetched_on]))
+        rejected = export.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
+        writes = [
+            partial(warehouse.table(REJECTED_STARS).replace_days, rejected, [fetched_on]),
+            partial(warehouse.table(STAR_COUNTS).consolidate, current_stars, extra_rows=export),
+        ]
+        side_by_side(warehouse.spark, writes)
 
 
 def stored_stars(warehouse: Warehouse) -> DataFrame:

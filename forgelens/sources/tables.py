@@ -6,12 +6,14 @@ import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgelens.schemas import DATE, struct
+from forgelens.scratch import is_small
 from forgelens.sources import folders
 
 # How the catalog spells the partition of rows whose day is null.
@@ -29,12 +31,17 @@ def _read_day(value: str) -> date | None:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and layout. `day_column` is one of the columns of `schema`."""
+    """A table's columns and layout. `day_column` is one of the columns of `schema`.
+
+    Files are sorted by `cluster_by`. With `spread_by`, the files of one write also divide a day's
+    range of those columns among them, and that column splits a value too common for one file.
+    """
 
     name: str
     schema: StructType
     day_column: str
     cluster_by: tuple[str, ...] = ()
+    spread_by: str | None = None
 
     def for_safe_copy(self) -> TableSpec:
         """Describe the table that holds this one's new content while it is being rewritten."""
@@ -85,6 +92,19 @@ class DayTable:
         """Return the stored days that are earlier than `cutoff`."""
         return [day for day in self.days() if day < cutoff]
 
+    def files(self) -> list[tuple[date, str]]:
+        """Return the day and the name of every file that has a day. No file is ever modified."""
+        places = (unquote(path).rsplit("/", 2)[1:] for path in self.read().inputFiles())
+        named = ((_read_day(folder.partition("=")[2]), name) for folder, name in places)
+        return sorted((day, name) for day, name in named if day)
+
+    def read_files(self, files: Collection[tuple[date, str]], schema: StructType) -> DataFrame:
+        """Read some of the table's `files`."""
+        paths = [f"{self.location}/{self.spec.day_column}={day}/{name}" for day, name in files]
+        if not paths:
+            return folders.no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*sorted(paths))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever the table holds."""
         self._insert("INTO", self._laid_out(rows))
@@ -146,12 +166,12 @@ class DayTable:
         return rows.where(dated | F.col(column).isNull() if None in days else dated)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        return (
-            rows.select(self.spec.schema.names)
-            .hint("rebalance", self.spec.day_column)
-            .sortWithinPartitions(self.spec.day_column, *self.spec.cluster_by)
-        )
+        rows = rows.select(self.spec.schema.names)
+        order = [self.spec.day_column, *self.spec.cluster_by]
+        if self.spec.spread_by and not is_small(rows):
+            return rows.repartitionByRange(*order, self.spec.spread_by).sortWithinPartitions(*order)
+        # Rebalancing needs no sample of the rows, and gives a day that fits one task one file.
+        return rows.hint("rebalance", self.spec.day_column).sortWithinPartitions(*order)
 
     def _partitions(self) -> set[date | None]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()

@@ -7,21 +7,22 @@ import re
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from forgelens import schemas
 from forgelens.schemas import DATE, struct
 from forgelens.sources import folders
 from forgelens.sources.tables import DayTable, TableSpec, sql_text
 
-# Sorted this way, Parquet statistics let a filter on one repository skip most of a day.
-EVENT_CLUSTERING = ("repo_name", "actor_login")
 
-RAW = TableSpec(
-    "raw_events", struct(schemas.RAW_EVENT, event_date=DATE), "event_date", EVENT_CLUSTERING
-)
-STAGED = TableSpec(
-    "staged_events", struct(schemas.STAGED_EVENT, event_date=DATE), "event_date", EVENT_CLUSTERING
-)
+def event_table(name: str, columns: StructType) -> TableSpec:
+    """Describe a table of events, in which a filter on one repository skips most of a day."""
+    schema = struct(columns, event_date=DATE)
+    return TableSpec(name, schema, "event_date", ("repo_name", "actor_login"), "created_at")
+
+
+RAW = event_table("raw_events", schemas.RAW_EVENT)
+STAGED = event_table("staged_events", schemas.STAGED_EVENT)
 REPO_MART = TableSpec(
     "most_active_repos", schemas.REPO_MART, "metric_date", ("weighted_activity_score",)
 )

@@ -57,6 +57,13 @@ def test_the_top_ten_is_cut_before_its_shuffle(plan):
     assert steps.index("WindowGroupLimit") < shuffles[-1]
 
 
+def test_a_large_top_ten_is_ranked_from_stored_counts_in_two_shuffles(plan, as_if_large):
+    steps = operators(plan("top_repos_per_day"))
+    shuffles = [place for place, step in enumerate(steps) if step == "Exchange"]
+    assert len(shuffles) == 2 and steps.count("Scan") == 1
+    assert shuffles[0] < steps.index("WindowGroupLimit") < shuffles[1]
+
+
 def test_distinct_counts_skip_the_removal_of_repeats(plan):
     assert "repo_id" not in detail(plan("daily_distinct_reach"), "ReadSchema")
 

@@ -1,15 +1,17 @@
 """Day-partitioned catalog tables."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
+from forgelens.jobs.raw_table import import_log
 from forgelens.schemas import BIGINT, DATE, struct
 from forgelens.sources.tables import TableSpec
 from forgelens.sources.warehouse import Warehouse
-from tests.builders import files_of, frame, march, values
+from tests.builders import event, files_of, frame, march, values
 
 NUMBERS = TableSpec("numbers", struct(day=DATE, n=BIGINT), "day", ("n",))
 
@@ -80,6 +82,18 @@ def test_files_are_sorted_by_the_cluster_columns(spark, warehouse, tmp_path):
     assert pyarrow.parquet.ParquetFile(file).read()["n"].to_pylist() == list(range(50))
 
 
+def test_the_files_of_a_large_day_divide_its_names(spark, warehouse, tmp_path, as_if_large):
+    names = [f"repo{n * 7 % 200:03}" for n in range(200)] + ["repo100"] * 400
+    times = (f"2024-03-01 12:{n // 60:02}:{n % 60:02}" for n in range(600))
+    rows = [event(when, repo_name=name) for when, name in zip(times, names, strict=True)]
+    import_log(warehouse.raw, frame(spark, rows))
+    files = map(pyarrow.parquet.ParquetFile, Path(tmp_path).rglob("event_date=*/*.parquet"))
+    contents = [file.read()["repo_name"].to_pylist() for file in files]
+    ranges = sorted((min(content), max(content)) for content in contents)
+    assert all(one[-1] <= following[0] for one, following in pairwise(ranges))
+    assert sum("repo100" in content for content in contents) >= 3
+
+
 def test_declaring_again_changes_nothing(spark, warehouse):
     warehouse.declare()
     warehouse.raw.append(frame(spark, [{"id": "1"}], warehouse.raw.spec.schema))
