@@ -7,7 +7,7 @@ recomputed even if the load brought nothing new, which lets a second attempt fin
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial
 
@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from forgelens import schemas
 from forgelens.concurrency import side_by_side
-from forgelens.days import DayRange
 from forgelens.jobs.new_events import add_unseen_events
 from forgelens.jobs.refresh import BOTH_MARTS, CONTRIBUTORS, REPOS, MartSettings
+from forgelens.operators.joins import presence
 from forgelens.plans.contributor_activity import human_vs_bot_activity
-from forgelens.plans.repo_activity import daily_repo_counts, top_repos_per_day
+from forgelens.plans.repo_activity import best_per_day, daily_repo_counts, score_repos
 from forgelens.plans.staging import (
     Run,
     audit_stamp,
@@ -31,11 +31,15 @@ from forgelens.plans.staging import (
     validity_flags,
     with_event_date,
 )
-from forgelens.scratch import short_lived_scratch
+from forgelens.scratch import materialize, materialize_if_large, short_lived_scratch
 from forgelens.sources.tables import DayTable, TableSpec
 from forgelens.sources.warehouse import Warehouse
 
-DAILY_COUNTS = TableSpec("daily_repo_counts", schemas.DAILY_REPO_COUNTS, "metric_date")
+DAILY_COUNTS = TableSpec(
+    "daily_repo_counts", schemas.DAILY_REPO_COUNTS, "metric_date", ("repo_name",)
+)
+# All rows that are active enough to be ranked, not only the top ten.
+SCORES = TableSpec("repo_scores", schemas.REPO_SCORES, "metric_date", ("repo_name",))
 
 
 def stage_load(staged: DayTable, load: DataFrame, run: Run) -> list[date]:
@@ -68,23 +72,30 @@ def update_marts(
     The first load must hold the history so far. From then on the settings must stay the same, and
     the run's cutoff may only move forward.
     """
-    _update_days(warehouse, stage_load(warehouse.staged, load, run), run, settings)
+    names = lookback_filter(load, run.cutoff).select("repo_name")
+    _update_days(warehouse, stage_load(warehouse.staged, load, run), names, run, settings)
 
 
 def restage_days(
-    warehouse: Warehouse, days: DayRange, run: Run, settings: MartSettings = BOTH_MARTS
+    warehouse: Warehouse, days: Iterable[date], run: Run, settings: MartSettings = BOTH_MARTS
 ) -> None:
     """Take some days afresh from the raw table. A repair can remove events, which no load does."""
     current = [day for day in days if day >= run.cutoff]
     staged = stage_events(warehouse.raw.read(current), run)
     warehouse.staged.replace_days(with_event_date(staged), current)
-    _update_days(warehouse, current, run, settings)
+    _update_days(warehouse, current, None, run, settings)
 
 
 def _update_days(
-    warehouse: Warehouse, touched: Collection[date], run: Run, settings: MartSettings
+    warehouse: Warehouse,
+    touched: Collection[date],
+    names: DataFrame | None,
+    run: Run,
+    settings: MartSettings,
 ) -> None:
-    updates = settings.chosen({REPOS: _update_repo_mart, CONTRIBUTORS: _update_contributor_mart})
+    """Pass changed days on to the marts. Only `names` changed there, or any if that is None."""
+    update_repo_mart = partial(_update_repo_mart, names=names)
+    updates = settings.chosen({REPOS: update_repo_mart, CONTRIBUTORS: _update_contributor_mart})
     steps = [partial(update, warehouse, touched, run, settings) for update in updates]
     with short_lived_scratch(warehouse.spark):
         side_by_side(warehouse.spark, steps)
@@ -100,25 +111,49 @@ def _update_contributor_mart(
 
 
 def _update_repo_mart(
-    warehouse: Warehouse, touched: Collection[date], run: Run, settings: MartSettings
+    warehouse: Warehouse,
+    touched: Collection[date],
+    run: Run,
+    settings: MartSettings,
+    names: DataFrame | None,
 ) -> None:
-    """Recount the touched days, then rank again from the stored daily counts.
+    """Recount the touched days, and score again the names that changed or lost an expired day.
 
-    A changed or expired day alters a repository's next rolling sums however far off they are, so
-    every later day is ranked again too.
+    Such a day alters a name's next rolling sums however far off they are, so all of that name's
+    daily counts are summed again. Those of the other names are neither shuffled nor sorted.
     """
-    mart, counts = warehouse.repo_mart, warehouse.table(DAILY_COUNTS)
+    counts, scores = warehouse.table(DAILY_COUNTS), warehouse.table(SCORES)
     events = valid_repo_events(warehouse.staged.read(touched))
     counts.replace_days(daily_repo_counts(events), touched)
 
     expired = counts.days_before(run.cutoff)
     if not touched and not expired:
         return
-    since = run.cutoff if expired else min(touched)
-    current = counts.read().where(F.col("metric_date") >= run.cutoff)
-    ranked = top_repos_per_day(current, settings.ranking)
-    revised = {day for day in (*counts.days(), *touched) if day >= since}
-    mart.replace_days(audit_stamp(ranked, "computed_at", run.started_at), revised)
-    mart.drop_days(mart.days_before(run.cutoff))
-    # These go last: while they are there, a second attempt knows that it must rank all days.
-    counts.drop_days(expired)
+    is_current = F.col("metric_date") >= run.cutoff
+    current, stored = counts.read().where(is_current), scores.read().where(is_current)
+    if names is None or not scores.days():
+        revised = score_repos(current, settings.ranking)
+        days = {*counts.days(), *scores.days(), *touched}
+    else:
+        names = materialize(names.union(counts.read(expired).select("repo_name")).distinct())
+        own_counts = materialize_if_large(current.join(names, "repo_name", "semi"))
+        fresh = materialize(score_repos(own_counts, settings.ranking))
+        days = _differing_days(fresh, stored.join(names, "repo_name", "semi"))
+        revised = stored.join(names, "repo_name", "anti").unionByName(fresh)
+
+    mart = warehouse.repo_mart
+    if days:
+        revised = materialize(revised.where(F.col("metric_date").isin(sorted(days))))
+        ranked = audit_stamp(best_per_day(revised, settings.ranking), "computed_at", run.started_at)
+        # The mart goes first: until the scores follow, a second attempt finds the same days.
+        mart.replace_days(ranked, days)
+        scores.replace_days(revised, days)
+    # Expired counts go last: while they are there, a second attempt knows whose sums they were in.
+    for table in (mart, scores, counts):
+        table.drop_days(table.days_before(run.cutoff))
+
+
+def _differing_days(fresh: DataFrame, stored: DataFrame) -> set[date]:
+    rows = presence(fresh.columns, is_fresh=fresh, is_stored=stored)
+    differing = rows.where(F.col("is_fresh") != F.col("is_stored")).select("metric_date")
+    return {day for (day,) in differing.distinct().collect()}

@@ -127,7 +127,13 @@ def top_repos_per_day(
     daily: DataFrame, rules: RankingRules = RANKING, within: Sequence[str] = ()
 ) -> DataFrame:
     """Turn daily counts into each day's best-scoring rows, with their `activity_rank`."""
-    scored = score_repos(daily, rules, within)
+    return best_per_day(score_repos(daily, rules, within), rules, within)
+
+
+def best_per_day(
+    scored: DataFrame, rules: RankingRules = RANKING, within: Sequence[str] = ()
+) -> DataFrame:
+    """Keep each day's best scored rows, with their `activity_rank`."""
     return top_k(scored, [*within, "metric_date"], _best_first(), rules.top_k, "activity_rank")
 
 

@@ -86,7 +86,7 @@ DAILY_REPO_COUNTS = struct(
     daily_total_activities=BIGINT,
 )
 
-REPO_MART = struct(
+REPO_SCORES = struct(
     metric_date=DATE,
     repo_name=STRING,
     repo_id=BIGINT,
@@ -97,10 +97,10 @@ REPO_MART = struct(
     total_activities_7d=BIGINT,
     activity_score_normalized=DOUBLE,
     weighted_activity_score=BIGINT,
-    activity_rank=BIGINT,
-    computed_at=TIMESTAMP,
 )
 
+REPO_MART = struct(REPO_SCORES, activity_rank=BIGINT, computed_at=TIMESTAMP)
+
 CONTRIBUTOR_MART = struct(
     activity_date=DATE,
     contributor_type=STRING,

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.days import DayRange
+from forgelens.jobs import incremental
 from forgelens.jobs.checks import check_marts
 from forgelens.jobs.incremental import restage_days, update_marts
 from forgelens.jobs.raw_table import import_log
 from forgelens.jobs.refresh import CONTRIBUTORS, REPOS, MartSettings, rebuild_marts, refresh
 from forgelens.plans.contributor_activity import human_vs_bot_activity
-from forgelens.plans.repo_activity import most_active_repos
+from forgelens.plans.repo_activity import most_active_repos, score_repos
 from forgelens.plans.staging import Run, stage_events
 from forgelens.sources.lake import Lake
 from forgelens.sources.tables import DayTable
@@ -90,6 +91,21 @@ def test_an_update_reads_no_events_of_other_days(spark, warehouse, tmp_path):
     assert_like_a_full_rebuild(spark, warehouse, HISTORY + NEXT_LOAD, NEXT_RUN)
 
 
+def test_a_load_rescores_only_its_names_and_reranks_only_their_days(spark, warehouse, monkeypatch):
+    def watched(counts, rules):
+        rescored.extend(values(counts, "repo_name"))
+        return score_repos(counts, rules)
+
+    rescored, load = [], events(30, march(3), repo_name="acme/lib")
+    update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN)
+    later_day = files_of(warehouse.repo_mart.read(), "metric_date=2024-03-08")
+    monkeypatch.setattr(incremental, "score_repos", watched)
+    update_marts(warehouse, frame(spark, load), FIRST_RUN)
+    assert rescored == ["acme/lib"]
+    assert files_of(warehouse.repo_mart.read(), "metric_date=2024-03-08") == later_day != set()
+    assert_like_a_full_rebuild(spark, warehouse, HISTORY + load, FIRST_RUN)
+
+
 def test_days_expire_even_when_nothing_arrives(spark, warehouse):
     update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN)
     update_marts(warehouse, frame(spark, []), NEXT_RUN)
@@ -104,7 +120,7 @@ def test_restaging_takes_out_the_events_that_a_repair_removed(spark, warehouse):
     assert_like_a_full_rebuild(spark, warehouse, repaired, FIRST_RUN)
 
 
-@pytest.mark.parametrize("write", [1, 2, 3])
+@pytest.mark.parametrize("write", [1, 2, 3, 4])
 def test_an_update_that_stops_at_any_write_can_be_repeated(spark, warehouse, write):
     settings = MartSettings([REPOS])
     update_marts(warehouse, frame(spark, HISTORY), FIRST_RUN, settings)
