@@ -10,7 +10,7 @@ from forgelens.functions.events import TRACKED_TYPES
 from forgelens.functions.measures import total, varies
 from forgelens.functions.times import utc_day
 from forgelens.operators.joins import presence
-from forgelens.plans.staging import distinct_events, having, standardize_events, with_event_date
+from forgelens.plans.staging import having, standardize_events, usable_rows, with_event_date
 from forgelens.scratch import materialize
 
 # A day is normally loaded on the next morning.
@@ -117,27 +117,35 @@ def raw_day_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
-def volume_anomalies(raw: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
-    """Compare each day's events with the median of the same weekday in the `weeks` before.
+def volume_anomalies(
+    raw: DataFrame, weeks: int = 4, factor: float = 2.0, rows_per_event: float = 1.5
+) -> DataFrame:
+    """Compare each day's events with its rows, and with its weekday's median in the `weeks` before.
 
-    A day that is off by more than `factor` is a 'drop' or a 'spike', which most often means a
-    broken load. Until there are that many earlier weeks, the verdict is 'unknown'.
+    A day with at least `rows_per_event` was 'reloaded'. Otherwise one that is off its median by
+    `factor` or more is a 'drop' or a 'spike', which most often means a broken load as well. Until
+    there are that many earlier weeks, the verdict is 'unknown'.
     """
     same_weekday = Window.partitionBy(F.weekday("event_date"))
     earlier = same_weekday.orderBy("event_date").rowsBetween(-weeks, -1)
     events, expected = F.col("events"), F.col("expected_events")
     usual = F.when(F.count("*").over(earlier) == weeks, F.percentile(events, 0.5).over(earlier))
     verdict = (
-        F.when(expected.isNull(), "unknown")
-        .when(events * factor < expected, "drop")
-        .when(events > expected * factor, "spike")
+        F.when((events > 0) & (F.col("row_count") >= rows_per_event * events), "reloaded")
+        .when(expected.isNull(), "unknown")
+        .when((expected > 0) & (events * factor <= expected), "drop")
+        .when((events > 0) & (events >= expected * factor), "spike")
         .otherwise("normal")
     )
-    daily = with_event_date(distinct_events(raw)).groupBy("event_date").count()
+    daily = (
+        with_event_date(count_copies(usable_rows(raw)))
+        .groupBy("event_date")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("events"))
+    )
     return (
         _calendar(raw)
         .join(daily, "event_date", "left")
-        .select("event_date", F.coalesce("count", F.lit(0)).alias("events"))
+        .fillna(0)
         .withColumn("expected_events", usual)
         .withColumn("verdict", verdict)
     )

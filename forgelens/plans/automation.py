@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forgelens.days import DayRange
 from forgelens.functions.accounts import (
     BOT_CATEGORIES,
     NAME_RULE,
@@ -18,9 +19,12 @@ from forgelens.functions.measures import percent, total, varies
 from forgelens.functions.times import utc_day, utc_month
 from forgelens.operators.joins import skew_join
 from forgelens.plans.staging import distinct_events, valid_actor_events
+from forgelens.scratch import materialize
 
 DAYS_PER_YEAR = 365
 
+_PERIOD_COUNTS = ("human_before", "human_after", "control_before", "control_after")
+
 
 def _event_counts(rule: BotRule) -> list[Column]:
     return [F.count("*").alias("events"), F.count_if(rule.matches()).alias("bot_events")]
@@ -191,3 +195,52 @@ def automation_by_license(
             F.when(varies(age) & varies(pct), correlation).alias("age_correlation"),
         )
     )
+
+
+def bot_adoption_impact(
+    raw: DataFrame, span: DayRange, period_days: int = 28, rule: BotRule = NAME_RULE
+) -> DataFrame:
+    """Compare human activity before and after the day of each repository's first bot event.
+
+    The repositories that never see a bot tell how activity would have changed anyway. Only
+    adoptions whose two periods lie within the observed `span` are listed.
+    """
+    if period_days < 1:
+        raise ValueError("a period lasts at least one day")
+    daily = materialize(
+        distinct_events(raw, "repo_id", "actor_login")
+        .groupBy("repo_id", utc_day().alias("day"))
+        .agg(F.count_if(~rule.matches()).alias("humans"), F.bool_or(rule.matches()).alias("bots"))
+    )
+    adoptions = daily.where("bots").groupBy("repo_id").agg(F.min("day").alias("adopted_on"))
+    distance = F.datediff("day", "adopted_on")
+
+    def periods(prefix: str) -> list[Column]:
+        return [
+            total("humans", where=distance.between(-period_days, -1)).alias(f"{prefix}_before"),
+            total("humans", where=distance.between(1, period_days)).alias(f"{prefix}_after"),
+        ]
+
+    days_around = F.sequence(F.date_sub("day", period_days), F.date_add("day", period_days))
+    control = (
+        daily.where(F.col("day").between(span.first, span.last))
+        .join(adoptions, "repo_id", "anti")
+        .groupBy("day")
+        .agg(F.sum("humans").alias("humans"))
+        .withColumn("adopted_on", F.explode(days_around))
+        .groupBy("adopted_on")
+        .agg(*periods("control"))
+    )
+    margin = timedelta(period_days)
+    observed = F.col("adopted_on").between(span.first + margin, span.last - margin)
+    trend = F.try_divide("control_after", "control_before")
+    return (
+        daily.join(adoptions.where(observed), "repo_id")
+        .groupBy("repo_id", "adopted_on")
+        .agg(*periods("human"))
+        .transform(skew_join, control, "adopted_on", "left")
+        .fillna(0)
+        .select("repo_id", "adopted_on", *_PERIOD_COUNTS)
+        .withColumn("expected_after", F.col("human_before") * trend)
+        .withColumn("impact_ratio", F.try_divide("human_after", "expected_after"))
+    )

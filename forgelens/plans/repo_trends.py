@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.accounts import NAME_RULE, BotRule
@@ -14,7 +14,6 @@ from forgelens.functions.times import micros, micros_between, utc_hour, utc_week
 from forgelens.operators.joins import skew_join
 from forgelens.operators.ranking import top_k
 from forgelens.operators.sequences import previous_week, streak_key, value_runs
-from forgelens.plans.audits import USUAL_DELAY_DAYS, with_load_delay
 from forgelens.plans.repo_activity import (
     RANKING,
     REPO_DAY,
@@ -22,15 +21,7 @@ from forgelens.plans.repo_activity import (
     counts_to_rank,
     top_repos_per_day,
 )
-from forgelens.plans.staging import (
-    dedup_events,
-    distinct_events,
-    having,
-    lookback_filter,
-    standardize_events,
-    usable_rows,
-    valid_repo_events,
-)
+from forgelens.plans.staging import dedup_events, distinct_events, usable_rows, valid_repo_events
 from forgelens.scratch import is_small, materialize
 
 
@@ -86,53 +77,26 @@ def emerging_repos(
     )
 
 
-def _rank_with_and_without(events: DataFrame, chosen: Column, rules: RankingRules) -> DataFrame:
-    """Make each day's list from all events and from the `chosen` ones, in one pass.
-
-    Returns the rows of either list with `chosen_score`, `chosen_rank` and `overall_rank`.
-    """
-    lists = F.when(chosen, F.lit([False, True])).otherwise(F.lit([False]))
-    within = ["chosen_only"]
-    counts = counts_to_rank(events.withColumn("chosen_only", F.explode(lists)), within)
-    chosen_only, rank = F.col("chosen_only"), F.col("activity_rank")
-    return (
-        top_repos_per_day(counts, rules, within)
-        .groupBy(*REPO_DAY)
-        .agg(
-            F.max(F.when(chosen_only, F.col("weighted_activity_score"))).alias("chosen_score"),
-            F.max(F.when(chosen_only, rank)).alias("chosen_rank"),
-            F.max(F.when(~chosen_only, rank)).alias("overall_rank"),
-        )
-    )
-
-
 def human_only_leaderboard(
     staged: DataFrame, rules: RankingRules = RANKING, bot_rule: BotRule = NAME_RULE
 ) -> DataFrame:
-    """Rank repositories by human events alone, beside their rank by all events."""
+    """Rank repositories by human events alone, beside their rank by all events, in one pass."""
+    lists = F.when(~bot_rule.matches(), F.lit([False, True])).otherwise(F.lit([False]))
+    within = ["human_only"]
+    events = valid_repo_events(staged).withColumn("human_only", F.explode(lists))
+    human_only, rank = F.col("human_only"), F.col("activity_rank")
     return (
-        _rank_with_and_without(valid_repo_events(staged), ~bot_rule.matches(), rules)
-        .withColumnsRenamed({"chosen_score": "human_score", "chosen_rank": "human_rank"})
+        top_repos_per_day(counts_to_rank(events, within), rules, within)
+        .groupBy(*REPO_DAY)
+        .agg(
+            F.max(F.when(human_only, F.col("weighted_activity_score"))).alias("human_score"),
+            F.max(F.when(human_only, rank)).alias("human_rank"),
+            F.max(F.when(~human_only, rank)).alias("overall_rank"),
+        )
         .where(F.col("human_rank").isNotNull())
     )
 
 
-def leaderboard_revisions(raw: DataFrame, cutoff: date, rules: RankingRules = RANKING) -> DataFrame:
-    """List the ranks that events loaded late have changed. Null means not on that day's list."""
-    events = (
-        lookback_filter(having(raw, "id", "repo_name"), cutoff)
-        .transform(standardize_events, "loaded_at")
-        .transform(with_load_delay)
-    )
-    on_time = F.col("delay").isNull() | (F.col("delay") <= USUAL_DELAY_DAYS)
-    return (
-        _rank_with_and_without(events, on_time, rules)
-        .withColumnsRenamed({"chosen_rank": "on_time_rank", "overall_rank": "final_rank"})
-        .where(~F.col("on_time_rank").eqNullSafe(F.col("final_rank")))
-        .drop("chosen_score")
-    )
-
-
 def leaderboard_streaks(repo_mart: DataFrame) -> DataFrame:
     """Find each name's runs of consecutive days in the mart."""
     return (

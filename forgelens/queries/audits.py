@@ -10,6 +10,7 @@ from forgelens.days import DayRange
 from forgelens.jobs.checks import check_raw
 from forgelens.plans import audits, browse
 from forgelens.plans.flatten import tracked_events
+from forgelens.plans.json_schema import discover_schema
 from forgelens.queries.common_sql import with_common
 from forgelens.queries.defaults import TODAY
 from forgelens.sources.dataset import Dataset
@@ -90,26 +91,55 @@ RAW_DAY_COVERAGE_SQL = with_common("""
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag the days that have far fewer or far more events than their weekday usually has."""
+    """Flag the days that were loaded twice, or are far off the usual volume of their weekday."""
     return audits.volume_anomalies(Dataset(spark, folder).raw_events())
 
 
 VOLUME_ANOMALIES_SQL = with_common("""
     WITH days AS (
-        SELECT event_date::DATE AS event_date, count(day) AS events
+        SELECT event_date::DATE AS event_date, count(day) AS events,
+               any_value((SELECT count(id) FROM raw WHERE created_at::DATE = event_date))
+                   AS row_count
         FROM (SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE,
                                             INTERVAL 1 DAY)) AS event_date FROM raw)
         LEFT JOIN history ON day = event_date GROUP BY 1)
-    SELECT d.event_date, d.events,
+    SELECT d.event_date, d.events, d.row_count,
            if(count(p.events) = 4, median(p.events), NULL) AS expected_events,
-           CASE WHEN d.events < expected_events / 2 THEN 'drop'
-                WHEN d.events > expected_events * 2 THEN 'spike'
+           CASE WHEN d.row_count / nullif(d.events, 0) >= 1.5 THEN 'reloaded'
+                WHEN d.events = expected_events THEN 'normal'
+                WHEN d.events <= expected_events / 2 THEN 'drop'
+                WHEN d.events >= expected_events * 2 THEN 'spike'
                 WHEN expected_events IS NOT NULL THEN 'normal' ELSE 'unknown' END AS verdict
     FROM (SELECT *, event_date - unnest([7, 14, 21, 28]) AS earlier FROM days) d
-    LEFT JOIN days p ON p.event_date = earlier GROUP BY 1, 2
+    LEFT JOIN days p ON p.event_date = earlier GROUP BY 1, 2, 3
 """)
 
 
+def archive_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """List every field of the JSON shards by event type, with its frequency and type conflicts."""
+    return discover_schema(Dataset(spark, folder).archive_lines())
+
+
+ARCHIVE_SCHEMA_DISCOVERY_SQL = r"""
+    WITH records AS (
+        SELECT line_id, doc,
+               if(json_type(doc, '$.type') = 'VARCHAR', doc ->> 'type', NULL) AS event_type,
+               count(*) OVER (PARTITION BY event_type) AS all_lines
+        FROM (SELECT line_id, if(json_valid(line), line, NULL)::JSON AS doc FROM archive_lines)
+        WHERE json_type(doc) = 'OBJECT'),
+    counted AS (
+        SELECT event_type, replace(regexp_replace(fullkey, '\[\d+\]', '[]', 'g'), '"', '') AS path,
+               CASE WHEN type = 'VARCHAR' THEN 'string'
+                    WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                    ELSE lower(type) END AS json_type,
+               count(DISTINCT line_id) AS lines, lines / any_value(all_lines) AS share
+        FROM records, json_tree(doc) WHERE fullkey <> '$' GROUP BY 1, 2, 3)
+    SELECT *, count(DISTINCT nullif(json_type, 'null')) OVER (PARTITION BY path) > 1
+                  AS type_conflict
+    FROM counted
+"""
+
+
 def raw_preview(spark: SparkSession, folder: str, since: date = date(2024, 1, 30)) -> DataFrame:
     """Look at the ten earliest raw rows on or after a date."""
     return browse.raw_preview(Dataset(spark, folder).raw_events(), since)

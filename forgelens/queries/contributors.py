@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.days import DayRange
 from forgelens.plans import automation, contributor_activity, people
 from forgelens.plans.staging import Run
 from forgelens.queries.common_sql import with_common
-from forgelens.queries.defaults import RUN, TODAY
+from forgelens.queries.defaults import OBSERVED_DAYS, RUN, TODAY
 from forgelens.queries.staging import staged_events, valid_actor_events
 from forgelens.sources.dataset import Dataset
 
@@ -151,6 +152,34 @@ AUTOMATION_BY_LICENSE_SQL = with_common(f"""
 """)
 
 
+def bot_adoption_impact(
+    spark: SparkSession, folder: str, span: DayRange = OBSERVED_DAYS, period_days: int = 28
+) -> DataFrame:
+    """Compare human activity before and after a first bot, against repositories without bots."""
+    return automation.bot_adoption_impact(Dataset(spark, folder).raw_events(), span, period_days)
+
+
+BOT_ADOPTION_IMPACT_SQL = with_common("""
+    WITH acts AS (
+        SELECT repo_id, day, bot, min(day) FILTER (bot) OVER (PARTITION BY repo_id) AS first_bot
+        FROM history WHERE repo_id IS NOT NULL AND actor_login IS NOT NULL),
+    humans AS (
+        SELECT if(first_bot IS NULL, NULL, repo_id) AS own, day, count(*) AS n
+        FROM acts WHERE NOT bot GROUP BY ALL)
+    SELECT repo_id, adopted_on,
+           sum(if(own = repo_id AND day < adopted_on, n, 0))::BIGINT AS human_before,
+           sum(if(own = repo_id AND day > adopted_on, n, 0))::BIGINT AS human_after,
+           sum(if(own IS NULL AND day < adopted_on, n, 0))::BIGINT AS control_before,
+           sum(if(own IS NULL AND day > adopted_on, n, 0))::BIGINT AS control_after,
+           human_before * control_after / nullif(control_before, 0) AS expected_after,
+           human_after / nullif(expected_after, 0) AS impact_ratio
+    FROM (SELECT DISTINCT repo_id, first_bot AS adopted_on FROM acts
+          WHERE first_bot - 28 >= '2023-12-01' AND first_bot + 28 <= '2024-03-31')
+    LEFT JOIN humans ON abs(day - adopted_on) <= 28 AND coalesce(own, repo_id) = repo_id
+    GROUP BY 1, 2
+""")
+
+
 def contributor_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every account: volume, reach, main repository and steadiness."""
     return people.contributor_profiles(Dataset(spark, folder).raw_events())

@@ -15,3 +15,4 @@ VIEW = View(TODAY)
 SHARD_DAYS = DayRange(date(2024, 3, 18), TODAY)
 WEEK_BEFORE_LAST = DayRange(date(2024, 3, 18), date(2024, 3, 24))
 LAST_WEEK = DayRange(date(2024, 3, 25), date(2024, 3, 31))
+OBSERVED_DAYS = DayRange(date(2023, 12, 1), date(2024, 3, 31))

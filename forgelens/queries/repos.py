@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.plans import health, landscape, payloads, repo_trends, stars
+from forgelens.plans import health, landscape, payloads, repo_trends, revisions, stars
 from forgelens.plans.repo_activity import counts_to_rank, score_repos
 from forgelens.plans.staging import Run
 from forgelens.queries.common_sql import with_common
@@ -134,26 +134,33 @@ HUMAN_ONLY_LEADERBOARD_SQL = f"""
 
 def leaderboard_revisions(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Show how far a fresh top ten can be trusted: the ranks that late events have changed."""
-    return repo_trends.leaderboard_revisions(Dataset(spark, folder).raw_events(), run.cutoff)
-
-
-_ON_TIME_MART_SQL = with_common(
-    "FROM repo_mart",
-    raw_log="""(
-        FROM raw_events
-        QUALIFY (min((loaded_at AT TIME ZONE 'UTC')::DATE) OVER (
-                     PARTITION BY id::BIGINT, type, actor_login, actor_id, repo_name, repo_id,
-                                  created_at)
-                 > (created_at AT TIME ZONE 'UTC')::DATE + 1) IS NOT TRUE)
-    """,
-)
-LEADERBOARD_REVISIONS_SQL = f"""
-    SELECT metric_date, repo_name, repo_id, max(activity_rank) FILTER (on_time) AS on_time_rank,
-           max(activity_rank) FILTER (NOT on_time) AS final_rank
-    FROM (SELECT *, true AS on_time FROM ({_ON_TIME_MART_SQL})
-          UNION ALL SELECT *, false FROM ({with_common("FROM repo_mart")}))
+    return revisions.leaderboard_revisions(Dataset(spark, folder).raw_events(), run.cutoff)
+
+
+LEADERBOARD_REVISIONS_SQL = with_common("""
+    WITH arrivals AS (
+        SELECT created_at::DATE AS day, repo_name, repo_id, min(loaded_at)::DATE AS loaded_on,
+               CASE type WHEN 'ForkEvent' THEN 5 WHEN 'PullRequestEvent' THEN 4
+                         WHEN 'IssuesEvent' THEN 3 WHEN 'PushEvent' THEN 1 ELSE 0 END AS points
+        FROM raw WHERE id IS NOT NULL AND repo_name IS NOT NULL AND created_at >= '2024-01-02'
+        GROUP BY id::BIGINT, type, actor_login, actor_id, repo_name, repo_id, created_at),
+    known AS (
+        SELECT metric_date, day, repo_name, repo_id, sum(count(*)) OVER latest AS events,
+               sum(sum(points)) OVER latest AS score
+        FROM (SELECT DISTINCT day AS metric_date, repo_name FROM arrivals)
+        JOIN arrivals USING (repo_name)
+        WHERE day <= metric_date AND (loaded_on > metric_date + 1) IS NOT TRUE GROUP BY 1, 2, 3, 4
+        WINDOW latest AS (PARTITION BY metric_date, repo_name
+                          ORDER BY day, repo_id NULLS FIRST ROWS 6 PRECEDING)),
+    published AS (
+        SELECT metric_date, repo_name, repo_id, rank() OVER (
+            PARTITION BY metric_date ORDER BY -score, repo_name, repo_id NULLS FIRST) AS first_rank
+        FROM known WHERE day = metric_date AND events > 10 QUALIFY first_rank <= 10)
+    SELECT metric_date, repo_name, repo_id, max(first_rank) AS on_time_rank,
+           max(activity_rank) AS final_rank
+    FROM (FROM published UNION ALL BY NAME FROM repo_mart)
     GROUP BY ALL HAVING on_time_rank IS DISTINCT FROM final_rank
-"""
+""")
 
 
 def trending_repos(spark: SparkSession, folder: str) -> DataFrame:

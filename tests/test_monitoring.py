@@ -7,7 +7,7 @@ import pytest
 from forgelens import schemas
 from forgelens.plans.audits import volume_anomalies
 from forgelens.plans.health import contributor_concentration, dormant_repos
-from forgelens.plans.repo_trends import leaderboard_revisions
+from forgelens.plans.revisions import leaderboard_revisions
 from forgelens.plans.stars import star_growth
 from tests.builders import at, events, frame, march, values
 
@@ -22,6 +22,21 @@ def test_a_missing_day_is_a_drop_and_a_quiet_weekend_is_not(spark):
     assert verdicts.where("verdict = 'unknown'").count() == 28
 
 
+def test_a_day_that_was_loaded_exactly_twice_is_flagged(spark):
+    rows = events(4, march(1)) * 2 + events(4, march(2)) + events(1, march(2)) * 2
+    found = values(volume_anomalies(frame(spark, rows)), "events", "row_count", "verdict")
+    assert found == [(4, 8, "reloaded"), (5, 6, "unknown")]
+
+
+def test_a_late_event_revises_only_the_lists_from_before_it_came(spark):
+    rows = events(12, march(1), loaded_at=at("2024-03-04"))
+    for day in (2, 3, 6):
+        rows += events(1, march(day), loaded_at=at(str(march(day + 1))))
+    revised = leaderboard_revisions(frame(spark, rows), march(1))
+    expected = [(march(1), None, 1), (march(2), None, 1)]
+    assert values(revised, "metric_date", "on_time_rank", "final_rank") == expected
+
+
 def test_a_late_load_revises_the_ranks_and_a_late_repeat_does_not(spark):
     on_time = events(11, loaded_at=at("2024-03-02 23:00"))
     late = [row | {"loaded_at": at("2024-03-03")} for row in on_time + events(12, repo_name="b")]
