@@ -12,14 +12,16 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelens import schemas
-from forgelens.days import DayRange, midnight, parse_day, utc_now
+from forgelens.days import DayRange, parse_day, utc_now
 from forgelens.jobs import raw_table, star_counts
 from forgelens.jobs.checks import check_marts, check_raw
-from forgelens.jobs.incremental import has_state, restage_days, update_marts
+from forgelens.jobs.follow_raw import follow_raw_table
+from forgelens.jobs.incremental import has_state, restage_days
 from forgelens.jobs.ingest import FAILED, Ingest, ingest_lines
+from forgelens.jobs.json_files import FileIngest
+from forgelens.jobs.nightly import catch_up
 from forgelens.jobs.refresh import MARTS, MartSettings, rebuild_marts, refresh
 from forgelens.plans import dashboard
 from forgelens.plans.repo_activity import RANKING, RankingRules
@@ -85,24 +87,23 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
             args.settings = MartSettings(args.marts, rules)
         if "board_days_back" in args:
             args.view = dashboard.View(args.today, args.board_days_back, args.trend_days_back)
+        if "panel" in args:
+            args.view = _panel_view(args.panel, args.today, args.shown_days_back)
         if "assignments" in args:
-            args.parameters = _assign(QUERIES[args.name].parameters(args.today), args.assignments)
+            args.parameters = QUERIES[args.name].parameters(args.today, dict(args.assignments))
     except ValueError as error:
         parser.error(str(error))
     return args
 
 
-def _assign(parameters: dict[str, object], assignments: Sequence[str]) -> dict[str, object]:
-    """Override parameters from NAME=VALUE texts, reading each value like its default."""
-    readers = {str: str, int: int, float: float, date: parse_day}
-    settable = [name for name, value in parameters.items() if type(value) in readers]
-    changes = {}
-    for assignment in assignments:
-        name, equals, text = assignment.partition("=")
-        if not equals or name not in settable:
-            raise ValueError(f"cannot set {assignment!r}; this query's parameters are {settable}")
-        changes[name] = readers[type(parameters[name])](text)
-    return parameters | changes
+def _panel_view(panel: str, today: date, days_back: int | None) -> dashboard.View:
+    if days_back is None:
+        return dashboard.View(today)
+    if panel in dashboard.BOARD_PANELS:
+        return dashboard.View(today, board_days_back=days_back)
+    if panel in dashboard.TREND_PANELS:
+        return dashboard.View(today, trend_days_back=days_back)
+    raise ValueError(f"{panel} takes no --days-back")
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -118,11 +119,20 @@ def _show(title: str, rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Ingest a range of shards, rebuild the marts and test them."""
+def _refresh(spark: SparkSession, args: Namespace) -> int:
+    """Ingest a range of shards, rebuild the marts and test them. Fails if no shard can be read."""
     archive, lake = Archive(spark, args.archive, args.archive_format), Lake(spark, args.lake)
     report = refresh(archive, lake, _warehouse(spark, args), args.days, args.run, args.settings)
     _print({**report.ingest.summary(), "findings": list(map(asdict, report.findings))})
+    return int(report.ingest.status == FAILED)
+
+
+def _nightly(spark: SparkSession, args: Namespace) -> int:
+    """Ingest every shard that is still due, and update the marts. Fails if all of them fail."""
+    archive, lake = Archive(spark, args.archive, args.archive_format), Lake(spark, args.lake)
+    report = catch_up(archive, lake, _warehouse(spark, args), args.run, args.since, args.settings)
+    _print(report.summary())
+    return int(report.status == FAILED)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
@@ -146,6 +156,16 @@ def _ingest_lines(spark: SparkSession, args: Namespace) -> None:
     _show("lines", validated.groupBy("shard_date", "status").count().orderBy("shard_date"))
 
 
+def _ingest_files(spark: SparkSession, args: Namespace) -> int:
+    """Load day folders of JSON-lines files, and quarantine bad lines. Fails if all days fail."""
+    lake, raw = Lake(spark, args.lake), _warehouse(spark, args).raw
+    ingest = FileIngest(args.files, lake, raw, args.quarantine)
+    report = ingest.run(args.days)
+    days = [row.asDict() for row in ingest.account(report).orderBy("shard_date").collect()]
+    _print({**report.summary(), "failed": report.days(FAILED), "days": days})
+    return int(report.status == FAILED)
+
+
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Add an existing raw log, in Parquet, to the raw table."""
     log = spark.read.schema(schemas.RAW_EVENT).parquet(args.log)
@@ -159,12 +179,8 @@ def _build(spark: SparkSession, args: Namespace) -> None:
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
-    """Update marts from the raw rows loaded lately. The first update takes the whole table."""
-    warehouse = _warehouse(spark, args)
-    load = warehouse.raw.read()
-    if has_state(warehouse, args.settings):
-        load = load.where(F.col("loaded_at") >= midnight(args.loaded_since or args.today))
-    update_marts(warehouse, load, args.run, args.settings)
+    """Bring the marts in line with whatever changed in the raw table since their last update."""
+    follow_raw_table(_warehouse(spark, args), args.run, args.settings)
 
 
 def _restage(spark: SparkSession, args: Namespace) -> None:
@@ -191,6 +207,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
         _show(title, rows)
 
 
+def _panel(spark: SparkSession, args: Namespace) -> None:
+    """Print one of the dashboard's panels from the stored marts."""
+    warehouse = _warehouse(spark, args)
+    marts = warehouse.repo_mart.read(), warehouse.contributor_mart.read()
+    _show(args.panel, dashboard.panel(args.panel, *marts, args.view))
+
+
 def _reprocess(spark: SparkSession, args: Namespace) -> None:
     """Reload a range of event days of the raw table from the lake."""
     raw_table.reprocess(_warehouse(spark, args).raw, Lake(spark, args.lake), args.days, utc_now())
@@ -243,6 +266,13 @@ def _count(text: str) -> int:
     return int(text)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not written as NAME=VALUE")
+    return name, value
+
+
 def _warehouse_options(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--warehouse", required=required, help="folder of the tables")
     parser.add_argument("--database", help="their database in the catalog")
@@ -253,9 +283,13 @@ def _range_options(parser: ArgumentParser, required: bool = False) -> None:
     parser.add_argument("-e", "--end", type=_day, required=required, help="last day, YYYYMMDD")
 
 
-def _archive_options(parser: ArgumentParser, days_back: int) -> None:
+def _archive_options(parser: ArgumentParser) -> None:
     parser.add_argument("--archive", required=True, help="folder of the day shards")
     parser.add_argument("--archive-format", choices=["parquet", "json"], default="parquet")
+
+
+def _shard_options(parser: ArgumentParser, days_back: int) -> None:
+    _archive_options(parser)
     _range_options(parser)
     parser.add_argument(
         "--days-back", type=_count, default=days_back, help="start, if none is given (%(default)s)"
@@ -287,12 +321,18 @@ def _parser() -> ArgumentParser:
         return sub
 
     sub = add("refresh", _refresh)
-    _archive_options(sub, days_back=7)
+    _shard_options(sub, days_back=7)
+    sub.add_argument("--lake", required=True, help="folder of the audit copy")
+    _mart_options(sub)
+
+    sub = add("nightly", _nightly)
+    _archive_options(sub)
     sub.add_argument("--lake", required=True, help="folder of the audit copy")
+    sub.add_argument("--since", type=_day, help="first shard; the run log remembers it")
     _mart_options(sub)
 
     sub = add("ingest", _ingest)
-    _archive_options(sub, days_back=1)
+    _shard_options(sub, days_back=1)
     sub.add_argument("--lake", help="folder of the audit copy")
     _warehouse_options(sub, required=False)
     sub.add_argument("--mode", choices=raw_table.LOAD_MODES, default="append")
@@ -305,15 +345,20 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--lake", required=True, help="folder of the audit copy")
     sub.add_argument("--quarantine", required=True, help="folder for the bad lines")
 
+    sub = add("ingest-files", _ingest_files)
+    sub.add_argument("--files", required=True, help="folder of date=YYYY-MM-DD folders")
+    sub.add_argument("--lake", required=True, help="folder of the audit copy")
+    sub.add_argument("--quarantine", required=True, help="folder for the bad lines")
+    _warehouse_options(sub)
+    _range_options(sub)
+
     sub = add("import", _import)
     sub.add_argument("--log", required=True, help="Parquet with the columns of raw_events")
     _warehouse_options(sub)
 
     _mart_options(add("build", _build))
 
-    sub = add("update", _update)
-    _mart_options(sub)
-    sub.add_argument("--loaded-since", type=_day, help="day of the last update; today by default")
+    _mart_options(add("update", _update))
 
     sub = add("restage", _restage)
     _mart_options(sub)
@@ -326,6 +371,16 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--board-days-back", type=_count, default=dashboard.View.board_days_back)
     sub.add_argument("--trend-days-back", type=_count, default=dashboard.View.trend_days_back)
 
+    sub = add("panel", _panel)
+    sub.add_argument("panel", choices=dashboard.PANELS)
+    _warehouse_options(sub)
+    sub.add_argument(
+        "--days-back",
+        dest="shown_days_back",
+        type=_count,
+        help="1 to 30 for the board (1), 7 to 90 for the trend (30)",
+    )
+
     sub = add("reprocess", _reprocess)
     _warehouse_options(sub)
     _range_options(sub, required=True)
@@ -356,6 +411,8 @@ def _parser() -> ArgumentParser:
     sub = add("query", _query)
     sub.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     sub.add_argument("--data", required=True, help="folder of the input tables, or a warehouse")
-    sub.add_argument("--set", dest="assignments", nargs="+", default=(), metavar="NAME=VALUE")
+    sub.add_argument(
+        "--set", dest="assignments", type=_assignment, nargs="+", default=(), metavar="NAME=VALUE"
+    )
     sub.add_argument("--output", help="new folder for the result, as Parquet")
     return parser

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 from functools import partial, reduce
+from operator import attrgetter
+from typing import TypeVar
 
-import pyarrow
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ from forgelens.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 PROCESSED = "processed"
 EMPTY = "empty"
 FAILED = "failed"
@@ -78,8 +81,8 @@ class IngestReport:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Return one row per day."""
-        table = pyarrow.Table.from_pylist([asdict(outcome) for outcome in self.outcomes])
-        return spark.createDataFrame(table, _OUTCOME_SCHEMA)
+        rows = map(attrgetter(*_OUTCOME_SCHEMA.names), self.outcomes)
+        return folders.few_rows(spark, rows, _OUTCOME_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -111,11 +114,13 @@ class Ingest:
 
     def run(self, days: DayRange, days_per_step: int | None = None) -> IngestReport:
         """Ingest a range of days, all at once or in steps, carrying on past failed days."""
-        steps = self.steps(days, days_per_step) if days_per_step else [self._step(days)]
-        outcomes = [outcome for step in steps for outcome in step]
-        report = IngestReport(outcomes, self.lake.root if self.lake else None)
-        log.info("ingest of %s to %s: %s", days.first, days.last, report.summary())
-        return report
+        if not days_per_step:
+            return self.run_days(days)
+        return self._report(day for step in self.steps(days, days_per_step) for day in step)
+
+    def run_days(self, days: Iterable[date]) -> IngestReport:
+        """Ingest any days, all at once, carrying on past failed ones."""
+        return self._report(self._step(days))
 
     def steps(self, days: DayRange, days_per_step: int) -> Iterator[list[DayOutcome]]:
         """Ingest a range a few days at a time. Each step is in both stores when it is yielded."""
@@ -128,9 +133,15 @@ class Ingest:
         with short_lived_scratch(self.archive.spark):
             self._store(self._flat_records(days))
 
-    def _step(self, days: DayRange) -> list[DayOutcome]:
+    def _report(self, outcomes: Iterable[DayOutcome]) -> IngestReport:
+        report = IngestReport(list(outcomes), self.lake.root if self.lake else None)
+        log.info("ingest of %d days: %s", len(report.outcomes), report.summary())
+        return report
+
+    def _step(self, days: Iterable[date]) -> list[DayOutcome]:
+        days = list(days)
         with short_lived_scratch(self.archive.spark):
-            parts = list(self._readable_parts(list(days)))
+            parts = [part for _, part in readable_parts(days, self._counted_records)]
             counts = {day: kept for _, found in parts for day, kept in found.items()}
             if any(counts.values()):
                 self._store(reduce(DataFrame.unionByName, [records for records, _ in parts]))
@@ -143,24 +154,13 @@ class Ingest:
         # A few Parquet columns are cheap to read again. Text, payloads and all, is parsed once.
         return records if self.archive.file_format == "parquet" else materialize(records)
 
-    def _readable_parts(self, days: list[date]) -> Iterator[tuple[DataFrame, dict[date, int]]]:
-        """Yield records with each shard's count of kept ones, halving the days to find damage."""
-        try:
-            records = self._flat_records(days)
-            # Hashing reads every needed column, so damage shows before anything is written.
-            measures = F.count_if("kept").alias("kept"), F.max(F.hash(*FLAT_EVENT.names))
-            counts = records.groupBy("shard_date").agg(*measures).collect()
-        except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            if len(days) == 1:
-                log.error("the shard of %s cannot be read: %s", days[0], error)
-                return
-            middle = len(days) // 2
-            yield from self._readable_parts(days[:middle])
-            yield from self._readable_parts(days[middle:])
-        else:
-            yield records, {row.shard_date: row.kept for row in counts}
+    def _counted_records(self, days: Sequence[date]) -> tuple[DataFrame, dict[date, int]]:
+        """Return the shards' records, and each one's count of kept ones."""
+        records = self._flat_records(days)
+        # Hashing reads every needed column, so damage shows before anything is written.
+        measures = F.count_if("kept").alias("kept"), F.max(F.hash(*FLAT_EVENT.names))
+        counts = records.groupBy("shard_date").agg(*measures).collect()
+        return records, {row.shard_date: row.kept for row in counts}
 
     def _store(self, records: DataFrame) -> None:
         events = cap_per_day(records.where("kept").drop("kept"), self.limit)
@@ -181,6 +181,27 @@ class Ingest:
         return DayOutcome(day, PROCESSED, min(kept, self.limit or kept), folder)
 
 
+def readable_parts(
+    days: Sequence[date], read: Callable[[Sequence[date]], Result]
+) -> Iterator[tuple[Sequence[date], Result]]:
+    """Yield groups of days with what `read` makes of them, halving the days to leave out damage."""
+    if not days:
+        return
+    try:
+        result = read(days)
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        if len(days) == 1:
+            log.error("the shard of %s cannot be read: %s", days[0], error)
+            return
+        middle = len(days) // 2
+        yield from readable_parts(days[:middle], read)
+        yield from readable_parts(days[middle:], read)
+    else:
+        yield days, result
+
+
 def ingest_lines(lines: DataFrame, lake: Lake, quarantine_root: str) -> DataFrame:
     """Load whole shards of JSON lines, and return every line's status and accepted event.
 

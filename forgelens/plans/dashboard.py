@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -12,6 +13,7 @@ from forgelens.functions.accounts import BOT, CONTRIBUTOR_TYPES, HUMAN
 from forgelens.functions.measures import percent, total
 from forgelens.functions.repos import chart_label
 from forgelens.operators.joins import skew_join
+from forgelens.plans.staging import LOOKBACK_DAYS
 
 # What the controls offer, and the size of the short list.
 BOARD_DAYS_BACK = range(1, 31)
@@ -32,11 +34,15 @@ _DETAIL_COLUMNS = (
 
 @dataclass(frozen=True)
 class View:
-    """What the viewer has chosen: the day of the board and the length of the trend."""
+    """What the viewer has chosen: the day of the board and the length of the trend.
+
+    `lookback_days` matters only where the marts are not stored yet and must first be built.
+    """
 
     today: date
     board_days_back: int = 1
     trend_days_back: int = 30
+    lookback_days: int = LOOKBACK_DAYS
 
     def __post_init__(self) -> None:
         for panel, chosen, offered in (
@@ -196,6 +202,72 @@ def panels(repo_mart: DataFrame, contributor_mart: DataFrame, view: View) -> dic
     }
 
 
+BOARD_PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "leaderboard": lambda board: board,
+    "leaderboard_detail": leaderboard_detail,
+    "top_five": top_five,
+    "score_share": lambda board: score_share(board).orderBy(F.desc("score"), "label"),
+}
+TREND_PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "activity_trend": lambda trend: trend,
+    "activity_pivot": lambda trend: activity_pivot(trend).orderBy("activity_date"),
+    "activity_detail_pivot": lambda trend: activity_detail_pivot(trend).orderBy("activity_date"),
+    "contributor_totals": contributor_totals,
+    "automation_share": automation_share,
+}
+PANELS = (*BOARD_PANELS, *TREND_PANELS, "data_freshness")
+
+
+def panel(name: str, repo_mart: DataFrame, contributor_mart: DataFrame, view: View) -> DataFrame:
+    """Return one of the `PANELS`."""
+    if name in BOARD_PANELS:
+        return BOARD_PANELS[name](leaderboard(repo_mart, view))
+    if name in TREND_PANELS:
+        return TREND_PANELS[name](activity_trend(contributor_mart, view))
+    if name not in PANELS:
+        raise ValueError(f"{name!r} is none of the panels {', '.join(PANELS)}")
+    return data_freshness(repo_mart, contributor_mart)
+
+
+def every_view(repo_mart: DataFrame, contributor_mart: DataFrame, today: date) -> DataFrame:
+    """List the board and the automation share for every choice of days back, and the freshness."""
+    kinds = [HUMAN, BOT]
+    days_back = F.col("days_back")
+    first, last = (today - timedelta(BOARD_DAYS_BACK[end]) for end in (-1, 0))
+    boards = repo_mart.where(F.col("metric_date").between(first, last)).select(
+        F.lit("leaderboard").alias("panel"),
+        F.datediff(F.lit(today), "metric_date").alias("days_back"),
+        "activity_rank",
+        F.col("repo_name").alias("label"),
+        F.col("weighted_activity_score").alias("amount"),
+    )
+    each_choice = F.explode(F.lit(list(TREND_DAYS_BACK))).alias("days_back")
+    blank_rows = repo_mart.sparkSession.range(1, numPartitions=1).select(each_choice)
+    shares = (
+        activity_trend(contributor_mart, View(today, trend_days_back=TREND_DAYS_BACK[-1]))
+        .select("*", each_choice)
+        .where(F.col("activity_date") >= F.date_sub(F.lit(today), days_back))
+        .unionByName(blank_rows, allowMissingColumns=True)
+        .groupBy(F.lit("automation_share").alias("panel"), days_back)
+        .agg(*[_sum_for(kind).alias(kind) for kind in kinds])
+        .unpivot(["panel", "days_back"], kinds, "label", "amount")
+    )
+    freshness = (
+        data_freshness(repo_mart, contributor_mart)
+        .toDF("repositories", "contributors")
+        .withColumn("panel", F.lit("data_freshness"))
+        .unpivot("panel", ["repositories", "contributors"], "label", "shown_date")
+    )
+    whole = F.sum("amount").over(Window.partitionBy("panel", days_back))
+    return (
+        boards.unionByName(shares, allowMissingColumns=True)
+        .withColumn("shown_date", F.date_sub(F.lit(today), days_back))
+        .withColumn("pct", F.coalesce(percent(F.col("amount"), whole), F.lit(0.0)))
+        .unionByName(freshness, allowMissingColumns=True)
+        .select("panel", days_back, "shown_date", "activity_rank", "label", "amount", "pct")
+    )
+
+
 def select_repos(repo_mart: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Return, for each watchlist, the mart rows of the names on it. Ranks stay as they are."""
     ranked = repo_mart.select(

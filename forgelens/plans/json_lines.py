@@ -42,6 +42,7 @@ def validate_lines(lines: DataFrame, types: Sequence[str] = TRACKED_TYPES) -> Da
     * accepted: none of the above.
 
     Accepted lines carry the flat event columns. Malformed and invalid ones keep their `line`.
+    All other columns are passed through.
     """
     line, event, status = F.col("line"), F.col("event"), F.col("status")
     # Only a line that does not fit the schema is parsed again, to see if it is an object at all.
@@ -64,8 +65,7 @@ def validate_lines(lines: DataFrame, types: Sequence[str] = TRACKED_TYPES) -> Da
         .withColumns({"outline": outline, "instant": instant})
         .withColumn("status", verdict)
         .select(
-            "line_id",
-            "shard_date",
+            *lines.drop("line").columns,
             "status",
             *[F.when(status == ACCEPTED, F.col(at)).alias(name) for name, at in sources.items()],
             F.when(status.isin(*QUARANTINED), line).alias("line"),

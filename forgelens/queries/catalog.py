@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, is_dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgelens.days import DayRange
+from forgelens.days import DayRange, parse_day
 from forgelens.plans.dashboard import View
 from forgelens.plans.staging import Run
 from forgelens.queries import (
@@ -42,6 +42,7 @@ _MODULES = (
     learning,
     streams,
 )
+_READERS = {str: str, int: int, float: float, date: parse_day}
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,33 @@ class Query:
         """What the query is for, in one line."""
         return inspect.getdoc(self.run).splitlines()[0]
 
-    def parameters(self, today: date) -> dict[str, object]:
-        """Return the default parameters, with all dates moved to count back from `today`."""
+    def parameters(self, today: date, texts: Mapping[str, str] | None = None) -> dict[str, object]:
+        """Return the default parameters, with all dates moved to count back from `today`.
+
+        `texts` override them by name, each read like its default. They also reach the fields of a
+        parameter that groups several, such as `lookback_days` in a `Run`.
+        """
         options = list(inspect.signature(self.run).parameters.values())[2:]
-        return {option.name: _moved(option.default, today - TODAY) for option in options}
+        defaults = {option.name: _moved(option.default, today - TODAY) for option in options}
+        settable = _settable(defaults)
+        if unknown := sorted(set(texts or ()) - set(settable)):
+            raise ValueError(f"cannot set {unknown}; this query's parameters are {settable}")
+        return _overridden(defaults, texts or {})
+
+
+def _settable(values: Mapping[str, object]) -> list[str]:
+    groups = [vars(value) for value in values.values() if is_dataclass(value)]
+    plain = [name for name, value in values.items() if type(value) in _READERS]
+    return plain + [name for group in groups for name in _settable(group)]
+
+
+def _overridden(values: Mapping[str, object], texts: Mapping[str, str]) -> dict[str, object]:
+    def override(name: str, value: object) -> object:
+        if is_dataclass(value):
+            return replace(value, **_overridden(vars(value), texts))
+        return _READERS[type(value)](texts[name]) if name in texts else value
+
+    return {name: override(name, value) for name, value in values.items()}
 
 
 def _moved(value: object, shift: timedelta) -> object:

@@ -1,4 +1,7 @@
-"""The dashboard's panels."""
+"""The dashboard's panels.
+
+On a warehouse they read the stored marts and no events. Elsewhere the marts are computed first.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +18,38 @@ from forgelens.queries.marts import top_repos_per_day
 from forgelens.queries.staging import staged_events
 from forgelens.queries.stores import empty_warehouse
 from forgelens.sources.dataset import Dataset
+from forgelens.sources.warehouse import CONTRIBUTOR_MART, REPO_MART
 
 _BOARD_SQL = "(FROM repo_mart WHERE metric_date = '2024-03-31')"
 _TREND_SQL = "(FROM contributor_mart WHERE activity_date >= '2024-03-02')"
 
 
+def _repo_mart(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    if stored := Dataset(spark, folder).stored(REPO_MART):
+        return stored.drop("computed_at")
+    return top_repos_per_day(spark, folder, run)
+
+
 def _contributor_mart(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    if stored := Dataset(spark, folder).stored(CONTRIBUTOR_MART):
+        return stored.drop("computed_at")
     return human_vs_bot_activity(staged_events(spark, folder, run))
 
 
+def _stored_marts(spark: SparkSession, folder: str, view: View) -> list[DataFrame]:
+    data = Dataset(spark, folder)
+    marts = [data.stored(REPO_MART), data.stored(CONTRIBUTOR_MART)]
+    if all(marts):
+        return marts
+    warehouse = empty_warehouse(spark)
+    rebuild_marts(warehouse, data.raw_events(), Run(view.today, view.lookback_days))
+    return [warehouse.repo_mart.read(), warehouse.contributor_mart.read()]
+
+
 def leaderboard(spark: SparkSession, folder: str, view: View = VIEW) -> DataFrame:
     """Return the ten most active repositories of one day, in rank order."""
-    return dashboard.leaderboard(top_repos_per_day(spark, folder, Run(view.today)), view)
+    run = Run(view.today, view.lookback_days)
+    return dashboard.leaderboard(_repo_mart(spark, folder, run), view)
 
 
 LEADERBOARD_SQL = with_common(f"""
@@ -59,7 +82,7 @@ TOP_FIVE_SQL = with_common(f"""
 
 def repo_labels(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Return the repository mart with the label that each row has in a chart."""
-    return dashboard.repo_labels(top_repos_per_day(spark, folder, run))
+    return dashboard.repo_labels(_repo_mart(spark, folder, run))
 
 
 REPO_LABELS_SQL = with_common(
@@ -82,7 +105,7 @@ SCORE_SHARE_SQL = f"""
 def activity_trend(spark: SparkSession, folder: str, view: View = VIEW) -> DataFrame:
     """Return the recent daily human and bot figures, newest first."""
     # This mart's days do not depend on each other, so earlier ones need not be read.
-    run = Run(view.today, lookback_days=view.trend_days_back)
+    run = Run(view.today, min(view.lookback_days, view.trend_days_back))
     return dashboard.activity_trend(_contributor_mart(spark, folder, run), view)
 
 
@@ -144,7 +167,7 @@ AUTOMATION_SHARE_SQL = f"""
 def data_freshness(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Return the latest date of each mart."""
     return dashboard.data_freshness(
-        top_repos_per_day(spark, folder, run), _contributor_mart(spark, folder, run)
+        _repo_mart(spark, folder, run), _contributor_mart(spark, folder, run)
     )
 
 
@@ -157,7 +180,7 @@ DATA_FRESHNESS_SQL = with_common("""
 def select_repos(spark: SparkSession, folder: str, run: Run = RUN) -> DataFrame:
     """Restrict the repository mart to the names on each user's watchlist."""
     watchlists = Dataset(spark, folder).repo_watchlists()
-    return dashboard.select_repos(top_repos_per_day(spark, folder, run), watchlists)
+    return dashboard.select_repos(_repo_mart(spark, folder, run), watchlists)
 
 
 SELECT_REPOS_SQL = with_common("""
@@ -169,10 +192,7 @@ SELECT_REPOS_SQL = with_common("""
 
 def dashboard_snapshot(spark: SparkSession, folder: str, view: View = VIEW) -> DataFrame:
     """Store both marts, and list the short list, the trend lines and the totals from them."""
-    warehouse = empty_warehouse(spark)
-    rebuild_marts(warehouse, Dataset(spark, folder).raw_events(), Run(view.today))
-    panels = dashboard.panels(warehouse.repo_mart.read(), warehouse.contributor_mart.read(), view)
-    return panels["snapshot"]
+    return dashboard.panels(*_stored_marts(spark, folder, view), view)["snapshot"]
 
 
 DASHBOARD_SNAPSHOT_SQL = f"""
@@ -186,3 +206,27 @@ DASHBOARD_SNAPSHOT_SQL = f"""
     SELECT 'totals', NULL, NULL, unnest(['human', 'bot']), unnest([human_total, bot_total])
     FROM ({CONTRIBUTOR_TOTALS_SQL})
 """
+
+
+def stored_mart_panels(spark: SparkSession, folder: str, view: View = VIEW) -> DataFrame:
+    """Store both marts, and serve the board and the shares from them for any days back."""
+    return dashboard.every_view(*_stored_marts(spark, folder, view), view.today)
+
+
+STORED_MART_PANELS_SQL = with_common("""
+    SELECT *, DATE '2024-04-01' - days_back AS shown_date,
+           100 * amount / greatest(sum(amount) OVER (PARTITION BY panel, days_back), 1) AS pct
+    FROM (SELECT 'leaderboard' AS panel, (DATE '2024-04-01' - metric_date)::INT AS days_back,
+                 activity_rank, repo_name AS label, weighted_activity_score AS amount
+          FROM repo_mart WHERE days_back BETWEEN 1 AND 30
+          UNION ALL
+          SELECT 'automation_share', back::INT, NULL, kind, coalesce(sum(total_events), 0)::BIGINT
+          FROM (SELECT range AS back, unnest(['human', 'bot']) AS kind FROM range(7, 91))
+          LEFT JOIN contributor_mart
+              ON contributor_type = kind AND DATE '2024-04-01' - activity_date <= back
+          GROUP BY back, kind)
+    UNION ALL BY NAME
+    SELECT 'data_freshness' AS panel, unnest(['repositories', 'contributors']) AS label,
+           unnest([(SELECT max(metric_date) FROM repo_mart),
+                   (SELECT max(activity_date) FROM contributor_mart)]) AS shown_date
+""")

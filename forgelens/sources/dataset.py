@@ -1,6 +1,6 @@
 """A folder that holds the input tables as Parquet, each under `<name>.parquet` or `<name>`.
 
-The folder of a warehouse qualifies, for the queries that need nothing but the raw log.
+The folder of a warehouse qualifies, for the queries that need only the raw log or the marts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from forgelens import schemas
 from forgelens.session import apply_defaults
 from forgelens.sources import folders
 from forgelens.sources.archive import Archive
+from forgelens.sources.tables import TableSpec
 
 
 class Dataset:
@@ -28,6 +29,13 @@ class Dataset:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
 
+    def stored(self, table: TableSpec) -> DataFrame | None:
+        """A table that a job has written to this folder, or None if none has."""
+        path = f"{self.folder}/{table.name}"
+        if not folders.list_names(self.spark, path):
+            return None
+        return self.spark.read.schema(table.schema).parquet(path).select(table.schema.names)
+
     def archive(self) -> Archive:
         """The nested day shards."""
         return Archive(self.spark, self._path("archive_events"))

@@ -1,5 +1,6 @@
 """The command line."""
 
+import gzip
 import json
 
 import pytest
@@ -9,7 +10,8 @@ from forgelens.cli import main, parse_arguments
 from forgelens.days import DayRange
 from forgelens.jobs.star_counts import stored_stars
 from forgelens.queries.catalog import QUERIES
-from tests.builders import events, frame, march, values, write_archive
+from tests.builders import at, events, frame, march, values, write_archive
+from tests.comparison import assert_same_rows
 
 PLACES = "--archive a --lake l --warehouse w --today 20240310"
 
@@ -49,6 +51,10 @@ def test_default_ranges_end_today(command, first):
         (f"ingest {PLACES} --mode replace --days-per-step 2", "one step"),
         ("build --warehouse w --top-k 0", "at least 1"),
         ("dashboard --warehouse w --trend-days-back 91", "7 to 90"),
+        ("panel top_five --warehouse w --days-back 31", "1 to 30"),
+        ("panel activity_pivot --warehouse w --days-back 6", "7 to 90"),
+        ("query leaderboard --data d --set board_days_back=0", "1 to 30"),
+        ("query leaderboard --data d --set board_days_back", "NAME=VALUE"),
         ("query nothing --data d", "invalid choice"),
         ("query repo_recent_activity --data d --set owner=acme", "repo_name"),
         ("query raw_preview --data d --set since=soon", "not a real date"),
@@ -67,6 +73,14 @@ def test_query_parameters_can_be_set():
     assert parse_arguments(line.split()).parameters == expected
 
 
+def test_grouped_query_parameters_can_be_set():
+    line = "query leaderboard --data d --set board_days_back=3 lookback_days=14"
+    view = parse_arguments(line.split()).parameters["view"]
+    assert (view.board_days_back, view.trend_days_back, view.lookback_days) == (3, 30, 14)
+    line = "query ingest_range --data d --set first=20240301 last=20240302"
+    assert parse_arguments(line.split()).parameters == {"days": DayRange(march(1), march(2))}
+
+
 def test_list_names_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -80,8 +94,41 @@ def test_the_daily_run_feeds_the_dashboard(run, source, store, warehouse):
     assert warehouse.contributor_mart.days() == [march(2)]
 
 
-def test_an_ingest_without_any_shard_fails(run, source):
-    assert json.loads(run(f"ingest {source} -s 20240303", exit_code=1))["days_failed"] == 1
+@pytest.mark.parametrize("command", ["ingest -s 20240303", "refresh -s 20240303", "nightly"])
+def test_a_run_without_any_shard_fails(run, spark, store, lake, tmp_path, command):
+    archive = write_archive(spark, tmp_path / "archive", {march(1): events(1)})
+    line = f"{command} --archive {archive.root} --lake {lake.root} {store}"
+    assert json.loads(run(line, exit_code=1))["days_failed"] == 1
+
+
+def test_an_update_loses_no_load_whatever_its_time(run, spark, store, warehouse, tmp_path):
+    def load(day, loaded_at):
+        frame(spark, events(11, march(day), loaded_at=loaded_at)).write.parquet(f"{tmp_path}/{day}")
+        run(f"import {store} --log {tmp_path}/{day}")
+
+    def marts_after(command):
+        run(f"{command} {store}")
+        marts = warehouse.repo_mart, warehouse.contributor_mart
+        return [mart.read().drop("computed_at").toArrow() for mart in marts]
+
+    load(1, at("2024-03-01 23:00"))
+    run(f"update {store}")
+    load(2, at("2024-03-02 23:00"))
+    load(3, None)
+    updated = marts_after("update")
+    assert sorted(updated[0]["pushes_7d"].to_pylist()) == [11, 22, 33]
+    for found, rebuilt in zip(updated, marts_after("build"), strict=True):
+        assert_same_rows(found, rebuilt)
+
+
+def test_single_panels_come_from_the_stored_marts_alone(run, source, store, warehouse, tmp_path):
+    assert "0.0" in run(f"panel automation_share {store}")
+    run(f"refresh {source} {store} -s 20240301")
+    # Reading this made-up file would fail a panel.
+    (tmp_path / "warehouse/raw_events/event_date=2024-03-01/trap").write_text("no Parquet")
+    assert "|11 " in run(f"panel top_five {store} --days-back 2")
+    assert "|11 " in run(f"query top_five --data {warehouse.root} --set board_days_back=2")
+    assert "|22 " in run(f"query contributor_totals --data {warehouse.root}")
 
 
 def test_updates_take_in_each_ingest(run, source, store, warehouse):
@@ -118,6 +165,24 @@ def test_lines_are_ingested(run, spark, tmp_path, lake):
     assert lake.scan().count() == 1
 
 
+def test_a_broken_line_costs_itself_and_a_broken_file_its_day(run, spark, store, lake, tmp_path):
+    # The broken line and the cut-off file are made up for the test.
+    text = b'{"id": "1", "type": "PushEvent"}\r\n{"id": "2", "ty\n\n{"type": "WatchEvent"}\n'
+    packed = gzip.compress(text)
+    files = {"01/a.json.gz": packed, "01/b.json": text, "02/a.json.gz": packed[:-20], "03/a": b""}
+    for name, content in files.items():
+        path = tmp_path / f"files/date=2024-03-{name}"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    places = f"--files {tmp_path}/files --lake {lake.root} --quarantine {tmp_path}/bad {store}"
+    report = json.loads(run(f"ingest-files {places}"))
+    assert (report["status"], report["failed"]) == ("partial", ["2024-03-02"])
+    assert list(report["days"][0].values()) == ["2024-03-01", 8, 2, 2, 4, 0, 1]
+    assert spark.read.parquet(f"{tmp_path}/warehouse/raw_events").count() == 2
+    sources = values(spark.read.parquet(f"{tmp_path}/bad").where("line <> ''"), "source_file")
+    assert [source.rsplit("/", 1)[1] for source in sources] == ["a.json.gz", "b.json"]
+
+
 def test_star_exports_are_merged(run, store, warehouse, tmp_path):
     export = tmp_path / "stars/fetched_on=2024-03-01"
     export.mkdir(parents=True)
