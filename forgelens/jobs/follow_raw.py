@@ -10,13 +10,15 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from forgelens import schemas
 from forgelens.jobs.incremental import restage_days, update_marts
 from forgelens.jobs.refresh import BOTH_MARTS, MartSettings
 from forgelens.plans.staging import Run
 from forgelens.schemas import DATE, STRING, struct
 from forgelens.sources import folders
-from forgelens.sources.tables import DayTable, TableSpec
+from forgelens.sources.tables import DayTable, TableSpec, day_files
 from forgelens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +38,7 @@ def follow_raw_table(warehouse: Warehouse, run: Run, settings: MartSettings = BO
     """
     ledger, raw = warehouse.table(APPLIED_FILES), warehouse.raw
     ledger.drop_days(ledger.days_before(run.cutoff))
-    files = [(day, name) for day, name in raw.files() if day >= run.cutoff]
+    files = [(day, name) for day, name in day_files(raw.read()) if day >= run.cutoff]
     present = {(mart, *file) for mart in settings.marts for file in files}
     applied = {tuple(row) for row in ledger.read().collect() if row.mart in settings.marts}
 
@@ -52,6 +54,12 @@ def follow_raw_table(warehouse: Warehouse, run: Run, settings: MartSettings = BO
     _enter(ledger, added | {entry for entry in present if entry[1] in rewritten})
 
 
+def applied_days(raw: DataFrame, ledger: DataFrame) -> set[date]:
+    """Return the days of the raw table that have not changed since an update took them in."""
+    applied = {tuple(row) for row in ledger.select("event_date", "file_name").collect()}
+    return {day for day, _ in applied} - {day for day, _ in applied ^ day_files(raw)}
+
+
 def _enter(ledger: DayTable, entries: Collection[_Entry]) -> None:
     if entries:
         ledger.append(folders.few_rows(ledger.spark, entries, ledger.spec.schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from forgelens.plans.flatten import CHRONOLOGICAL
 from forgelens.plans.staging import (
     dedup_events,
     distinct_events,
+    having,
     lookback_filter,
     standardize_events,
     within_days,
@@ -29,11 +31,21 @@ def raw_preview(raw: DataFrame, since: date, rows: int = 10) -> DataFrame:
 
 def daily_activity(raw: DataFrame) -> DataFrame:
     """Count distinct events per day and type."""
-    return (
-        distinct_events(raw)
-        .groupBy(utc_day().alias("event_date"), "event_type")
-        .agg(F.count("*").alias("events"))
-    )
+    return _per_day_and_type(distinct_events(raw))
+
+
+def daily_activity_of_warehouse(
+    raw: DataFrame, staged: DataFrame, staged_days: Collection[date]
+) -> DataFrame:
+    """Count like `daily_activity`, but shuffle no event of the days that are already staged."""
+    is_staged = F.col("event_date").isin(sorted(staged_days))
+    known = _per_day_and_type(having(staged.where(is_staged), "event_id"))
+    return known.unionByName(daily_activity(raw.where(~is_staged)))
+
+
+def _per_day_and_type(events: DataFrame) -> DataFrame:
+    by_day = events.groupBy(utc_day().alias("event_date"), "event_type")
+    return by_day.agg(F.count("*").alias("events"))
 
 
 def repo_recent_activity(raw: DataFrame, repo_name: str, days: DayRange) -> DataFrame:

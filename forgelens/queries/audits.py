@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.days import DayRange
 from forgelens.jobs.checks import check_raw
+from forgelens.jobs.follow_raw import APPLIED_FILES, applied_days
 from forgelens.plans import audits, browse
 from forgelens.plans.flatten import tracked_events
 from forgelens.plans.json_schema import discover_schema
 from forgelens.queries.common_sql import with_common
 from forgelens.queries.defaults import TODAY
 from forgelens.sources.dataset import Dataset
+from forgelens.sources.warehouse import STAGED
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +175,11 @@ REPO_RECENT_ACTIVITY_SQL = with_common("""
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Count all events of the whole history by day and type."""
-    return browse.daily_activity(Dataset(spark, folder).raw_events())
+    data = Dataset(spark, folder)
+    raw, staged, ledger = data.raw_events(), data.stored(STAGED), data.stored(APPLIED_FILES)
+    if staged and ledger:
+        return browse.daily_activity_of_warehouse(raw, staged, applied_days(raw, ledger))
+    return browse.daily_activity(raw)
 
 
 DAILY_ACTIVITY_SQL = with_common(

@@ -29,6 +29,13 @@ def _read_day(value: str) -> date | None:
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
+def day_files(table: DataFrame) -> set[tuple[date, str]]:
+    """Return the day and the name of a table's files that have a day. None is ever modified."""
+    places = (unquote(path).rsplit("/", 2)[1:] for path in table.inputFiles())
+    named = ((_read_day(folder.partition("=")[2]), name) for folder, name in places)
+    return {(day, name) for day, name in named if day}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and layout. `day_column` is one of the columns of `schema`.
@@ -92,14 +99,8 @@ class DayTable:
         """Return the stored days that are earlier than `cutoff`."""
         return [day for day in self.days() if day < cutoff]
 
-    def files(self) -> list[tuple[date, str]]:
-        """Return the day and the name of every file that has a day. No file is ever modified."""
-        places = (unquote(path).rsplit("/", 2)[1:] for path in self.read().inputFiles())
-        named = ((_read_day(folder.partition("=")[2]), name) for folder, name in places)
-        return sorted((day, name) for day, name in named if day)
-
     def read_files(self, files: Collection[tuple[date, str]], schema: StructType) -> DataFrame:
-        """Read some of the table's `files`."""
+        """Read some of the table's files, as `day_files` names them."""
         paths = [f"{self.location}/{self.spec.day_column}={day}/{name}" for day, name in files]
         if not paths:
             return folders.no_rows(self.spark, schema)

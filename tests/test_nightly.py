@@ -3,10 +3,11 @@
 import pytest
 
 from forgelens.jobs import nightly
-from forgelens.jobs.follow_raw import follow_raw_table
+from forgelens.jobs.follow_raw import APPLIED_FILES, applied_days, follow_raw_table
 from forgelens.jobs.nightly import RUN_LOG, catch_up
 from forgelens.jobs.raw_table import import_log
 from forgelens.plans.staging import Run
+from forgelens.queries.audits import daily_activity
 from tests.builders import events, frame, march, stopping_at, values, write_archive
 
 
@@ -58,3 +59,12 @@ def test_an_update_notices_that_raw_rows_have_gone(spark, warehouse):
     follow_raw_table(warehouse, Run(march(3)))
     assert values(warehouse.repo_mart.read(), "pushes_7d") == [12]
     assert warehouse.contributor_mart.days() == [march(2)]
+
+
+def test_daily_counts_use_staged_days_only_while_the_raw_ones_are_unchanged(spark, warehouse):
+    rows = [row for day in (1, 2, 3) for row in events(day, march(day))]
+    import_log(warehouse.raw, frame(spark, rows * 2 + events(1, march(2), id=None)))
+    follow_raw_table(warehouse, Run(march(4), lookback_days=2))
+    import_log(warehouse.raw, frame(spark, events(1, march(3))))
+    assert applied_days(warehouse.raw.read(), warehouse.table(APPLIED_FILES).read()) == {march(2)}
+    assert values(daily_activity(spark, warehouse.root), "events") == [1, 2, 4]
