@@ -137,6 +137,20 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+QUERIES = (
+    toxicity_scores,
+    near_duplicate_classes,
+    repeated_substrings,
+    warc_round_trip,
+    url_verdicts,
+    packed_pieces,
+    license_notices,
+    quality_verdicts,
+    benchmark_contamination,
+    deduplicated_lines,
+)
+
+
 def _ascii_lower_sql(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 

@@ -19,7 +19,8 @@ from forgelens.llm.url_trie import build_trie, longest_match
 from forgelens.operators.joins import skew_join
 
 VERDICTS = ("allow", "block")
-MAX_TRIE_BYTES = 8 << 20
+# About 100,000 rules, whose trie takes each worker some 100 MB.
+MAX_TRIE_BYTES = 2 << 20
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 

@@ -30,7 +30,7 @@ _HTTP_HEAD = (
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
-_MAX_RECORD_BYTES = 1 << 24
+_MAX_MEMBER_BYTES = (1 << 24) - 1
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class Layout:
     min_revisit_bytes: int = 1000
 
     def __post_init__(self) -> None:
-        if not (0 < self.segment_bytes <= _MAX_RECORD_BYTES // 2 and self.chunk_bytes > 0):
-            raise ValueError("segments hold from 1 byte to 8 MiB, and chunks at least 1 byte")
+        if min(self.segment_bytes, self.chunk_bytes, self.records_per_file) < 1:
+            raise ValueError("segments, chunks and files cannot be empty")
 
 
 def write_warc(
@@ -90,11 +90,11 @@ def write_warc(
 def _member_without_last_byte(record: bytes) -> bytes:
     """The text writer must end each row with a separator, which supplies the byte that is cut here.
 
-    A gzip member ends with the top byte of its length, which is zero below 16 MiB.
+    A gzip member ends with the top byte of its length, which is zero below 16 MiB. So a longer
+    record takes two members.
     """
-    if len(record) >= _MAX_RECORD_BYTES:
-        raise ValueError("a record's fields may not run to megabytes")
-    return gzip.compress(record, compresslevel=1, mtime=0)[:-1]
+    parts = filter(None, (record[:-_MAX_MEMBER_BYTES], record[-_MAX_MEMBER_BYTES:]))
+    return b"".join(gzip.compress(part, compresslevel=1, mtime=0) for part in parts)[:-1]
 
 
 def _capture_key() -> Column:

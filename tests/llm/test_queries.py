@@ -1,6 +1,5 @@
 """The ready-made corpus queries, on the sample tables, on messy ones and on empty ones."""
 
-import inspect
 import random
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,11 +12,7 @@ from forgelens.llm import queries
 from tests.comparison import assert_same_rows
 
 TABLES = ("documents", "pages", "labels", "benchmark")
-NAMES = [
-    name
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and "folder" in function.__code__.co_varnames
-]
+NAMES = [query.__name__ for query in queries.QUERIES]
 
 
 def rewritten(source, folder, change):

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from forgelens.llm.__main__ import main
 from forgelens.llm.queries import URL_RULES
 from forgelens.llm.url_filter import MAX_TRIE_BYTES, judge_urls
 from tests.builders import frame, values
@@ -71,3 +72,9 @@ def test_without_rules_the_default_holds(spark):
 def test_a_broken_rule_is_refused(spark, rule):
     with pytest.raises(ValueError, match="every rule"):
         judge_urls(documents(spark, [], PAGES), frame(spark, [rule], RULES))
+
+
+def test_the_command_line_stores_the_verdicts(spark, tmp_path):
+    frame(spark, [(1, "http://a.net/fr/")], PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    main(["url_verdicts", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert values(spark.read.parquet(f"{tmp_path}/out"), "verdict") == ["block"]

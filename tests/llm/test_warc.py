@@ -76,6 +76,13 @@ def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert values(read_warc(spark, str(tmp_path)), "n_segments", "status") == [(len(records), "ok")]
 
 
+def test_a_record_of_more_than_sixteen_megabytes(spark, tmp_path):
+    pages = documents(spark, [(1, "http://a/", "x" * 17_000_000)], PAGES)
+    write_warc(pages, f"{tmp_path}/out", Layout(segment_bytes=1 << 30))
+    captures = list_captures(read_warc(spark, str(tmp_path)))
+    assert values(captures, "payload_bytes", "n_segments") == [(17_000_000, 1)]
+
+
 def test_large_payloads_are_stored_once_under_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     rows = [(1, large), (10, large), (9, large), (None, large), (2, small), (3, small)]
