@@ -9,29 +9,34 @@ Words are runs of digits, ASCII letters and non-ASCII characters, with A to Z lo
 row is judged by its own text, so ids may be null or repeat. Items without words match nothing.
 Rows with one `item_id` count as one item; one with a null id makes hits but is not listed.
 
-Only built-in functions run, and of the texts only the few words around a hit are shuffled.
+Only built-in functions run. The texts are read once, and only the words around a hit are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.columns import ascii_lower, let, or_empty, row_key, sliding, total
+from forgelens.llm.columns import ascii_lower, let, or_empty, row_key, total
 from forgelens.llm.frames import attach, store, store_measured
 from forgelens.operators.joins import skew_join
 
 WINDOW = 13
 MAX_HIT_PERCENT = 5
 
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Listed one by one, the characters match faster than as ranges.
+_SEPARATORS = "[{}]+".format("".join(rf"\x{n:02x}" for n in range(128) if not chr(n).isalnum()))
 
 # A text is winnowed in overlapping passages, which bounds the rows however long it is.
 _PASSAGE_WORDS = 512
+# So many runs are winnowed per row, by plain expressions that Spark compiles, unlike lambdas.
+_RUNS_PER_ROW = 16
 # A k-gram's place in its passage fills the low bits of its hash, so a minimum finds both.
 _PLACE_BITS = 10
+_MAX_WINDOW = (1 << _PLACE_BITS) - _PASSAGE_WORDS
 # The Bloom filter has at most this many slots of 64 bits, whatever the size of the benchmark.
 _FILTER_SLOTS = 1 << 20
 
@@ -49,7 +54,8 @@ def find_contamination(
     these make up at least `max_hit_percent` of it.
     """
     windows, stretches = _item_windows(benchmark, window)
-    found = store(_occurrences(docs, windows, stretches, window))
+    sizes, seeds = _scan(docs, windows, stretches, window)
+    found = store(_occurrences(seeds, windows))
     holders = windows.select("window", "item_id").distinct()
     items = (
         skew_join(found.select("key", "window").distinct(), holders, "window")
@@ -57,12 +63,11 @@ def find_contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     hits = _hit_spans(found).drop("n_words").join(items, "key")
-    sizes = docs.select(row_key().alias("key"), F.size(_split(or_empty())).alias("n_words"))
     return (
         skew_join(sizes, hits, "key", "left")
         .select(
             F.col("key.id").alias("doc_id"),
-            F.col("n_words").cast("bigint"),
+            "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
             F.coalesce("spans", F.array()).alias("spans"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
@@ -79,23 +84,25 @@ def drop_contaminated(
 ) -> DataFrame:
     """Return, unchanged, the rows that `find_contamination` does not call contaminated."""
     windows, stretches = _item_windows(benchmark, window)
-    hits = _hit_spans(_occurrences(docs, windows, stretches, window))
+    _, seeds = _scan(docs, windows, stretches, window)
+    hits = _hit_spans(_occurrences(seeds, windows))
     contaminated = hits.where(_is_contaminated(max_hit_percent)).select("key")
     return attach(docs, row_key(), contaminated, "left_anti").select("row.*")
 
 
-def winnow(words: Column, stretch: int) -> Column:
-    """Return the fingerprints that cover every run of `stretch` words, each with its place."""
-    gram = -(-3 * stretch // 5)
-
-    def placed_hash(gram_words: Column, place: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.lit(stretch), gram_words), _PLACE_BITS).bitwiseOR(place)
+def winnow(words: Column, stretch: int, first: Column, count: int) -> Column:
+    """Return the fingerprints, with their places, of `count` runs of `stretch` words from `first`.
 
-    def minima(hashes: Column) -> Column:
-        least = sliding(hashes, stretch - gram + 1, lambda run, _: F.array_min(run))
-        return F.array_distinct(least)
-
-    return F.coalesce(let(sliding(words, gram, placed_hash), minima), F.array())
+    Runs that go beyond the last word may add fingerprints, which match nothing.
+    """
+    gram = -(-3 * stretch // 5)
+    choices = stretch - gram + 1
+    placed = [
+        F.shiftleft(F.xxhash64(F.slice(words, place + 1, gram)), _PLACE_BITS).bitwiseOR(place)
+        for place in (first + step for step in range(count + choices - 1))
+    ]
+    minima = [reduce(F.least, placed[start : start + choices]) for start in range(count)]
+    return F.array_distinct(F.array(*minima))
 
 
 def _fingerprint(placed: Column) -> Column:
@@ -106,8 +113,8 @@ def _place(placed: Column) -> Column:
     return placed.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
 
 
-def _split(text: Column) -> Column:
-    return F.array_remove(F.split(text, _SEPARATORS), "")
+def _words() -> Column:
+    return F.array_remove(F.split(ascii_lower(or_empty()), _SEPARATORS), "")
 
 
 def _is_contaminated(max_hit_percent: float) -> Column:
@@ -145,15 +152,19 @@ def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[in
     A short item is winnowed for the greatest power of two that it reaches. The stretch lengths
     that occur come second, so that the corpus is winnowed only for those.
     """
-    if not 0 < window <= (1 << _PLACE_BITS) - _PASSAGE_WORDS:
-        raise ValueError(f"window must be from 1 to {(1 << _PLACE_BITS) - _PASSAGE_WORDS}")
+    if not 0 < window <= _MAX_WINDOW:
+        raise ValueError(f"window must be from 1 to {_MAX_WINDOW}")
     lengths = [window, *(1 << power for power in reversed(range((window - 1).bit_length())))]
     words, size = F.col("words"), F.size("words")
-    runs = let(
-        _split(ascii_lower(or_empty())),
-        lambda item: F.coalesce(sliding(item, window, lambda run, _: run), F.array(item)),
+
+    def item_runs(item: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(item) - window + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.slice(item, start, window))
+
+    runs = let(_words(), item_runs)
+    placed = F.coalesce(
+        *[F.when(size >= length, winnow(words, length, F.lit(0), 1)[0]) for length in lengths]
     )
-    placed = F.coalesce(*[F.get(winnow(words, length), 0) for length in lengths])
     stretch = F.coalesce(*[F.when(size >= length, length) for length in lengths])
     windows, measured = store_measured(
         benchmark.select("item_id", F.explode(runs).alias("words"))
@@ -172,20 +183,29 @@ def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[in
     return windows, sorted(measured["stretches"]) or [window]
 
 
-def _occurrences(
+def _scan(
     docs: DataFrame, windows: DataFrame, stretches: Sequence[int], window: int
-) -> DataFrame:
-    """Return `key`, `n_words`, `window`, `start` and `end` of every occurrence, some twice."""
-    place = _place(F.col("placed"))
+) -> tuple[DataFrame, DataFrame]:
+    """Return every row's `n_words`, and the words around each fingerprint that may be a hit."""
+    is_tally, place = F.col("fingerprint").isNull(), _place(F.col("placed"))
     first = F.greatest(place - (window - 1), F.lit(0))
-    seeds = _passing_filter(_fingerprints(docs, stretches, window), windows).select(
-        "key",
-        "n_words",
-        "fingerprint",
-        (F.col("offset") + first).alias("offset"),
-        (place - first).alias("place"),
-        F.slice("words", first + 1, 2 * window - 1).alias("words"),
+    scanned = store(
+        _with_filter_verdict(_fingerprints(docs, stretches, window), windows)
+        .where(is_tally | F.col("maybe_known"))
+        .select(
+            "key",
+            "n_words",
+            "fingerprint",
+            (F.col("offset") + first).alias("offset"),
+            (place - first).alias("place"),
+            F.when(~is_tally, F.slice("words", first + 1, 2 * window - 1)).alias("words"),
+        )
     )
+    return scanned.where(is_tally).select("key", "n_words"), scanned.where(~is_tally)
+
+
+def _occurrences(seeds: DataFrame, windows: DataFrame) -> DataFrame:
+    """Return `key`, `n_words`, `window`, `start` and `end` of every occurrence, some twice."""
     shapes = windows.select("fingerprint", "lead", "length").distinct()
     start = F.col("place") - F.col("lead")
     around = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("length"))
@@ -204,7 +224,10 @@ def _occurrences(
 
 
 def _fingerprints(docs: DataFrame, stretches: Sequence[int], window: int) -> DataFrame:
-    """Return the corpus's fingerprints, each with the `words` and `offset` of its passage."""
+    """Return the corpus's fingerprints, each with the `words` and `offset` of its passage.
+
+    One further row per text, without a fingerprint, stands for the text itself.
+    """
 
     def passages(words: Column) -> Column:
         return F.transform(
@@ -216,19 +239,23 @@ def _fingerprints(docs: DataFrame, stretches: Sequence[int], window: int) -> Dat
             ),
         )
 
-    winnowed = F.concat(*[winnow(F.col("words"), stretch) for stretch in stretches])
-    # A plain explode would make Spark infer a filter that winnows each passage a second time.
+    first = F.col("first")
+    last = F.least(F.size("words"), F.lit(_PASSAGE_WORDS - 1))
+    tally = F.array_repeat(F.lit(None).cast("bigint"), (F.col("offset") + first == 0).cast("int"))
+    winnowed = [winnow(F.col("words"), stretch, first, _RUNS_PER_ROW) for stretch in stretches]
     return (
         docs.select(row_key().alias("key"), "text")
-        .select("key", F.inline(let(_split(ascii_lower(or_empty())), passages)))
-        .withColumn("winnowed", winnowed)
+        .select("key", F.inline(let(_words(), passages)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RUNS_PER_ROW))))
+        .withColumn("winnowed", F.concat(tally, *winnowed))
+        # A plain explode would make Spark infer a filter that winnows everything a second time.
         .select("key", "n_words", "offset", "words", F.explode_outer("winnowed").alias("placed"))
         .withColumn("fingerprint", _fingerprint(F.col("placed")))
     )
 
 
-def _passing_filter(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Drop most fingerprints that no window has, by a broadcast Bloom filter of bounded size.
+def _with_filter_verdict(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
+    """Add whether a fingerprint is `maybe_known`, by a broadcast Bloom filter of bounded size.
 
     A benchmark that overfills the filter only lets more rows through to the exact join.
     """
@@ -238,5 +265,5 @@ def _passing_filter(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
         "shiftleft(1L, int(fingerprint & 63)) | shiftleft(1L, int(shiftright(fingerprint, 6) & 63))"
     )
     slots = windows.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
-    maybe_known = (slot == F.col("slot")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return fingerprints.join(F.broadcast(slots), maybe_known).drop("slot", "bits")
+    probed = fingerprints.join(F.broadcast(slots), slot == F.col("slot"), "left")
+    return probed.withColumn("maybe_known", F.col("bits").bitwiseAND(bits) == bits)

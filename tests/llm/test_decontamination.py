@@ -72,5 +72,5 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 
 
 def test_winnowing_keeps_about_two_in_seven_hashes(spark):
-    kept = numbered(spark, [prose(0, 1000)]).select(F.size(winnow(F.split("text", " "), 13)))
-    assert 250 < kept.first()[0] < 320
+    kept = winnow(F.split(F.lit(prose(0, 1012)), " "), 13, F.col("id").cast("int"), 10)
+    assert 250 < spark.range(0, 1000, 10).select(F.explode(kept)).distinct().count() < 320
