@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,10 +45,22 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(by_table)
 
 
-def sliding(items: Column, size: int, summary: Callable[[Column, Column], Column]) -> Column:
-    """Map each run of `size` items, with its start from 0. Null if there are too few items."""
-    starts = F.when(F.size(items) >= size, F.sequence(F.lit(0), F.size(items) - size))
-    return F.transform(starts, lambda start: summary(F.slice(items, start + 1, size), start))
+def rolling(values: Column, size: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Reduce each run of `size` elements of an array to one, as for a minimum or a hash.
+
+    Each pass combines two shorter runs that may overlap, so there are only log2(size) passes.
+    """
+
+    def widened(runs: Column, step: int) -> Column:
+        count = F.greatest(F.size(runs) - step, F.lit(0))
+        earlier, later = F.slice(runs, 1, count), F.slice(runs, step + 1, count)
+        return F.zip_with(earlier, later, lambda one, other: combine(one, other))
+
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values, reach = let(values, partial(widened, step=step)), reach + step
+    return values
 
 
 def total(numbers: Column, kind: str = "bigint") -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.llm.columns import BLANKS, let, or_empty, sliding, total
+from forgelens.llm.columns import BLANKS, let, or_empty, rolling, total
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -174,4 +174,5 @@ def _words_in_repeated_windows(words: Column) -> Column:
         has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(has_repeats, let(starts, covered)).otherwise(0)
 
-    return let(sliding(words, REPEAT_WINDOW, lambda window, _: F.xxhash64(window)), count)
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
+    return let(rolling(word_hashes, REPEAT_WINDOW, F.xxhash64), count)
