@@ -13,6 +13,7 @@ is listed first.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
@@ -120,7 +121,8 @@ class LicenseScanner:
         self._plain = _compressor()
         self._cues = re.compile("|".join(CUES), re.IGNORECASE)
         self._reach = 2 * max((len(template.text) for template in templates), default=0)
-        self._longest = max((len(wording.words) for wording in self._wordings), default=1)
+        most_words = max((len(wording.words) for wording in self._wordings), default=1)
+        self._longest = math.ceil(most_words * (1 + max_changed))
 
     def scan(self, text: str) -> list[Notice]:
         """Return all notices of a text, in order."""
@@ -145,15 +147,22 @@ class LicenseScanner:
         return stretches
 
     def _take_notices(self, words: list[str]) -> Iterator[Notice]:
-        """Search the block around each licensing term that no notice has claimed yet."""
-        for at in range(len(words)):
-            first = max(0, at - 2 * self._longest)
-            while self._cues.search(words[at]) and (
-                found := self._best_notice(words[first : at + 2 * self._longest])
-            ):
+        """Search a block around each licensing term that no earlier block has covered.
+
+        A notice that starts late in a block may be cut off there, so it is left to the next one.
+        """
+        covered = 0
+        for at, word in enumerate(words):
+            if at < covered or not self._cues.search(word):
+                continue
+            first, covered = max(0, at - self._longest), at + self._longest
+            block = words[first : covered + self._longest]
+            while found := self._best_notice(block):
                 start, end = first + found.start, first + found.end
-                words[start:end] = [""] * (end - start)
-                yield found._replace(start=start, end=end)
+                block[found.start : found.end] = taken = [""] * (end - start)
+                if start < covered:
+                    words[start:end] = taken
+                    yield found._replace(start=start, end=end)
 
     def _best_notice(self, words: list[str]) -> Notice | None:
         # No template can save anything on other words or lone ones, which would only add noise.

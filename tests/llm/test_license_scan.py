@@ -61,6 +61,17 @@ def test_all_notices_of_a_crowded_text_are_found_in_order(scan):
     assert [notice.license for notice in scan(text)] == [*STATEMENTS, "MIT"] * 30
 
 
+def test_a_long_notice_is_not_mistaken_for_its_first_part(scan):
+    three_clauses = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    for distance in range(0, 300, 7):
+        (notice,) = scan(f"Copyright {prose(0, distance)} {three_clauses}")
+        assert notice.license == "BSD-3-Clause"
+
+
+def test_a_text_of_nothing_but_licensing_terms_has_no_notice(scan):
+    assert scan("copyright license " * 50_000) == []
+
+
 def test_the_sample_corpus_matches_a_search_for_its_statements(spark, large):
     docs = Corpus(spark, large).documents()
     found = dict(values(scan_licenses(docs), "doc_id", "licenses"))
