@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgelens.concurrency import side_by_side
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize, materialize_measured
+from forgelens.scratch import materialize, materialize_measured, release
 
 # A node with more edges than this has them split over several tasks.
 EDGES_PER_TASK = 1_000_000
@@ -37,12 +37,15 @@ def bipartite_pagerank(
     inward, outward = side_by_side(
         edges.sparkSession, [partial(_Flow, edges, *ends, edges_per_task) for ends in directions]
     )
+    finished: list[DataFrame] = []
     try:
         scores = (inward if iterations % 2 else outward).degrees.withColumn("score", F.lit(1.0))
         for remaining in reversed(range(iterations)):
             scores = (outward if remaining % 2 else inward).pass_on(scores, damping)
             if remaining % STEPS_PER_CHECKPOINT == 0:
                 scores = materialize(scores)
+                release(*finished)
+                finished = [scores]
     finally:
         inward.edges.unpersist()
         outward.edges.unpersist()
