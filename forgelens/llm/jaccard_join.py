@@ -4,12 +4,14 @@
 2. Nodes are shuffled on their band hashes. A bucket is named after its least node, its leader.
 3. Buckets with one leader form a cell. Similar texts meet in many bands but under few leaders,
    so a text travels to a few cells and not to each of its buckets or partners.
-4. A cell is cut into blocks of bounded size, and each task verifies two of them on the full
+4. The texts of a crowded cell are first compared with its leader. Those within half the allowed
+   distance form a core, whose pairs are all links by the triangle inequality and need no check.
+5. A cell is cut into blocks of bounded size, and each task verifies two of them on the full
    n-gram sets. A pair is verified only in the cell of the first band that it shares.
-5. Tasks return counts of links and a spanning forest, whose components are the classes.
+6. Tasks return counts of links and a spanning forest, whose components are the classes.
 
-No bucket is capped and no list of pairs is built. Counting the links within a group of n different
-texts still takes n²/2 comparisons, which are matrix products spread evenly over the tasks.
+No bucket is capped and no list of pairs is built. A group of close copies costs time in proportion
+to its size. Only its texts outside the core are compared with all others, block by block.
 
 Every row is a document, also one with a null id or one that repeats. Equal texts are always
 linked, empty ones too. A text of fewer words than an n-gram is a single n-gram.
@@ -19,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,15 +65,18 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     `n_links` counts the other rows that reach the threshold with it. Chains of links form a class,
     which is named after its least `doc_id`; null is less than any other.
     """
-    rows = docs.select("doc_id", _digest())
-    return skew_join(rows, _classes(docs, similarity), "digest").select(
+    # A hair more than half way keeps rounding from admitting a pair just under the threshold.
+    classes = _classes(docs, similarity, core_similarity=(1 + similarity.threshold) / 2 + 1e-12)
+    return skew_join(docs.select("doc_id", _digest()), classes, "digest").select(
         "doc_id", F.col("first.id").alias("class_id"), "n_links"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Return, unchanged, one row of each class: that with the least `doc_id`."""
-    firsts = _classes(docs, similarity).where(F.col("key") == F.col("first")).select("key")
+    """Return, unchanged, the row with the least `doc_id` of each class; any one if it repeats."""
+    # As links are not counted, a core can take in all that is linked to its leader.
+    classes = _classes(docs, similarity, core_similarity=similarity.threshold)
+    firsts = classes.where(F.col("key") == F.col("first")).select("key")
     return _one_row_each(docs, firsts).select("row.*")
 
 
@@ -82,11 +89,16 @@ def _one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return top_k(attach(docs, row_key(), wanted, "inner"), ["key"], ["key"], 1, "copy").drop("copy")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
     """Return each text's `digest`, least `key` and `n_links`, and the `first` key of its class."""
     nodes = store(_nodes(docs, similarity))
-    members = store(_members(nodes, similarity))
-    verified = store(_verify(docs, members, similarity))
+    members = store(
+        _one_row_each(docs.select("doc_id", "text"), _members(nodes, similarity))
+        .withColumn("text", readable("row.text"))
+        .drop("key", "row")
+    )
+    cores = store(_cores(members, similarity, core_similarity))
+    verified = store(_links_within(cores).unionByName(_verify(members, cores, similarity)))
     labels = connected_components(verified.select("node", "root").toDF("a", "b"))
     linked = store(
         verified.groupBy("node")
@@ -105,17 +117,18 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return one row per distinct text. Results do not depend on how the nodes are numbered."""
+    """Return one row per distinct text, with `node` numbers that rise with the digest."""
     banding, ngram = similarity.banding(), similarity.ngram
 
     def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
         for *passed, text in rows:
             yield *passed, banding.band_hashes(ngram_hashes(text, ngram))
 
+    weight = F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
     texts = docs.select(
         _digest(),
         row_key().alias("key"),
-        F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)).alias("bytes"),
+        F.least(weight, F.lit(similarity.block_bytes)).alias("bytes"),
         readable(),
     )
     schema = extended(texts, ["digest", "key", "bytes"], "bands array<bigint>")
@@ -127,6 +140,7 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.count("*").alias("copies"),
             F.first("bands").alias("bands"),
         )
+        .orderBy("digest")
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -155,21 +169,50 @@ def _members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verify(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Return `node`, its `links` within one pair of blocks, and its component's `root` there."""
-    own_cells = F.array_distinct(F.filter("leaders", lambda leader: leader >= 0))
-    visits = members.select("node", "bytes", F.explode(own_cells).alias("cell"))
-    blocks = F.least(F.ceil(F.sum("bytes") / similarity.block_bytes), F.count("*"))
-    routes = (
-        skew_join(visits, visits.groupBy("cell").agg(blocks.alias("blocks")), "cell")
+def _visits(members: DataFrame) -> DataFrame:
+    cells = F.array_distinct(F.filter("leaders", lambda leader: leader >= 0))
+    return members.select("node", "bytes", F.explode(cells).alias("cell"))
+
+
+def _cores(members: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    """Return the nodes that are close to the leader of their most crowded cell, their `core`."""
+    ngram = similarity.ngram
+
+    def close(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for (core, center_text), group in groupby(rows, itemgetter(0, 1)):
+            center = _ngram_set(center_text, ngram)
+            for *_, node, copies, text in group:
+                own = _ngram_set(text, ngram)
+                shared = len(np.intersect1d(own, center, assume_unique=True))
+                if shared / (len(own) + len(center) - shared) >= core_similarity:
+                    yield node, core, copies
+
+    visits = _visits(members)
+    sizes = visits.groupBy("cell").agg(F.sum("bytes").alias("size"))
+    crowded = sizes.where(F.col("size") > similarity.block_bytes)
+    homes = (
+        skew_join(visits, crowded, "cell")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("cell", "blocks")).alias("route"))
+        .agg(F.max(F.struct("size", "cell"))["cell"].alias("core"))
     )
+    centers = members.select(F.col("node").alias("cell"), "text").join(crowded, "cell", "semi")
+    pairs = skew_join(members.join(homes, "node"), centers.toDF("core", "center"), "core")
+    schema = "node bigint, core bigint, copies bigint"
+    return map_rows(pairs.select("core", "center", "node", "copies", "text"), close, schema)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return skew_join(cores, sizes, "core").select("node", F.col("core").alias("root"), links)
+
+
+def _verify(members: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """Return `node`, its `links` within one pair of blocks, and its component's `root` there."""
     tiles = (
-        _one_row_each(docs.select("doc_id", "text"), members.join(routes, "node"))
-        .select("node", "copies", "leaders", readable("row.text").alias("text"), F.inline("route"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(_routes(members, cores, similarity.block_bytes), "node")
+        .select("node", "core", "copies", "leaders", "text", F.inline("route"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
@@ -180,15 +223,51 @@ def _verify(docs: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     return tiles.groupBy("cell", "low", "high").applyInArrow(verify, schema)
 
 
+def _routes(members: DataFrame, cores: DataFrame, block_bytes: int) -> DataFrame:
+    """List each node's `block` in each `cell`, and how many blocks there are its `partners`.
+
+    The cell's largest core fills the last blocks, which are not compared with each other. A node
+    outside all cores gets a negative `core` of its own.
+    """
+    core = F.col("core")
+    visits = _visits(members).join(cores, "node", "left")
+    visits = visits.withColumn("core", F.coalesce(core, -1 - F.col("node")))
+    inner_bytes = F.coalesce("main.bytes", F.lit(0))
+    cells = (
+        visits.groupBy("cell", F.greatest(core, F.lit(-1)).alias("core"))
+        .agg(F.sum("bytes").alias("bytes"))
+        .groupBy("cell")
+        .agg(
+            F.max(F.when(core >= 0, F.struct("bytes", core))).alias("main"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .select(
+            "cell",
+            F.col("main.core").alias("main"),
+            F.ceil(inner_bytes / block_bytes).alias("inner"),
+            F.ceil((F.col("bytes") - inner_bytes) / block_bytes).alias("outer"),
+        )
+    )
+    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    is_inner = core == F.col("main")
+    block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
+    return (
+        skew_join(visits, cells.where(outer > 0), "cell")
+        .withColumn("partners", F.when(is_inner, outer).otherwise(outer + inner))
+        .groupBy("node", core)
+        .agg(F.collect_list(F.struct("cell", block.alias("block"), "partners")).alias("route"))
+    )
+
+
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, cores, copies, block = map(np.asarray, tile.select(["node", "core", "copies", "block"]))
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
 
     meet = leaders[left, None] == leaders[None, right]
     first_leader = np.take_along_axis(leaders[left], meet.argmax(axis=2), axis=1)
-    pairs = meet.any(axis=2) & (first_leader == cell) & (left[:, None] != right)
+    pairs = meet.any(axis=2) & (first_leader == cell) & (cores[left, None] != cores[right])
 
     linked = np.zeros((len(nodes), len(nodes)), bool)
     if pairs.any():

@@ -6,7 +6,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from forgelens.llm import jaccard_join as module
 from forgelens.llm.corpus import Corpus
 from forgelens.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from forgelens.llm.minhash import Banding, ngram_hashes
@@ -46,8 +48,25 @@ def test_classes_and_links_match_brute_force_whatever_the_blocks(spark, block_by
     texts += [texts[9], texts[9], texts[9].upper(), None, "", " \n", "one two", "One  two", "one"]
     rows = list(zip(draw.sample(range(-50, 500), len(texts)), texts, strict=True))
     rows += [rows[20], (rows[0][0], texts[1])]
-    found = jaccard_join(documents(spark, rows), Similarity(block_bytes=block_bytes))
-    assert bag(found) == bag(plain_join(rows))
+    docs, similarity = documents(spark, rows), Similarity(block_bytes=block_bytes)
+    expected = plain_join(rows)
+    assert bag(jaccard_join(docs, similarity)) == bag(expected)
+    kept = values(drop_near_duplicates(docs, similarity), "doc_id")
+    assert set(kept) == {class_id for _, class_id, _ in expected}
+
+
+def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    def watched(*arguments):
+        routes.append(plan_routes(*arguments))
+        return routes[-1]
+
+    plan_routes, routes, page = module._routes, [], prose("page", 100)
+    monkeypatch.setattr(module, "_routes", watched)
+    texts = [f"{page} visitor{n}" for n in range(3000)] + [f"{page} {prose(0, 15)}"]
+    found = jaccard_join(numbered(spark, texts), Similarity(block_bytes=100_000))
+    assert set(values(found, "class_id", "n_links")) == {(0, 3000)}
+    (trips,) = routes[0].select(F.inline("route")).agg(F.sum("partners")).first()
+    assert trips < 3 * len(texts)
 
 
 def test_the_sample_corpus_matches_brute_force(spark, medium):
