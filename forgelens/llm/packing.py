@@ -35,7 +35,9 @@ from forgelens.llm.tokenizing import BatchEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-_LANE_TOKENS = 1 << 20
+# One task adds up a queue's lanes, so beyond a million of them the lanes grow instead.
+_LANE_TOKENS = 1 << 18
+_MAX_LANE_BITS = 20
 _WHOLE_WEIGHT = 1 << 40
 
 
@@ -83,7 +85,7 @@ def pack_documents(
     queue, sizes, weights = _queues(tokenized, packing)
     window = packing.window_sequences * packing.sequence_tokens
     rounds = DeficitRoundRobin(sizes, weights, window)
-    queued = _line_up(tokenized.withColumn("queue", queue), sum(sizes), packing.seed)
+    queued = _line_up(tokenized.withColumn("queue", queue), sizes, packing.seed)
     return _cut(queued, rounds, packing.sequence_tokens, id_type)
 
 
@@ -111,13 +113,14 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataF
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast value from task to task, so it builds its encoder only once.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BatchEncoder(shared.value["definition"])
         for batch in batches:
-            encoder = encoder or BatchEncoder(shared.value)
-            ids, ends = encoder.encode(batch["text"])
+            ids, ends = shared.value["encoder"].encode(batch["text"])
             ids = np.insert(ids.astype(id_type), ends, end_id)
             bounds = np.append(0, ends + np.arange(1, len(ends) + 1))
             offsets = (bounds * ids.itemsize).astype(np.int32)
@@ -158,11 +161,12 @@ def _queues(tokenized: DataFrame, packing: Packing) -> tuple[Column, list[int],
     return F.pmod(place - 1, F.lit(len(sizes))), sizes, [max(1, weight) for weight in weights]
 
 
-def _line_up(tokenized: DataFrame, n_tokens: int, seed: int) -> DataFrame:
+def _line_up(tokenized: DataFrame, sizes: list[int], seed: int) -> DataFrame:
     """Add the `position` of each document's first token in its queue."""
-    lane_bits = max(1, (n_tokens // _LANE_TOKENS).bit_length())
+    lane_bits = [max(1, (size // _LANE_TOKENS).bit_length()) for size in sizes]
+    shifts = F.lit([64 - min(bits, _MAX_LANE_BITS) for bits in lane_bits])
     drawn = tokenized.withColumn("lot", F.xxhash64(F.lit(seed), "lot")).withColumn(
-        "lane", F.shiftright("lot", 64 - lane_bits)
+        "lane", F.call_function("shiftright", "lot", shifts[F.col("queue")])
     )
 
     def tokens_before(tokens: str, group: list[str], order: str) -> Column:

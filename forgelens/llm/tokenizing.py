@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import json
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-_MAX_REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 512
+# The pattern by which a byte-level BPE splits a text before it merges.
+_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Beyond Latin, Greek and Cyrillic, libraries may know different letters.
+_OTHER_SCRIPTS = r"[^\x{0}-\x{52f}]"
+_SEPARATOR = "\ue000"
 
 
 class BatchEncoder:
     """Gives exactly the tokenizer's ids, without special tokens; their strings are ordinary text.
 
-    A byte-level BPE never merges across certain points, such as the space after a word. Texts are
-    cut there, and only the words that were not seen before are encoded, which is several times
-    faster. Any other kind of tokenizer gets the whole texts.
+    A plain byte-level BPE never merges across certain points, such as the space after a word. So
+    texts are cut there and only a batch's distinct words are encoded. Most of them go through
+    `tiktoken`, which does the same merges faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -26,52 +31,57 @@ class BatchEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _is_plain_byte_level(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._forget()
+        parsed = json.loads(definition)
+        self._fast = _as_ranks(parsed["model"]) if _is_plain_byte_level(parsed) else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and where those of each text end."""
-        if not self._by_word:
-            ids = pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        if not self._fast:
+            ids = self._encode_each(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
         words, word_ends = _split_words(texts)
         distinct = words.dictionary_encode()
-        ids = self._look_up(distinct.dictionary).take(distinct.indices)
+        is_other = pc.match_substring_regex(distinct.dictionary, _OTHER_SCRIPTS)
+        usual_first = pa.concat_arrays(
+            [
+                self._encode_joined(distinct.dictionary.filter(pc.invert(is_other))),
+                self._encode_each(distinct.dictionary.filter(is_other)),
+            ]
+        )
+        places = pc.subtract(pc.rank(is_other), 1)
+        ids = usual_first.take(places.take(distinct.indices))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[word_ends]
 
-    def _ids(self, text: str | list[str]) -> list[int]:
-        return self._tokenizer.encode(
-            text, is_pretokenized=isinstance(text, list), add_special_tokens=False
-        ).ids
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.int32()))
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        if is_new.any():
-            places[is_new] = len(self._words) + np.arange(is_new.sum())
-            new = words.filter(is_new)
-            self._words = pa.concat_arrays([self._words, new])
-            self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
-        return self._word_ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words per call, and find each word's ids by adding up their bytes."""
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        ids = np.concatenate(
-            [self._ids(words.slice(first, _WORDS_PER_CALL).to_pylist()) for first in calls]
-        )
-        word_ends = np.cumsum(pc.binary_length(words).to_numpy())
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        return pa.LargeListArray.from_arrays(np.append(0, ends), ids.astype(np.int32))
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = self._fast.encode_to_numpy(joined, allowed_special="all")
+        is_separator = ids == self._fast.max_token_value
+        ends = np.flatnonzero(is_separator) - np.arange(len(words))
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids[~is_separator])
+
+
+def _as_ranks(model: dict) -> tiktoken.Encoding | None:
+    """Restate a vocabulary for `tiktoken`, provided that its ids follow the order of its merges."""
+    # The vocabulary spells each byte as a character: itself if visible, else one from U+0100 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    hidden = sorted(set(range(256)) - set(visible))
+    byte_of = dict(enumerate(hidden, start=256))
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    single, merged = list(map(chr, [*visible, *byte_of])), list(map("".join, pairs))
+    ids = list(map(model["vocab"].get, single + merged))
+    if None in ids or any(one >= following for one, following in pairwise(ids[len(single) :])):
+        return None
+    tokens = (token.translate(byte_of).encode("latin-1") for token in single + merged)
+    return tiktoken.Encoding(
+        "words",
+        pat_str=_BYTE_LEVEL_PATTERN,
+        mergeable_ranks=dict(zip(tokens, ids, strict=True)),
+        special_tokens={_SEPARATOR: max(ids) + 1},
+    )
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -17,7 +17,8 @@ from tests.builders import values
 from tests.llm.texts import bag, documents, prose
 
 SOURCED = "doc_id bigint, text string, source string"
-TRICKY = [*" \n\t\xa0\u2003\x1c\x85aZé×.'7🚀", "  ", "\n\n", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\xa0\u2003\x1c\x85\0\xad\ue000aZéЖ語×.'7🚀", "  ", "\n\n", "'s", "'ll", "the"]
+TRICKY += ["<|endoftext|>"]
 
 
 def plain_ids(tokenizer, text):
@@ -45,6 +46,15 @@ def test_encoding_by_word_gives_the_tokenizers_ids(encoders, texts):
     assert found == [plain_ids(tokenizer, text) for text in texts]
 
 
+def test_every_token_and_early_character_is_encoded_like_the_tokenizer_does():
+    tokenizer, encoder = load(TOKENIZER_FILE)
+    tokens = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    texts = tokens + [one + other.strip() for one, other in zip(tokens, reversed(tokens))]
+    texts += [f"a{chr(code)}b {chr(code)}1 .{chr(code)}{chr(code)} " for code in range(0x800)]
+    ids, _ = encoder.encode(pa.array(texts))
+    assert ids.tolist() == [number for text in texts for number in plain_ids(tokenizer, text)]
+
+
 @given(
     strategies.lists(strategies.tuples(*[strategies.integers(1, 60)] * 2), min_size=1, max_size=5),
     strategies.integers(1, 30),
