@@ -82,7 +82,8 @@ def retire(raw: DayTable, cold: DayTable, cutoff: date) -> list[date]:
         return []
 
     def rows_of(days: Collection[date]) -> DataFrame:
-        return raw.read(days).withColumn("source_file", F.col("_metadata.file_name"))
+        noted = raw.read(days).withColumn("source_file", F.col("_metadata.file_name"))
+        return noted.select(cold.spec.schema.names)
 
     begun = set(expired).intersection(cold.days())
     to_move = rows_of(set(expired) - begun)
