@@ -141,8 +141,8 @@ def _records(
         "Content-Type": _HTTP_RESPONSE,
     }
     if original:
-        reference = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original)}
-        yield format_record(leading | reference, _HTTP_HEAD)
+        referral = {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original)}
+        yield format_record(leading | referral, _HTTP_HEAD)
         return
 
     block, size = _HTTP_HEAD + encode_chunked(payload, layout.chunk_bytes), layout.segment_bytes
