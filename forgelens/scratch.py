@@ -82,10 +82,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the copy also lets later steps read
     only some columns and choose their joins from its true size.
     """
-    spark = rows.sparkSession
-    folder, name = _unused_entry(spark, "step")
+    return _stored_as(rows, *_unused_entry(rows.sparkSession, "step"))
+
+
+def materialize_outcome(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `job` returns, and free all that it stored on the way, also if it fails."""
+    entry = _unused_entry(spark, "step")
+    with short_lived_scratch(spark):
+        return _stored_as(job(), *entry)
+
+
+def _stored_as(rows: DataFrame, folder: TemporaryFolder, name: str) -> DataFrame:
     rows.write.parquet(f"{folder.path}/{name}")
-    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
     _removers[stored] = partial(folder.remove_entry, name)
     return stored
 

@@ -51,6 +51,17 @@ def test_a_released_copy_is_gone_and_others_stay(spark):
     assert (kept.exists(), file.exists()) == (True, False)
 
 
+def test_a_job_leaves_only_its_outcome(spark):
+    steps = []
+
+    def job():
+        steps.append(stored_file(spark.range(3)))
+        return spark.read.parquet(str(steps[0].parent))
+
+    outcome = scratch.materialize_outcome(spark, job)
+    assert (steps[0].exists(), outcome.count()) == (False, 3)
+
+
 def test_scratch_databases_leave_the_catalog_and_lasting_ones_stay(spark, warehouse, monkeypatch):
     monkeypatch.setattr(stores, "_scratch_warehouses", [])
     passing = stores.empty_warehouse(spark)
