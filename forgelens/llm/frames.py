@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize, materialize_measured
+from forgelens.scratch import materialize, materialize_measured, materialize_outcome, release
 from forgelens.session import filled_in
 
 # A stored step is never computed again, so its shuffle files can go as soon as it is written.
@@ -34,6 +35,20 @@ def store_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict
         return materialize_measured(rows, **measures)
 
 
+def store_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through the stages, each of which reads the stored result of the one before.
+
+    Once a result is stored, the stage's working tables and the result before it are freed. So the
+    space that is needed is that of the largest stage, however many there are.
+    """
+    for number, stage in enumerate(stages):
+        with filled_in(rows.sparkSession, _WHILE_STORING):
+            finished, rows = rows, materialize_outcome(rows.sparkSession, partial(stage, rows))
+        if number:
+            release(finished)
+    return rows
+
+
 def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
     """Join wide `rows` to narrow `facts` that have a unique `key`, without sorting the former.
 
