@@ -7,11 +7,13 @@ operators' modules state what becomes of nulls and repeated rows; no documents g
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.llm.corpus import Corpus, prepare
 from forgelens.llm.decontamination import drop_contaminated
-from forgelens.llm.frames import store
+from forgelens.llm.frames import store_stages
 from forgelens.llm.jaccard_join import drop_near_duplicates
 from forgelens.llm.line_dedup import cleaned_rows, dedup_lines
 from forgelens.llm.packing import pack_documents
@@ -59,7 +61,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the corpus's documents, storing each one's result as Parquet."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    stages = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return store_stages(Corpus(spark, sf_dir).documents(), stages)
