@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from forgelens.llm.frames import store
@@ -49,6 +50,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert values(pieces.where("start = 0"), "doc_id") == survivors[-1]
 
 
+def test_a_run_leaves_only_its_input_and_its_result(spark, tmp_path):
+    docs = write_corpus(spark, tmp_path, [(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50))])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    left = set(shared.rglob("*.parquet")) - before
+    assert left == {Path(urlparse(file).path) for file in pieces.inputFiles()}
+    assert values(pieces.where("start = 0"), "doc_id") == [1, 3]
+    assert values(docs, "doc_id") == [1, 2, 3]
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
