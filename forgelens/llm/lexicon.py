@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import Column
@@ -25,10 +26,15 @@ _LEAST_PENALTY = 0.001
 
 def distinct_tokens(text: str) -> set[str]:
     """Return a text's lower-cased words and their stems, which stand in for unseen word forms."""
-    words = set(_WORD.findall(text.lower()))
+    words = set(_WORD.findall(lowered(text)))
     return words | {word[:_STEM_LETTERS] + "-" for word in words}
 
 
+def lowered(text: str) -> str:
+    """Lower-case a text so that all characters keep their places. Only "İ" would become two."""
+    return text.replace("İ", "i").lower()
+
+
 def surprise(marked: Column, plain: Column, share: float) -> Column:
     """Return the G statistic of a token's two counts, if `share` of them is expected as marked."""
 
@@ -56,16 +62,26 @@ def background_score(marked_rate: float, plain_rate: float) -> float:
 
 def scan(
     text: str, scores: Mapping[str, float], background: float
-) -> tuple[int, list[tuple[int, int, float]]]:
-    """Return a text's number of words, and its maximal scoring segments of words."""
-    words = _WORD.findall(text.lower())
+) -> tuple[int, list[tuple[int, int, int, int, float]]]:
+    """Return a text's number of words, and its maximal scoring segments.
+
+    A segment has its start and end in words, the same in characters, and its score.
+    """
+    text = lowered(text)
+    words = _WORD.findall(text)
     score = scores.get
     gains = [
         (position, gain)
         for position, word in enumerate(words)
         if (gain := score(word) or score(word[:_STEM_LETTERS] + "-"))
     ]
-    return len(words), maximal_segments(gains, background)
+    places, passed, segments = _WORD.finditer(text), 0, []
+    for start, end, gain in maximal_segments(gains, background):
+        first = next(islice(places, start - passed, None))
+        last = next(islice(places, end - start - 2, None)) if end - start > 1 else first
+        segments.append((start, end, first.start(), last.end(), gain))
+        passed = end
+    return len(words), segments
 
 
 def fit_logistic(points: Sequence[tuple[float, bool, float]]) -> tuple[float, float]:

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelens.llm.columns import readable, total
 from forgelens.llm.frames import extended, map_rows, store, store_measured
@@ -37,6 +38,7 @@ from forgelens.llm.lexicon import (
 from forgelens.llm.minhash import Banding, ngram_hashes
 from forgelens.operators.joins import skew_join
 from forgelens.operators.ranking import top_k
+from forgelens.sources import folders
 
 # The scores of the known tokens, and that of all others.
 Lexicon = tuple[dict[str, float], float]
@@ -48,6 +50,10 @@ _TEXTS_PER_COUNT = 1000
 # A clean text without evidence and a toxic one with plenty keep the fitted curve rising.
 _PRIOR_POINTS = [(0.0, False, 1.0), (5.0, True, 1.0)]
 
+_SEGMENT = "struct<start: int, end: int, start_char: int, end_char: int, score: double>"
+_SAVED_MODEL = """scores map<string, double>, background double, rate double, decay double,
+    max_expected double, intercept double, slope double"""
+
 
 @dataclass(frozen=True)
 class Training:
@@ -98,13 +104,25 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Return each row's `doc_id`, its `score` from 0 to 1, `n_words` and toxic `passages`.
 
-        A passage runs from word `start` up to word `end`, and has a `score` and a `p_value`.
+        A passage runs from word `start` up to word `end`, which is from character `start_char` up
+        to `end_char`, all counted from 0. It has a `score` and a `p_value`.
         """
         texts = docs.select("doc_id", F.lit(0).alias("lexicon"), readable().alias("text"))
         found = _scan(texts, "doc_id", [self.lexicon]).withColumn("passages", self.tail.passages())
         score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(F.col("passages"))))
         return found.select("doc_id", score.alias("score"), "n_words", "passages")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, so that later jobs can score without the labels."""
+        row = (*self.lexicon, *astuple(self.tail), self.intercept, self.slope)
+        folders.few_rows(spark, [row], StructType.fromDDL(_SAVED_MODEL)).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """Read a model that `save` wrote."""
+        scores, background, *tail, intercept, slope = spark.read.parquet(folder).first()
+        return cls((scores, background), CleanTail(*tail), intercept, slope)
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
@@ -146,7 +164,7 @@ def _scan(texts: DataFrame, passed: str, lexicons: Sequence[Lexicon]) -> DataFra
         for value, lexicon, text in rows:
             yield value, *scan(text, *shared.value[lexicon])
 
-    added = "n_words bigint, segments array<struct<start: int, end: int, score: double>>"
+    added = f"n_words bigint, segments array<{_SEGMENT}>"
     return map_rows(texts.select(passed, "lexicon", "text"), run, extended(texts, [passed], added))
 
 

@@ -1,13 +1,16 @@
 """Toxic passages. The insults are made up for the tests."""
 
+import sys
+
 import pytest
 from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
 from forgelens.llm.corpus import Corpus
+from forgelens.llm.lexicon import lowered, scan
 from forgelens.llm.queries import toxicity_scores
 from forgelens.llm.segments import maximal_segments
-from forgelens.llm.toxicity import Training, train_toxicity
+from forgelens.llm.toxicity import ToxicityModel, Training, train_toxicity
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
 from tests.llm.texts import documents, numbered, prose
@@ -32,6 +35,20 @@ def test_the_linear_scan_finds_every_maximal_segment(scores):
     assert maximal_segments(gains, -1) == plain_segments(scores)
 
 
+def test_no_character_grows_in_lower_case():
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    assert len(lowered(everything)) == len(everything)
+
+
+@given(strategies.lists(strategies.sampled_from(["İzmir", "a", "é", "Zyx"]), max_size=30))
+def test_a_segment_covers_the_same_words_and_characters(words):
+    text = "🚀, ".join(words)
+    _, segments = scan(text, {"zyx": 2.5}, -1)
+    for start, end, start_char, end_char, _ in segments:
+        assert text[start_char:end_char] == "🚀, ".join(words[start:end])
+    assert sum(words[start:end].count("Zyx") for start, end, *_ in segments) == words.count("Zyx")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [f"{prose(n, 40)} {RANT if n < 20 else ''}" for n in range(120)] + [None, ""]
@@ -47,6 +64,15 @@ def test_every_passage_of_a_very_long_text_is_found(spark, model):
     passages = values(scored.select(F.inline("passages")), "start", "end")
     assert passages == [(50_000, 50_004), (100_004, 100_012)]
     assert scored.first().score > 0.5
+    excerpts = [text[found.start_char : found.end_char] for found in scored.first().passages]
+    assert excerpts == [RANT, f"{RANT} {RANT}"]
+
+
+def test_a_saved_model_comes_back_unchanged(spark, model, tmp_path):
+    untrained = ToxicityModel(({}, -1.0), model.tail, model.intercept, model.slope)
+    for name, saved in {"trained": model, "untrained": untrained}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        assert ToxicityModel.load(spark, f"{tmp_path}/{name}") == saved
 
 
 def test_scores_depend_on_the_text_alone(spark, model):
