@@ -23,6 +23,15 @@ class Record(NamedTuple):
     fault: str | None = None
 
 
+class Response(NamedTuple):
+    """An HTTP response. Its `payload` has no transfer framing, and is None if that is broken."""
+
+    status: int | None = None
+    content_type: str | None = None
+    content_encoding: str | None = None
+    payload: bytes | None = None
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """Frame a block as a record. Fields without a value are left out."""
     named = {**fields, "Content-Length": len(block)}
@@ -54,14 +63,20 @@ def encode_chunked(payload: bytes, chunk_bytes: int) -> bytes:
     return b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
 
-def parse_response(block: bytes) -> tuple[int | None, bytes | None]:
-    """Return an HTTP response's status and its payload, which is None if the framing is broken."""
+def parse_response(block: bytes) -> Response:
+    """Read the HTTP response in a record's block. Without a status line, nothing is known of it."""
     stream = io.BytesIO(block)
     status_line = _STATUS_LINE.match(stream.readline())
     if not status_line:
-        return None, None
-    is_chunked = _read_fields(stream).get("transfer-encoding", "").lower().endswith("chunked")
-    return int(status_line[1]), _decode_chunked(stream) if is_chunked else stream.read()
+        return Response()
+    fields = _read_fields(stream)
+    is_chunked = fields.get("transfer-encoding", "").lower().endswith("chunked")
+    return Response(
+        int(status_line[1]),
+        fields.get("content-type"),
+        fields.get("content-encoding"),
+        _decode_chunked(stream) if is_chunked else stream.read(),
+    )
 
 
 def _decode_chunked(stream: BinaryIO) -> bytes | None:

@@ -18,22 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm.frames import map_rows, store
-from forgelens.llm.warc_format import RECORD_END, Record, as_number, parse_records, parse_response
+from forgelens.llm.warc_format import (
+    RECORD_END,
+    Record,
+    Response,
+    as_number,
+    parse_records,
+    parse_response,
+)
 from forgelens.operators.joins import skew_join
 
 _SEGMENT = "origin string, number bigint, fields map<string, string>, block binary"
-_DECODED = (
-    "fields map<string, string>, n_segments int, http_status int, payload binary, status string"
-)
+_DECODED = """fields map<string, string>, n_segments int, http_status int, content_type string,
+    content_encoding string, payload binary, status string"""
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Return one row per logical record of the `.warc` and `.warc.gz` files under `folder`.
 
     The columns are `record_id`, `record_type`, `url`, `page_id`, `original_id` (of a revisit), all
-    `fields`, `n_segments`, `http_status`, the `payload` without transfer framing, and `status`:
-    ok, malformed, truncated, missing_segment, wrong_length, bad_framing or wrong_digest.
-    A segment that was stored twice counts once.
+    `fields`, `n_segments`, the response's `http_status`, `content_type` and `content_encoding`, the
+    `payload` without transfer framing, and `status`: ok, malformed, truncated, missing_segment,
+    wrong_length, bad_framing or wrong_digest. A segment that was stored twice counts once.
     """
     parts = _file_parts(spark, folder)
 
@@ -76,7 +82,7 @@ def list_captures(records: DataFrame) -> DataFrame:
     """
     captures = store(
         records.where(F.col("record_type").isin("response", "revisit")).select(
-            *records.drop("fields", "http_status", "payload").columns,
+            *("record_id", "record_type", "url", "page_id", "original_id", "n_segments", "status"),
             F.struct(
                 F.octet_length("payload").cast("bigint").alias("payload_bytes"),
                 F.sha1("payload").alias("payload_digest"),
@@ -155,19 +161,20 @@ def _reassemble(segments: Iterable[tuple]) -> tuple[Record, int]:
 
 
 def _decode(record: Record, n_segments: int) -> tuple:
-    fields, payload, fault = record
-    kind, http_status = fields.get("warc-type"), None
+    fields, block, fault = record
+    kind, response = fields.get("warc-type"), Response(payload=block)
     if not fault and kind == "continuation":
         fault = "missing_segment"
     if not fault and kind == "response":
         if fields.get("content-type", "").startswith("application/http"):
-            http_status, payload = parse_response(payload)
-        if payload is None:
+            response = parse_response(block)
+        if response.payload is None:
             fault = "bad_framing"
-        elif not _has_digest(payload, fields.get("warc-payload-digest", "")):
+        elif not _has_digest(response.payload, fields.get("warc-payload-digest", "")):
             fault = "wrong_digest"
-    payload = None if fault or kind == "revisit" else payload
-    return fields, n_segments, http_status, payload, fault or "ok"
+    if fault or kind == "revisit":
+        response = response._replace(payload=None)
+    return fields, n_segments, *response, fault or "ok"
 
 
 def _has_digest(payload: bytes, stated: str) -> bool:

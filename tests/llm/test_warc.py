@@ -7,7 +7,8 @@ import zlib
 import pytest
 from hypothesis import given, strategies
 
-from forgelens.llm.warc_format import encode_chunked, format_record, parse_response
+from forgelens.llm.warc_format import Response, encode_chunked, format_record, parse_response
+from forgelens.llm.warc_pages import as_text, inflate, restore_pages
 from forgelens.llm.warc_reader import list_captures, read_warc
 from forgelens.llm.warc_writer import Layout, write_warc
 from tests.builders import values
@@ -35,7 +36,7 @@ def segments(name, block, total=None):
 
 @given(strategies.binary(max_size=200), strategies.integers(1, 50))
 def test_chunked_framing_round_trips(payload, size):
-    assert parse_response(CHUNKED + encode_chunked(payload, size)) == (200, payload)
+    assert parse_response(CHUNKED + encode_chunked(payload, size)) == Response(200, payload=payload)
 
 
 @pytest.mark.parametrize(
@@ -48,7 +49,7 @@ def test_chunked_framing_round_trips(payload, size):
     ],
 )
 def test_extensions_and_trailers_are_read_and_broken_framing_is_not(body, payload):
-    assert parse_response(CHUNKED + body) == (200, payload)
+    assert parse_response(CHUNKED + body) == Response(200, payload=payload)
 
 
 def test_pages_come_back_exactly_from_segments_in_many_files(spark, tmp_path):
@@ -120,3 +121,70 @@ def test_damage_costs_only_the_record_that_it_hits(spark, tmp_path):
             (None, "malformed", None),
         ]
     )
+
+
+@pytest.mark.parametrize(
+    ("payload", "encodings", "expected"),
+    [
+        (b"plain", "identity", (b"plain", "ok")),
+        (b"", "gzip", (b"", "ok")),
+        (gzip.compress(b""), "gzip", (b"", "ok")),
+        (gzip.compress(b"two ") + gzip.compress(b"members"), "GZIP", (b"two members", "ok")),
+        (zlib.compress(b"bare", wbits=-15), "deflate", (b"bare", "ok")),
+        (gzip.compress(zlib.compress(b"both")), "deflate, gzip", (b"both", "ok")),
+        (gzip.compress(bytes(100)), "gzip", (bytes(100), "ok")),
+        (gzip.compress(bytes(101)), "gzip", (None, "too_large")),
+        (gzip.compress(b"cut off")[:-3], "gzip", (None, "bad_encoding")),
+        (b"plain", "gzip", (None, "bad_encoding")),
+        (b"plain", "unheard-of", (None, "bad_encoding")),
+    ],
+    ids=range(11),
+)
+def test_content_encodings_are_undone_within_a_bound(payload, encodings, expected):
+    assert inflate(payload, encodings, max_bytes=100) == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "codec", "content_type"),
+    [
+        ("é🚀", "utf-8", ""),
+        ("é🚀", "utf-16", "text/html; charset=utf-8"),
+        ("é €", "cp1252", 'text/html; Charset="ISO-8859-1"'),
+        ("<meta charset=koi8-r>да", "koi8-r", "text/html; charset=unheard-of"),
+        ("<meta charset=koi8-r>да", "utf-8", "text/html; charset=utf-8"),
+        ("é", "utf-8", "text/html; charset=hex"),
+        ("+2AA-", "utf-8", "text/html; charset=utf-7"),
+    ],
+)
+def test_a_page_is_read_in_its_own_character_set(text, codec, content_type):
+    assert as_text(text.encode(codec), content_type) == text
+
+
+@pytest.mark.parametrize("count", [0, 300])
+def test_revisits_get_their_text_back(spark, tmp_path, as_if_large, count):
+    bodies = [prose("hot", 400), None, "é"]
+    rows = [(n or None, f"http://a/{n}", bodies[n % 3]) for n in range(count)]
+    write_warc(documents(spark, rows, PAGES), f"{tmp_path}/out", Layout(segment_bytes=500))
+    records = read_warc(spark, f"{tmp_path}/out")
+    assert records.where("record_type = 'revisit'").count() == max(0, count // 3 - 1)
+    assert bag(restore_pages(records)) == bag((*row[:2], row[2] or "", 200, "ok") for row in rows)
+
+
+def test_a_page_that_cannot_be_restored_says_why(spark, tmp_path):
+    def revisit(page_id, original):
+        fields = {"WARC-Type": "revisit", "WARC-Page-ID": page_id, "WARC-Refers-To": original}
+        return format_record(fields, b"")
+
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: a/b;charset=latin1\r\nContent-Encoding: gzip\r\n\r\n"
+    records = [response("good", head + gzip.compress(b"caf\xe9"), WARC_Page_ID=1)] * 2
+    records += [response("bad", head + b"not packed", WARC_Page_ID=2)]
+    records += [revisit(3, "good"), revisit(4, "bad"), revisit(5, None), revisit(6, "good")[:-2]]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    assert values(restore_pages(read_warc(spark, str(tmp_path))), "page_id", "html", "status") == [
+        *[(1, "café", "ok")] * 2,
+        (2, None, "bad_encoding"),
+        (3, "café", "ok"),
+        (4, None, "missing_original"),
+        (5, None, "missing_original"),
+        (6, None, "truncated"),
+    ]
