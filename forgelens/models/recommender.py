@@ -7,11 +7,13 @@ a person and a repository, without ever pairing repositories.
 A repository's score for a person is the best product, over its circles, of the circle's share in
 the person's work and the repository's share in the circle's contributors. The best scores are
 found without scoring every pair, since only a circle's first untouched repositories can have one.
+For most people these lie in the circle's front, its few most popular repositories, and one task
+finds all their offers. Those who work on more are searched to any depth, spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.accounts import NAME_RULE, BotRule
@@ -22,8 +24,8 @@ from forgelens.operators.communities import modular_communities
 from forgelens.operators.joins import skew_join
 from forgelens.operators.ranking import row_numbers, top_k
 from forgelens.plans.network import human_work
-from forgelens.plans.staging import distinct_events, having
-from forgelens.scratch import materialize, materialize_all
+from forgelens.plans.staging import dedup_events, having, usable_rows
+from forgelens.scratch import materialize, materialize_all, materialize_measured
 
 # No cleaned topic is empty or starts with a space, so these cannot clash with a real one.
 _CATCH_ALL = ""
@@ -31,6 +33,11 @@ _COMMUNITY = " community "
 
 _PAIR = ["actor_login", "repo_id"]
 
+# The bits of a long integer. A circle's front has one place for each.
+_BITS = 64
+# A link grows into dozens of scores, so its shuffled bytes understate the work of a task.
+_LINKS_PER_TASK = 50_000
+
 
 def recommend_repos(
     raw: DataFrame,
@@ -44,35 +51,59 @@ def recommend_repos(
         _active_repos(raw, min_activity),
         human_work(raw, rule).select(*_PAIR, "repo_name").distinct(),
     )
-    touched = materialize(_touched(visits, active))
-    scored = (
-        _circle_scores(touched, active, _circles(touched, metadata), k)
-        .unionByName(touched.select(_PAIR), allowMissingColumns=True)
-        .groupBy(_PAIR)
-        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("untouched"))
-        .where("untouched")
+    fits_front = F.col("breadth") + k <= _BITS
+    touched, counts = materialize_measured(_touched(visits, active), links=F.count_if(fits_front))
+    circles = _circles(touched, metadata)
+    standings = _standings(touched, active, circles)
+    fronts, leaders = _fronts(standings, active)
+
+    def best(scored: DataFrame, names: DataFrame) -> DataFrame:
+        rank = "recommendation_rank"
+        ranked = top_k(scored, ["actor_login"], [F.desc("score"), "repo_id"], k, rank)
+        return ranked.join(names, "repo_id").select(*_PAIR, "repo_name", "score", rank)
+
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    narrow = (
+        touched.where(fits_front)
+        .join(circles, "repo_id", "left")
+        .join(leaders.drop("repo_name"), "repo_id", "left")
+        .repartition(max(cores, counts["links"] // _LINKS_PER_TASK), "actor_login")
     )
-    best = top_k(scored, ["actor_login"], [F.desc("score"), "repo_id"], k, "recommendation_rank")
-    return best.join(active, "repo_id").select(*_PAIR, "repo_name", "score", "recommendation_rank")
+    deep = _deep_scores(touched.where(~fits_front), circles, standings, k)
+    return best(_front_scores(narrow, fronts, k), leaders).unionByName(best(deep, active))
 
 
 def _active_repos(raw: DataFrame, min_activity: int) -> DataFrame:
     """Return the ids that have more than `min_activity` events, each with its latest name.
 
     A name that several of them end on belongs to the one that was seen last.
+
+    An id has no more events than rows, and no fewer than its rows have different marks, since
+    repeats get the same one. Repeats are removed only where these bounds leave the answer open.
     """
+    rows = usable_rows(raw.where(F.col("repo_name") != ""), "repo_id")
+    mark = F.expr(f"shiftleft(1L, pmod(hash(event_id, created_at), {_BITS}))")
     last_seen = F.col("last_seen")
-    return (
-        distinct_events(raw.where(F.col("repo_name") != ""), "repo_id")
-        .groupBy("repo_id", "repo_name")
-        .agg(F.count("*").alias("events"), F.max(F.unix_micros("created_at")).alias("last_seen"))
+    possible = materialize(
+        rows.groupBy("repo_id", "repo_name")
+        .agg(
+            F.count("*").alias("rows"),
+            F.bit_or(mark).alias("marks"),
+            F.max(F.unix_micros("created_at")).alias("last_seen"),
+        )
         .groupBy("repo_id")
         .agg(
-            F.sum("events").alias("events"),
+            F.sum("rows").alias("rows"),
+            (F.bit_count(F.bit_or("marks")) > min_activity).alias("certain"),
             leader("repo_name", by=last_seen).alias("repo_name"),
             F.max(last_seen).alias("last_seen"),
         )
-        .where(F.col("events") > min_activity)
+        .where(F.col("rows") > min_activity)
+    )
+    doubtful = materialize(possible.where(~F.col("certain")).select("repo_id"))
+    counted = dedup_events(rows.join(doubtful, "repo_id", "semi")).groupBy("repo_id").count()
+    return (
+        possible.join(counted.where(F.col("count") <= min_activity), "repo_id", "anti")
         .groupBy("repo_name")
         .agg(leader("repo_id", by=last_seen).alias("repo_id"))
     )
@@ -83,7 +114,12 @@ def _touched(visits: DataFrame, active: DataFrame) -> DataFrame:
 
     `breadth` is the person's number of repositories.
     """
-    by_name = visits.drop("repo_id").join(active, "repo_name")
+    by_name = (
+        visits.withColumnRenamed("repo_id", "own_id")
+        .join(active, "repo_name")
+        .where(~F.col("own_id").eqNullSafe(F.col("repo_id")))
+        .drop("own_id")
+    )
     pairs = having(visits, "repo_id").unionByName(by_name).select(_PAIR).distinct()
     breadths = pairs.groupBy("actor_login").agg(F.count("*").alias("breadth"))
     return skew_join(pairs, breadths, "actor_login")
@@ -98,31 +134,97 @@ def _circles(touched: DataFrame, metadata: DataFrame) -> DataFrame:
     return materialize(listing.join(communities, "repo_id", "full"))
 
 
-def _circle_scores(touched: DataFrame, active: DataFrame, circles: DataFrame, k: int) -> DataFrame:
-    """Score, for each circle of each person, enough of its leaders to leave `k` untouched ones."""
+def _by_circle(tagged: DataFrame) -> DataFrame:
+    """Repeat rows that have `topics` and a `community` once for each `circle`."""
+    own = F.concat(F.coalesce("topics", F.array()), F.array("community", F.lit(_CATCH_ALL)))
+    return having(tagged.withColumn("circle", F.explode(own)), "circle").drop("topics", "community")
 
-    def by_circle(rows: DataFrame) -> DataFrame:
-        own = F.concat(F.coalesce("topics", F.array()), F.array("community", F.lit(_CATCH_ALL)))
-        tagged = rows.join(circles, "repo_id", "left")
-        return tagged.select(*rows.columns, F.explode(F.array_compact(own)).alias("circle"))
 
+def _standings(touched: DataFrame, active: DataFrame, circles: DataFrame) -> DataFrame:
+    """Return each active repository's `place` in its circles, and its `share` in their crowds."""
     crowds = touched.groupBy("repo_id").agg(F.count("*").alias("crowd"))
     # One more than the true count, so that a repository that only bots work on has a place too.
     entries = active.join(crowds, "repo_id", "left").select(
         "repo_id", (F.coalesce("crowd", F.lit(0)) + 1).alias("crowd")
     )
-    placed = row_numbers(by_circle(entries), ["circle"], [F.desc("crowd"), "repo_id"], "place")
+    listed = _by_circle(entries.join(circles, "repo_id", "left"))
+    placed = row_numbers(listed, ["circle"], [F.desc("crowd"), "repo_id"], "place")
     volumes = placed.groupBy("circle").agg(F.sum("crowd").alias("volume"))
-    standings = skew_join(placed, volumes, "circle").withColumn("page", F.ceil(F.col("place") / k))
+    share = (F.col("crowd") / F.col("volume")).alias("share")
+    return materialize(
+        skew_join(placed, volumes, "circle").select("circle", "place", "repo_id", share)
+    )
+
+
+def _fronts(standings: DataFrame, active: DataFrame) -> list[DataFrame]:
+    """Store the first places of all circles in two ways.
+
+    Each circle has its `repos` and their `shares` in order. Each of those repositories has its
+    name and its `seats`, a map from a circle to the bit of its place there.
+    """
+    first = standings.where(F.col("place") <= _BITS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "repo_id", "share")))
+    return materialize_all(
+        first.groupBy("circle").agg(
+            in_order["repo_id"].alias("repos"), in_order["share"].alias("shares")
+        ),
+        first.groupBy("repo_id", "circle")
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(place) - 1)")).alias("seat"))
+        .groupBy("repo_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("circle", "seat"))).alias("seats"))
+        .join(active, "repo_id"),
+    )
+
+
+def _front_scores(links: DataFrame, fronts: DataFrame, k: int) -> DataFrame:
+    """Score the untouched repositories of the fronts that can be among a person's `k` best.
+
+    A circle's places down to `depth` hold at least `k` untouched ones. The score at that depth is
+    therefore a floor, below which nothing counts in any circle of that person.
+    """
+    weight, floor = F.col("weight"), F.col("floor")
+    own_floor = weight * F.try_element_at("shares", F.col("depth"))
+    promising = (
+        _by_circle(links)
+        .groupBy("actor_login", "circle")
+        .agg(
+            (F.count("*") / F.max("breadth")).alias("weight"),
+            F.bit_or(F.coalesce(F.col("seats")[F.col("circle")], F.lit(0))).alias("taken"),
+        )
+        .withColumn("depth", F.bit_count("taken") + max(k, 1))
+        .join(fronts.drop("repos"), "circle")
+        .withColumns({"ceiling": weight * F.col("shares")[0], "floor": own_floor})
+        .drop("shares")
+        .withColumn("floor", F.max(floor).over(Window.partitionBy("actor_login")))
+        .fillna(0.0, ["floor"])
+        .where(F.col("ceiling") >= floor)
+    )
+    return (
+        promising.join(fronts, "circle")
+        .select("*", F.posexplode(F.slice("repos", 1, F.col("depth"))).alias("index", "repo_id"))
+        .withColumn("score", weight * F.col("shares")[F.col("index")])
+        .where((F.col("score") >= floor) & (F.bit_get("taken", "index") == 0))
+        .groupBy(_PAIR)
+        .agg(F.max("score").alias("score"))
+    )
 
+
+def _deep_scores(touched: DataFrame, circles: DataFrame, standings: DataFrame, k: int) -> DataFrame:
+    """Score, for each circle of each person, enough of its leaders to leave `k` untouched ones."""
+    paged = standings.withColumn("page", F.ceil(F.col("place") / k))
     depth = F.col("own_repos") + k
-    score = (F.col("own_repos") / F.col("breadth")) * (F.col("crowd") / F.col("volume"))
+    score = (F.col("own_repos") / F.col("breadth")) * F.col("share")
     return (
-        by_circle(touched)
+        _by_circle(touched.join(circles, "repo_id", "left"))
         .groupBy("actor_login", "breadth", "circle")
         .agg(F.count("*").alias("own_repos"))
         .withColumn("page", F.explode(F.sequence(F.lit(1), F.ceil(depth / k))))
-        .transform(skew_join, standings, ["circle", "page"])
+        .join(paged, ["circle", "page"])
         .where(F.col("place") <= depth)
         .select(*_PAIR, score.alias("score"))
+        .unionByName(touched.select(_PAIR), allowMissingColumns=True)
+        .groupBy(_PAIR)
+        .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("untouched"))
+        .where("untouched")
+        .drop("untouched")
     )

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.measures import leader
+from forgelens.functions.measures import leader, total
 from forgelens.operators.components import compose_labels, relabel_ends
 from forgelens.operators.joins import skew_join
-from forgelens.scratch import materialize, materialize_measured, release
+from forgelens.scratch import materialize, materialize_all, materialize_measured, release
 
 # The search has converged when a step adds no more than this to the modularity, which is at most 1.
 TOLERANCE = 0.001
@@ -28,32 +28,76 @@ def modular_communities(links: DataFrame, tolerance: float = TOLERANCE) -> DataF
     """
     if tolerance <= 0:
         raise ValueError("the tolerance must be positive")
-    links, counts = materialize_measured(links.select("node", "member"), links=F.count("*"))
+    given, counts = materialize_measured(links.select("node", "member"), links=F.count("*"))
     size = max(counts["links"], 1)
-    return _refine(links, _merge(links, size, tolerance), size, tolerance)
+    nodes, links = _with_degrees(given)
+    release(given)
+    merged = materialize(nodes.join(_merge(links, nodes, size, tolerance), "node"))
+    return _refine(links, merged, size, tolerance)
 
 
-def _merge(links: DataFrame, size: int, tolerance: float) -> DataFrame:
-    def summed(edges: DataFrame) -> DataFrame:
-        return materialize(edges.groupBy("a", "b").agg(F.sum("links").alias("links")))
+def _with_degrees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store each node's `degree`, and the links with the degrees of both ends.
 
-    alone = links.select("node", F.col("node").alias("label")).distinct()
+    Members are replaced by numbers, which every later pass sorts and shuffles more cheaply.
+    """
+    degree = F.count("*").alias("degree")
+    nodes, members = materialize_all(
+        links.groupBy("node").agg(degree),
+        links.groupBy("member").agg(degree).withColumn("number", F.monotonically_increasing_id()),
+    )
+    weighed = materialize(
+        links.join(members.withColumnRenamed("degree", "member_degree"), "member")
+        .join(nodes.withColumnRenamed("degree", "node_degree"), "node")
+        .select("node", F.col("number").alias("member"), "node_degree", "member_degree")
+    )
+    release(members)
+    return nodes, weighed
+
+
+def _merge(links: DataFrame, nodes: DataFrame, size: int, tolerance: float) -> DataFrame:
+    """Merge communities, starting from single nodes, and return each node's last `label`.
+
+    An edge counts the links between two communities, in either direction. A community's totals
+    count all links of its nodes (`out`) and all links of its members (`in`).
+    """
+
+    def contracted(edges: DataFrame, parts: DataFrame) -> list[DataFrame]:
+        return materialize_all(
+            edges.where(F.col("a") != F.col("b"))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.sum("links").alias("links")),
+            parts.groupBy(F.col("label").alias("node")).agg(
+                *[total(side).cast("double").alias(side) for side in ("out", "in")]
+            ),
+        )
+
+    alone = nodes.withColumn("label", F.col("node"))
     homes, _ = _best_labels(links, "member", alone, size)
-    # An edge counts the links from the nodes of community `a` to the members of community `b`.
     ends = F.col("node").alias("a"), F.col("label").alias("b")
-    edges = summed(skew_join(links, homes, "member").select(*ends, F.lit(1).alias("links")))
+    edges, totals = contracted(
+        links.join(homes, "member").select(*ends, F.lit(1).alias("links")),
+        alone.select("label", F.col("degree").alias("out")).unionByName(
+            homes.select("label", F.col("degree").alias("in")), allowMissingColumns=True
+        ),
+    )
+    release(homes)
+    # Both partners of a merge have its gain in sight.
+    negligible = 2 * tolerance * size
     contractions: list[DataFrame] = []
     while True:
-        merges, outlook = materialize_measured(
-            _choose_merges(edges, size, seed=len(contractions)), gain=F.sum("gain_in_sight")
+        gains = _merge_gains(edges, totals, size)
+        merges, chosen = materialize_measured(
+            _choose_merges(gains, totals, seed=len(contractions)), gain=F.sum("gain")
         )
         contractions.append(merges.select("node", "label"))
-        # Both partners of a merge report its gain.
-        if (outlook["gain"] or 0) / 2 <= tolerance * size:
-            release(homes, edges)
+        # The chosen merges are among those in sight, so their gain alone can rule out the end.
+        if (chosen["gain"] or 0) <= negligible and _gain_in_sight(gains) <= negligible:
+            release(edges, totals)
             return compose_labels(contractions)
-        finished, edges = edges, summed(relabel_ends(edges, contractions[-1]))
-        release(finished)
+        finished = edges, totals
+        edges, totals = contracted(relabel_ends(edges, contractions[-1]), merges)
+        release(*finished)
 
 
 def _refine(links: DataFrame, labels: DataFrame, size: int, tolerance: float) -> DataFrame:
@@ -74,49 +118,59 @@ def _best_labels(
 ) -> tuple[DataFrame, float]:
     """With the other side's labels fixed, all of `side` can pick their best community at once.
 
-    Returns their stored labels and the modularity that these reach.
+    Returns their stored labels and degrees, and the modularity that these reach.
     """
     other = "member" if side == "node" else "node"
-    labelled = skew_join(links, other_labels.select(other, "label"), other)
-    votes = materialize(labelled.groupBy(side, "label").agg(F.count("*").alias("votes")))
-    degrees = votes.groupBy(side).agg(F.sum("votes").alias("degree"))
-    volumes = votes.groupBy("label").agg((F.sum("votes") / size).alias("volume"))
+    votes = (
+        links.join(other_labels.select(other, "label"), other)
+        .groupBy(side, F.col(f"{side}_degree").alias("degree"), "label")
+        .agg(F.count("*").alias("votes"))
+    )
+    volumes = other_labels.groupBy("label").agg((F.sum("degree") / size).alias("volume"))
     gain = F.col("votes") - F.col("degree") * F.col("volume")
     labels, measured = materialize_measured(
-        skew_join(skew_join(votes, volumes, "label"), degrees, side)
+        skew_join(votes, volumes, "label")
         .groupBy(side)
-        .agg(leader("label", by=gain).alias("label"), F.max(gain).alias("gain")),
+        .agg(
+            leader("label", by=gain).alias("label"),
+            F.max("degree").alias("degree"),
+            F.max(gain).alias("gain"),
+        ),
         gain=F.sum("gain"),
     )
-    release(votes)
     return labels, (measured["gain"] or 0) / size
 
 
-def _choose_merges(edges: DataFrame, size: int, seed: int) -> DataFrame:
+def _merge_gains(edges: DataFrame, totals: DataFrame, size: int) -> DataFrame:
+    """Return the edges whose two communities would `gain` by merging."""
+    expected = (F.col("a_out") * F.col("b_in") + F.col("a_in") * F.col("b_out")) / size
+    return (
+        edges.join(totals.toDF("a", "a_out", "a_in"), "a")
+        .join(totals.toDF("b", "b_out", "b_in"), "b")
+        .select("a", "b", (F.col("links") - expected).alias("gain"))
+        .where(F.col("gain") > 0)
+    )
+
+
+def _gain_in_sight(gains: DataFrame) -> float:
+    """Add up the gain of each community's best merge."""
+    ends = gains.select(F.explode(F.array("a", "b")).alias("node"), "gain")
+    return ends.groupBy("node").agg(F.max("gain").alias("gain")).agg(total("gain")).first()[0]
+
+
+def _choose_merges(gains: DataFrame, totals: DataFrame, seed: int) -> DataFrame:
     """Let half of the communities each join the best partner in the other half, if that gains."""
 
     def stays(community: str) -> Column:
         return F.xxhash64(F.lit(seed), community) < 0
 
-    def end(node: str, partner: str, outgoing: Column, incoming: Column) -> Column:
-        named = {"node": F.col(node), "partner": F.col(partner), "out": outgoing, "in": incoming}
-        return F.struct(*[value.alias(name) for name, value in named.items()])
-
-    count, none = F.col("links").cast("double"), F.lit(0.0)
-    ends = edges.select(F.inline(F.array(end("a", "b", count, none), end("b", "a", none, count))))
-    totals = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("in").alias("in"))
-    between = ends.groupBy("node", "partner").agg(F.sum(F.col("out") + F.col("in")).alias("links"))
-
-    expected = (F.col("out") * F.col("partner_in") + F.col("in") * F.col("partner_out")) / size
-    gain = F.when(F.col("node") != F.col("partner"), F.col("links") - expected)
-    allowed = (gain > 0) & stays("partner") & ~stays("node")
-    choice = F.max(F.when(allowed, F.struct(gain.alias("gain"), "partner")))["partner"]
-    return (
-        skew_join(between, totals, "node")
-        .transform(skew_join, totals.toDF("partner", "partner_out", "partner_in"), "partner")
+    choices = (
+        gains.where(stays("a") != stays("b"))
+        .withColumn("node", F.when(stays("a"), F.col("b")).otherwise(F.col("a")))
+        .withColumn("partner", F.when(stays("a"), F.col("a")).otherwise(F.col("b")))
         .groupBy("node")
-        .agg(
-            F.coalesce(choice, "node").alias("label"),
-            F.greatest(F.max(gain), F.lit(0.0)).alias("gain_in_sight"),
-        )
+        .agg(F.max(F.struct("gain", "partner")).alias("best"))
+    )
+    return totals.join(choices, "node", "left").select(
+        *totals.columns, F.coalesce("best.partner", "node").alias("label"), "best.gain"
     )

@@ -109,3 +109,17 @@ def stopping_at(
     with pytest.MonkeyPatch.context() as patch, pytest.raises(error, match="stopped on purpose"):
         patch.setattr(owner, method, fail_in_turn)
         yield
+
+
+@contextmanager
+def watching(owner: object, method: str) -> Iterator[list[tuple]]:
+    """Record the positional arguments of each call that the block makes to a method."""
+    original, calls = getattr(owner, method), []
+
+    def recorded(*args: object, **kwargs: object) -> object:
+        calls.append(args)
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, recorded)
+        yield calls

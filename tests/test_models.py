@@ -1,5 +1,6 @@
 """Learned analyses, judged on data that they did not learn from."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.days import midnight
+from forgelens.models import recommender
 from forgelens.models.bot_detector import bot_probabilities
 from forgelens.models.clusters import contributor_segments, topic_clusters
 from forgelens.models.forecasts import daily_volume_forecast, repo_activity_forecast
@@ -17,7 +19,7 @@ from forgelens.queries.common_sql import with_common
 from forgelens.queries.defaults import LAST_WEEK
 from forgelens.schemas import REPO_METADATA
 from forgelens.sources.dataset import Dataset
-from tests.builders import event, events, frame, march, values
+from tests.builders import event, events, frame, march, values, watching
 from tests.comparison import assert_same_rows, run_sql
 
 ORIGIN = LAST_WEEK.first
@@ -228,3 +230,48 @@ def test_a_reused_name_is_recommended_under_its_latest_id(spark):
     rows.append(event(actor_login="tom", repo_name="tom/toy", repo_id=9))
     offers = recommend_repos(frame(spark, rows), frame(spark, [], REPO_METADATA))
     assert values(offers, "actor_login", "repo_id") == [("tom", 3)]
+
+
+@pytest.mark.parametrize("k", [3, 61])
+def test_recommendations_equal_those_from_scoring_every_pair(spark, monkeypatch, k):
+    draw, repos = random.Random(1), range(150)
+    topics = {repo: draw.sample("abcdefgh", 3) for repo in repos}
+    breadths = [1, 2, 3, 8] * 15 + [61, 62, 120]
+    work = {f"p{n}": set(draw.sample(repos[: 30 + 2 * n], own)) for n, own in enumerate(breadths)}
+    visits = [(person, repo) for person in work for repo in work[person]]
+    crowds = Counter([*repos, *(repo for _, repo in visits)])
+    visits += [("robot", repo) for repo in repos] * 11
+    rows = [event(actor_login=who, repo_name=f"r{repo}", repo_id=repo) for who, repo in visits]
+    listed = [(repo, topics[repo], f" community {repo % 9}") for repo in repos]
+    circles = frame(spark, listed, "repo_id long, topics array<string>, community string")
+    monkeypatch.setattr(recommender, "_circles", lambda *_: circles)
+
+    members = defaultdict(set)
+    for repo, own_topics, community in listed:
+        for circle in (*own_topics, community, "all"):
+            members[circle].add(repo)
+    expected = []
+    for person, own in work.items():
+        scores = defaultdict(float)
+        for circle in members.values():
+            weight, volume = len(own & circle) / len(own), sum(map(crowds.get, circle))
+            for repo in circle - own:
+                scores[repo] = max(scores[repo], weight * (crowds[repo] / volume))
+        best = sorted(scores, key=lambda repo: (-scores[repo], repo))[:k]
+        expected += [(person, rank, repo, scores[repo]) for rank, repo in enumerate(best, 1)]
+
+    with watching(recommender, "top_k") as rankings:
+        offers = recommend_repos(frame(spark, rows), frame(spark, [], REPO_METADATA), k)
+    found = values(offers, "actor_login", "recommendation_rank", "repo_id", "score")
+    assert found == sorted(expected)
+    assert sum(scored.count() for scored, *_ in rankings) < 2.5 * len(expected)
+
+
+def test_repeats_are_removed_only_where_they_could_make_a_repository_active(spark):
+    rows = events(200, repo_name="busy", repo_id=1) + events(11, repo_name="just", repo_id=2) * 2
+    rows += events(10, repo_name="replayed", repo_id=3) * 30
+    rows.append(event(actor_login="tom", repo_name="tom/toy", repo_id=9))
+    with watching(recommender, "dedup_events") as calls:
+        offers = recommend_repos(frame(spark, rows), frame(spark, [], REPO_METADATA))
+    assert values(offers, "actor_login", "repo_id") == [("tom", 1), ("tom", 2)]
+    assert {3} <= set(values(calls[0][0], "repo_id")) <= {2, 3}
