@@ -31,7 +31,7 @@ from forgelens.plans.staging import (
     validity_flags,
     with_event_date,
 )
-from forgelens.scratch import materialize, materialize_if_large, short_lived_scratch
+from forgelens.scratch import is_small, materialize, materialize_if_large, short_lived_scratch
 from forgelens.sources.tables import DayTable, TableSpec
 from forgelens.sources.warehouse import Warehouse
 
@@ -121,6 +121,7 @@ def _update_repo_mart(
 
     Such a day alters a name's next rolling sums however far off they are, so all of that name's
     daily counts are summed again. Those of the other names are neither shuffled nor sorted.
+    If expiry leaves those others in the minority, scoring them too costs less than sparing them.
     """
     counts, scores = warehouse.table(DAILY_COUNTS), warehouse.table(SCORES)
     events = valid_repo_events(warehouse.staged.read(touched))
@@ -131,11 +132,14 @@ def _update_repo_mart(
         return
     is_current = F.col("metric_date") >= run.cutoff
     current, stored = counts.read().where(is_current), scores.read().where(is_current)
-    if names is None or not scores.days():
+    rescore_all = names is None or not scores.days()
+    if not rescore_all:
+        names = materialize(names.union(counts.read(expired).select("repo_name")).distinct())
+        rescore_all = bool(expired) and not is_small(current) and _hold_most(names, current)
+    if rescore_all:
         revised = score_repos(current, settings.ranking)
         days = {*counts.days(), *scores.days(), *touched}
     else:
-        names = materialize(names.union(counts.read(expired).select("repo_name")).distinct())
         own_counts = materialize_if_large(current.join(names, "repo_name", "semi"))
         fresh = materialize(score_repos(own_counts, settings.ranking))
         days = _differing_days(fresh, stored.join(names, "repo_name", "semi"))
@@ -153,6 +157,15 @@ def _update_repo_mart(
         table.drop_days(table.days_before(run.cutoff))
 
 
+def _hold_most(names: DataFrame, counts: DataFrame) -> bool:
+    """Tell whether `names` have most rows of `counts`, judging by one name in sixteen."""
+    judged = F.hash("repo_name") % 16 == 0
+    listed = names.where(judged).withColumn("listed", F.lit(True))
+    rows = counts.where(judged).join(listed, "repo_name", "left")
+    theirs, total = rows.agg(F.count("listed"), F.count("*")).first()
+    return 2 * theirs > total
+
+
 def _differing_days(fresh: DataFrame, stored: DataFrame) -> set[date]:
     rows = presence(fresh.columns, is_fresh=fresh, is_stored=stored)
     differing = rows.where(F.col("is_fresh") != F.col("is_stored")).select("metric_date")

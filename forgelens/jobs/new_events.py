@@ -5,7 +5,7 @@ An event's time is part of its identity, so its copies can only lie in its own d
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from itertools import accumulate
 
@@ -22,6 +22,11 @@ from forgelens.sources.tables import DayTable
 MAX_BROADCAST_EVENTS = 2_000_000
 
 
+def day_sizes(events: DataFrame) -> dict[date | None, int]:
+    """Count the rows of each day. Those without a time have the day None."""
+    return dict(events.groupBy(utc_day()).count().collect())
+
+
 def unseen_events(
     events: DataFrame, table: DayTable, max_broadcast: int = MAX_BROADCAST_EVENTS
 ) -> tuple[DataFrame, list[date | None]]:
@@ -32,7 +37,13 @@ def unseen_events(
     A few late events touch many full days. So the days with the fewest incoming events, up to
     `max_broadcast` of those in all, are only searched for possible copies and not shuffled whole.
     """
-    counts = dict(events.groupBy(utc_day()).count().collect())
+    counts = day_sizes(events)
+    return _unseen(events, table, counts, max_broadcast), list(counts)
+
+
+def _unseen(
+    events: DataFrame, table: DayTable, counts: Mapping[date | None, int], max_broadcast: int
+) -> DataFrame:
     stored = _stored_events(table, counts)
     if not is_small(stored):
         known = sorted(counts.keys() & table.days(), key=counts.get)
@@ -45,7 +56,7 @@ def unseen_events(
             .join(F.broadcast(wanted), fingerprint == F.col("_wanted"), "semi")
             .unionByName(_stored_events(table, counts.keys() - sparse))
         )
-    return unseen_rows(events, stored), list(counts)
+    return unseen_rows(events, stored)
 
 
 def _stored_events(table: DayTable, days: Collection[date | None]) -> DataFrame:
@@ -62,7 +73,15 @@ def add_unseen_events(
 
     `complete` adds the table's other columns to the new events.
     """
-    new, touched = unseen_events(events, table)
-    if touched:
-        table.append(complete(new))
-    return touched
+    counts = day_sizes(events)
+    if (
+        table.takes_whole_days(counts)
+        and not is_small(events)
+        and counts.keys().isdisjoint([None, *table.days()])
+    ):
+        # Nothing is stored for these days, and their repeats meet in the task that writes them.
+        dated = with_event_date(events)
+        table.append_whole_days(dated, len(counts), lambda rows: complete(rows.distinct()))
+    elif counts:
+        table.append(complete(_unseen(events, table, counts, MAX_BROADCAST_EVENTS)))
+    return list(counts)

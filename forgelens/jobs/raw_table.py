@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forgelens import schemas
 from forgelens.days import DayRange
-from forgelens.jobs.new_events import unseen_events
+from forgelens.jobs.new_events import day_sizes, unseen_events
 from forgelens.plans.staging import (
     as_raw_rows,
     audit_stamp,
@@ -23,6 +23,7 @@ from forgelens.plans.staging import (
     within_days,
 )
 from forgelens.schemas import STRING, struct
+from forgelens.scratch import is_small
 from forgelens.sources.lake import Lake
 from forgelens.sources.tables import DayTable
 from forgelens.sources.warehouse import event_table
@@ -34,7 +35,14 @@ COLD = event_table("cold_events", struct(schemas.RAW_EVENT, source_file=STRING))
 
 def import_log(raw: DayTable, rows: DataFrame) -> None:
     """Add the rows of an existing raw log, keeping their load times."""
-    raw.append(with_event_date(rows))
+    _add(raw, with_event_date(rows))
+
+
+def _add(raw: DayTable, rows: DataFrame) -> None:
+    if not is_small(rows) and raw.takes_whole_days(sizes := day_sizes(rows)):
+        raw.append_whole_days(rows, len(sizes))
+    else:
+        raw.append(rows)
 
 
 def _as_loaded(flat_events: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -43,7 +51,7 @@ def _as_loaded(flat_events: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def append(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
     """Add all events. This is the cheapest load; staging removes the repeats of a rerun."""
-    raw.append(_as_loaded(flat_events, loaded_at))
+    _add(raw, _as_loaded(flat_events, loaded_at))
 
 
 def replace(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
@@ -54,7 +62,7 @@ def replace(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
 def merge(raw: DayTable, flat_events: DataFrame, loaded_at: datetime) -> None:
     """Add, once each, the events that the table lacks. Only the events' own days are read."""
     new, _ = unseen_events(standardize_events(flat_events), raw)
-    append(raw, as_raw_rows(new), loaded_at)
+    raw.append(_as_loaded(as_raw_rows(new), loaded_at))
 
 
 LOAD_MODES = {"append": append, "merge": merge, "replace": replace}

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -18,6 +19,10 @@ from forgelens.sources import folders
 
 # How the catalog spells the partition of rows whose day is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_EPOCH = date(1970, 1, 1)
+
+# The most rows that one task takes when days are kept whole. Larger days are cut into ranges.
+WHOLE_DAY_ROWS = 2_000_000
 
 
 def sql_text(text: str) -> str:
@@ -110,6 +115,28 @@ class DayTable:
         """Add rows to whatever the table holds."""
         self._insert("INTO", self._laid_out(rows))
 
+    def takes_whole_days(self, sizes: Mapping[date | None, int]) -> bool:
+        """Tell whether days of these row counts make small tasks, and enough for half the cores."""
+        loads: Counter[int] = Counter()
+        for day, size in sizes.items():
+            loads[((day or _EPOCH) - _EPOCH).days % len(sizes)] += size
+        fair_share = loads.total() / max(2, self.spark.sparkContext.defaultParallelism // 2)
+        return 0 < max(loads.values(), default=0) <= min(WHOLE_DAY_ROWS, fair_share)
+
+    def append_whole_days(
+        self, rows: DataFrame, days: int, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows that pass `takes_whole_days`, as one sorted file for each of their `days`.
+
+        This needs no sample of the rows. `merge` gets them after the shuffle, and can group them by
+        all their columns without another.
+        """
+        task = F.coalesce(F.unix_date(self.spec.day_column), F.lit(0))
+        placed = rows.withColumn("_task", task).repartitionById(days, "_task")
+        merged = (merge(placed) if merge else placed).select(self.spec.schema.names)
+        order = [self.spec.day_column, *self.spec.cluster_by]
+        self._insert("INTO", merged.sortWithinPartitions(*order))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content. If computing them fails, the table stays as it was."""
         written = self._overwrite(rows)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,16 @@ from forgelens.plans.repo_activity import most_active_repos, score_repos
 from forgelens.plans.staging import Run, stage_events
 from forgelens.sources.lake import Lake
 from forgelens.sources.tables import DayTable
-from tests.builders import events, files_of, frame, march, stopping_at, values, write_archive
+from tests.builders import (
+    events,
+    files_of,
+    frame,
+    march,
+    stopping_at,
+    values,
+    watching,
+    write_archive,
+)
 from tests.comparison import assert_same_rows
 
 FIRST_RUN = Run(march(10), lookback_days=9)
@@ -128,3 +138,51 @@ def test_an_update_that_stops_at_any_write_can_be_repeated(spark, warehouse, wri
         update_marts(warehouse, frame(spark, NEXT_LOAD), NEXT_RUN, settings)
     update_marts(warehouse, frame(spark, NEXT_LOAD), NEXT_RUN, settings)
     assert_like_a_full_rebuild(spark, warehouse, HISTORY + NEXT_LOAD, NEXT_RUN, [REPOS])
+
+
+def long_history(spark):
+    """Return the same work, with repeats, on more days than there are cores, and a run over it."""
+    days = DayRange.ending(march(9), 2 * spark.sparkContext.defaultParallelism + 2)
+    rows = [row for name in "cab" for day in days for row in events(4, day, repo_name=name) * 2]
+    return rows, Run(march(10), lookback_days=len(list(days)))
+
+
+def test_a_long_history_is_stored_and_staged_with_one_unsampled_shuffle_each(
+    spark, warehouse, tmp_path, capsys, as_if_large
+):
+    rows, run = long_history(spark)
+    rows += events(2, None)
+    with watching(DayTable, "_insert") as writes:
+        import_log(warehouse.raw, frame(spark, rows))
+        incremental.stage_load(warehouse.staged, warehouse.raw.read(), run)
+    assert len(writes) == 2
+    for *_, written in writes:
+        written.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan
+
+    assert_same_rows(warehouse.raw.read().drop("event_date"), frame(spark, rows))
+    staged = warehouse.staged.read().drop("event_date")
+    assert_same_rows(staged, stage_events(frame(spark, rows), run))
+    for folder in tmp_path.rglob("event_date=*"):
+        (file,) = folder.glob("*.parquet")
+        names = pyarrow.parquet.ParquetFile(file).read()["repo_name"].to_pylist()
+        assert names == sorted(names)
+
+
+def test_days_are_not_kept_whole_if_one_task_would_get_too_much(warehouse):
+    days = list(DayRange.ending(march(9), 1000))
+    assert warehouse.raw.takes_whole_days(dict.fromkeys(days, 10))
+    assert not warehouse.raw.takes_whole_days(dict.fromkeys(days, 10) | {None: 20_000})
+    assert not warehouse.raw.takes_whole_days(dict.fromkeys(days, 10_000_000))
+    assert not warehouse.raw.takes_whole_days(dict.fromkeys(days[:900:30], 10))
+
+
+def test_an_expiry_that_changes_most_names_compares_no_scores(spark, warehouse, as_if_large):
+    names = [f"acme/{n}" for n in range(100)]
+    rows = [row for day in (1, 3) for n in names for row in events(11, march(day), repo_name=n)]
+    update_marts(warehouse, frame(spark, rows), FIRST_RUN)
+    with watching(incremental, "_differing_days") as comparisons:
+        update_marts(warehouse, frame(spark, NEXT_LOAD), NEXT_RUN)
+    assert not comparisons
+    assert_like_a_full_rebuild(spark, warehouse, rows + NEXT_LOAD, NEXT_RUN)
